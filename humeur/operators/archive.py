@@ -19,7 +19,8 @@ from humeur.sources.schema import ARCHIVE_CELLS
 def latest_by(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` columns, compared in turn
     (nulls lowest), ties broken by the ``payload`` columns in turn."""
-    ranked = F.struct(*[F.col(c) for c in (*order, *payload)])
+    ranked = F.struct(*[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in payload])
     best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 

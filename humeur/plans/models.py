@@ -50,11 +50,18 @@ def with_sentiment(df: DataFrame, lexicon: Lexicon, model: NaiveBayesParams, tex
     return df.withColumn("sentiment", predict(F.col("sentiment_features"), model))
 
 
-def keep_french(df: DataFrame, model: NaiveBayesParams, text: str = "text") -> DataFrame:
-    """Rows whose text the language model classes as French (declared language ignored)."""
+def with_french_flag(df: DataFrame, model: NaiveBayesParams, text: str = "text", out: str = "is_french") -> DataFrame:
+    """Add ``out``: whether the language model classes ``text`` as French, from its raw,
+    case-kept white-space tokens (the declared language plays no part)."""
     df = df.withColumn("_raw_tokens", T.tokenize_raw(F.col(text)))
     df = with_hashed_counts(df, "_raw_tokens", model.num_features, out="_language_features")
-    return df.where(predict(F.col("_language_features"), model) == F.lit(1.0)).drop("_raw_tokens", "_language_features")
+    flag = predict(F.col("_language_features"), model) == F.lit(1.0)
+    return df.withColumn(out, flag).drop("_raw_tokens", "_language_features")
+
+
+def keep_french(df: DataFrame, model: NaiveBayesParams, text: str = "text") -> DataFrame:
+    """Rows whose text the language model classes as French (declared language ignored)."""
+    return with_french_flag(df, model, text, "_is_french").where(F.col("_is_french")).drop("_is_french")
 
 
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
