@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from humeur.functions.sql_literals import quoted_name, sql_string
 from humeur.functions.unicode import to_nfc
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}\p{M}_#@]+"
@@ -37,21 +38,28 @@ def word_variants(word: str) -> list[str]:
     return [word] if word.startswith("#") else [word, "#" + word, "@" + word]
 
 
-def keyword_matches(tokens: Column, keyword: str) -> Column:
-    """True when every word of ``keyword`` is among ``tokens`` (or its # / @ forms)."""
-    cond = F.lit(True)
+def keyword_sql(tokens: str, keyword: str) -> str:
+    """SQL condition: every word of ``keyword`` is among the ``tokens`` column's tokens
+    (or its # / @ forms); false for null tokens."""
+    column = quoted_name(tokens)
+    conds = [f"{column} IS NOT NULL"]
     for word in keyword_words(keyword):
-        variants = word_variants(word)
-        present = F.arrays_overlap(tokens, F.array(*[F.lit(v) for v in variants]))
-        cond = cond & F.coalesce(present, F.lit(False))
-    return tokens.isNotNull() & cond
+        variants = ", ".join(sql_string(v) for v in word_variants(word))
+        conds.append(f"coalesce(arrays_overlap({column}, array({variants})), false)")
+    return "(" + " AND ".join(conds) + ")"
 
 
-def subject_matches(tokens: Column, keywords: Sequence[str]) -> Column:
-    """True when any keyword matches; a subject without keywords matches every row."""
+def subject_sql(tokens: str, keywords: Sequence[str]) -> str:
+    """SQL condition: any keyword matches; a subject without keywords matches every row."""
     if not keywords:
-        return F.lit(True)
-    cond = F.lit(False)
-    for keyword in keywords:
-        cond = cond | keyword_matches(tokens, keyword)
-    return cond
+        return "true"
+    return "(" + " OR ".join(keyword_sql(tokens, k) for k in keywords) + ")"
+
+
+def keyword_matches(tokens: str, keyword: str) -> Column:
+    return F.expr(keyword_sql(tokens, keyword))
+
+
+def subject_matches(tokens: str, keywords: Sequence[str]) -> Column:
+    """Whether any keyword matches the token column ``tokens``."""
+    return F.expr(subject_sql(tokens, keywords))

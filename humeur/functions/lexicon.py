@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from humeur.functions.sql_literals import quoted_name, sql_float, sql_string, string_array
+
 EMOJIS = "emojis"
 SMILEYS = "smileys"
 STOPWORDS = "stopwords_fr"
@@ -82,28 +84,32 @@ class Lexicon:
         return {EMOJIS: self.emojis, SMILEYS: self.smileys}[kind]
 
 
+def _term_sql(t: Term) -> str:
+    return (f"named_struct('kind', {sql_string(t.kind)}, 'ord', CAST({int(t.ord)} AS INT), "
+            f"'word', {sql_string(t.word)}, 'weight', {sql_float(t.weight)}, 'signed', {sql_float(t.signed)})")
+
+
 def terms_literal(terms: Sequence[Term]) -> Column:
     """The terms as one ``array<struct<kind, ord, word, weight, signed>>`` literal."""
     if not terms:
         return F.array().cast(HIT_TYPE)
-    return F.array(*[
-        F.struct(F.lit(t.kind).alias("kind"), F.lit(t.ord).cast("int").alias("ord"),
-                 F.lit(t.word).alias("word"), F.lit(t.weight).cast("float").alias("weight"),
-                 F.lit(t.signed).cast("float").alias("signed"))
-        for t in terms])
+    return F.expr(f"array({', '.join(_term_sql(t) for t in terms)})")
 
 
-def find_terms(text: Column, terms: Sequence[Term]) -> Column:
-    """Lexicon rows whose (non-empty) term occurs in ``text``, in list order; null for null text.
+def find_terms(text: str, terms: Sequence[Term]) -> Column:
+    """Lexicon rows whose (non-empty) term occurs in column ``text``, in list order; null
+    for null text.
 
     Presence, not frequency: a term repeated in the text is listed once; a term listed in
     two rows is listed twice. Each test is a compiled ``instr`` (a byte search, exact per
     code point in UTF-8), so the whole lookup stays inside whole-stage code generation.
     """
-    if not terms:
-        return F.when(text.isNotNull(), terms_literal(()))
-    candidates = [F.when(F.instr(text, F.lit(t.word)) > 0, terms_literal([t])[0]) for t in terms if t.word]
-    return F.when(text.isNotNull(), F.array_compact(F.array(*candidates)))
+    column = quoted_name(text)
+    if not terms or not any(t.word for t in terms):
+        return F.expr(f"CASE WHEN {column} IS NOT NULL THEN CAST(array() AS {HIT_TYPE}) END")
+    cases = ", ".join(f"CASE WHEN instr({column}, {sql_string(t.word)}) > 0 THEN {_term_sql(t)} END"
+                      for t in terms if t.word)
+    return F.expr(f"CASE WHEN {column} IS NOT NULL THEN array_compact(array({cases})) END")
 
 
 def replace_each(text: Column, words: Column) -> Column:
@@ -128,8 +134,9 @@ def remove_literals(text: Column, words: Sequence[str]) -> Column:
     words = [w for w in words if w]
     if not words:
         return text
-    candidates = [F.when((F.instr(text, F.lit(w)) > 0) | F.lit(" " in w), F.lit(w)) for w in words]
-    return replace_each(text, F.array_compact(F.array(*candidates)))
+    spaced = string_array([w for w in words if " " in w])
+    present = F.filter(string_array(words), lambda w: (F.instr(text, w) > 0) | F.array_contains(spaced, w))
+    return replace_each(text, present)
 
 
 def hit_words(hits: Column) -> Column:

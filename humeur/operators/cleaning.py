@@ -26,13 +26,13 @@ CLEANING_COLUMNS = ("emoji_hits", "after_emojis", "smiley_hits", "after_smileys"
 
 def extract_emojis(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add ``emoji_hits`` (emoji rows found in ``text``) and ``after_emojis`` (blanked)."""
-    df = df.withColumn("emoji_hits", find_terms(F.col(text), lexicon.emojis))
+    df = df.withColumn("emoji_hits", find_terms(text, lexicon.emojis))
     return df.withColumn("after_emojis", remove_found(F.col(text), F.col("emoji_hits"), lexicon.emojis))
 
 
 def extract_smileys(df: DataFrame, lexicon: Lexicon, text: str = "after_emojis") -> DataFrame:
     """Add ``smiley_hits`` (case-sensitive smiley rows found) and ``after_smileys``."""
-    df = df.withColumn("smiley_hits", find_terms(F.col(text), lexicon.smileys))
+    df = df.withColumn("smiley_hits", find_terms(text, lexicon.smileys))
     return df.withColumn("after_smileys", remove_found(F.col(text), F.col("smiley_hits"), lexicon.smileys))
 
 

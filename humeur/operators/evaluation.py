@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from humeur.operators.features import with_hashed_counts
 from humeur.operators.naive_bayes import NaiveBayesParams, predict
+from humeur.operators.parallelism import explode_rows
 
 
 def _pred(i: int) -> str:
@@ -38,7 +39,8 @@ def long_predictions(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFra
                            F.lit(None).cast("double").alias("prediction")).where(F.lit(False))
     entries = F.array(*[F.struct(F.lit(m.model_path).alias("model_path"), F.col(_pred(i)).alias("prediction"))
                         for i, m in enumerate(models)])
-    return wide.select("id", "label", F.explode(entries).alias("m")).select(
+    exploded = wide.select("id", "label", explode_rows(entries).alias("m")).where(F.col("m").isNotNull())
+    return exploded.select(
         F.col("m.model_path").alias("model_path"), "id", "label", F.col("m.prediction").alias("prediction"))
 
 

@@ -24,6 +24,8 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from humeur.functions.sql_literals import double_array
+
 # Largest classes x buckets parameter block bound into a plan.
 MAX_PARAMETERS = 2_000_000
 MAX_MODELS = 1_000
@@ -86,7 +88,7 @@ def class_scores(features: Column, model: NaiveBayesParams) -> Column:
     """``array<double>``: per class, pi plus the count-weighted log probabilities."""
     scores = []
     for c, theta_c in enumerate(model.theta):
-        theta = F.array(*[F.lit(float(x)) for x in theta_c])
+        theta = double_array(theta_c)
         dot = F.aggregate(features, F.lit(0.0),
                           lambda acc, f: acc + f["count"] * F.element_at(theta, f["bucket"] + 1))
         scores.append(dot + F.lit(float(model.pi[c])))
@@ -97,7 +99,7 @@ def predict(features: Column, model: NaiveBayesParams) -> Column:
     """The predicted label (a value of ``model.labels``); ties go to the lowest class."""
     scores = class_scores(features, model)
     best = F.array_position(scores, F.array_max(scores))
-    labels = F.array(*[F.lit(float(x)) for x in model.labels])
+    labels = double_array(model.labels)
     return F.element_at(labels, best.cast("int"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from humeur.functions.lexicon import Lexicon, sum_weights, weak_label
 from humeur.operators.cleaning import annotate_text
+from humeur.operators.parallelism import explode_rows
 
 
 def with_scores(df: DataFrame, lexicon: Lexicon, text: str = "text",
@@ -28,8 +29,8 @@ def with_scores(df: DataFrame, lexicon: Lexicon, text: str = "text",
 def lexicon_matches(df: DataFrame, lexicon: Lexicon, key: str = "id", text: str = "text") -> DataFrame:
     """One row per post row and lexicon row found in it: key, kind, ord, word, weight."""
     hits = annotate_text(df.select(key, text), lexicon, text).select(
-        key, F.explode(F.concat(F.col("emoji_hits"), F.col("smiley_hits"))).alias("hit"))
-    return hits.select(key, "hit.kind", "hit.ord", "hit.word", "hit.weight")
+        key, explode_rows(F.concat(F.col("emoji_hits"), F.col("smiley_hits"))).alias("hit"))
+    return hits.where(F.col("hit").isNotNull()).select(key, "hit.kind", "hit.ord", "hit.word", "hit.weight")
 
 
 def emoticon_usage(posts: DataFrame, lexicon_table: DataFrame, lexicon: Lexicon,
@@ -41,8 +42,8 @@ def emoticon_usage(posts: DataFrame, lexicon_table: DataFrame, lexicon: Lexicon,
     small lexicon table then joins the counts.
     """
     hits = annotate_text(posts.select(text), lexicon, text).select(
-        F.explode(F.concat(F.col("emoji_hits"), F.col("smiley_hits"))).alias("hit"))
-    counts = hits.groupBy(F.col("hit.kind").alias("kind"), F.col("hit.ord").alias("ord")).count()
+        explode_rows(F.concat(F.col("emoji_hits"), F.col("smiley_hits"))).alias("hit"))
+    counts = hits.where(F.col("hit").isNotNull()).groupBy(F.col("hit.kind").alias("kind"), F.col("hit.ord").alias("ord")).count()
     rows = lexicon_table.where(F.col("kind").isin("emojis", "smileys")).select("kind", "ord", "word")
     return (rows.join(F.broadcast(counts), ["kind", "ord"], "left")
             .select("kind", "ord", "word", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("posts")))

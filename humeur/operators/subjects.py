@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from humeur.functions.keywords import keyword_matches, subject_matches, text_tokens
+from humeur.functions.keywords import keyword_sql, subject_sql, text_tokens
+from humeur.functions.sql_literals import sql_string
+from humeur.operators.parallelism import explode_rows
 
 # Largest number of keywords compiled into one plan.
 MAX_KEYWORDS = 5_000
@@ -48,28 +50,28 @@ def subject_by_id(subjects: list[Subject], subject_id: int) -> Subject:
     raise KeyError(f"no tracked subject with id {subject_id}")
 
 
-def matched_subject_ids(tokens: Column, subjects: list[Subject]) -> Column:
-    """``array<bigint>`` of the subjects whose keywords match ``tokens``."""
+def matched_subject_ids(tokens: str, subjects: list[Subject]) -> Column:
+    """``array<bigint>`` of the subjects whose keywords match the token column ``tokens``."""
     if not subjects:
         return F.array().cast("array<bigint>")
-    flags = F.array(*[F.struct(F.lit(s.subject_id).cast("bigint").alias("id"),
-                               subject_matches(tokens, s.keywords).alias("hit")) for s in subjects])
-    return F.transform(F.filter(flags, lambda f: f["hit"]), lambda f: f["id"])
+    flags = ", ".join(f"named_struct('id', CAST({int(s.subject_id)} AS BIGINT), 'hit', {subject_sql(tokens, s.keywords)})"
+                      for s in subjects)
+    return F.expr(f"transform(filter(array({flags}), f -> f.hit), f -> f.id)")
 
 
 def tag_subjects(df: DataFrame, subjects: list[Subject], text: str = "text") -> DataFrame:
     """One row per input row and subject it matches, with a ``subject_id`` column."""
     tokens = df.withColumn("_match_tokens", text_tokens(F.col(text)))
-    return (tokens.withColumn("subject_id", F.explode(matched_subject_ids(F.col("_match_tokens"), subjects)))
-            .drop("_match_tokens"))
+    tagged = tokens.withColumn("subject_id", explode_rows(matched_subject_ids("_match_tokens", subjects)))
+    return tagged.where(F.col("subject_id").isNotNull()).drop("_match_tokens")
 
 
-def matched_keywords(tokens: Column, subjects: list[Subject]) -> Column:
+def matched_keywords(tokens: str, subjects: list[Subject]) -> Column:
     """``array<struct<subject_id, keyword>>`` of every single keyword that matches."""
-    pairs = [F.struct(F.lit(s.subject_id).cast("bigint").alias("subject_id"), F.lit(k).alias("keyword"),
-                      keyword_matches(tokens, k).alias("hit"))
+    pairs = [f"named_struct('subject_id', CAST({int(s.subject_id)} AS BIGINT), 'keyword', {sql_string(k)}, "
+             f"'hit', {keyword_sql(tokens, k)})"
              for s in subjects for k in dict.fromkeys(s.keywords)]
     if not pairs:
         return F.array().cast("array<struct<subject_id:bigint,keyword:string>>")
-    return F.transform(F.filter(F.array(*pairs), lambda p: p["hit"]),
-                       lambda p: F.struct(p["subject_id"].alias("subject_id"), p["keyword"].alias("keyword")))
+    return F.expr(f"transform(filter(array({', '.join(pairs)}), p -> p.hit), "
+                  f"p -> named_struct('subject_id', p.subject_id, 'keyword', p.keyword))")

@@ -16,7 +16,7 @@ from humeur.operators import evaluation as E
 from humeur.operators.archive import archive_texts, resolve_archive
 from humeur.operators.features import hash_vector, with_hashed_counts
 from humeur.operators.naive_bayes import NaiveBayesParams, fit, latest_model, load_models, predict
-from humeur.operators.parallelism import spread
+from humeur.operators.parallelism import keep_where, spread
 from humeur.operators.scoring import with_scores
 from humeur.plans import common
 from humeur.plans.posts import has_text
@@ -61,7 +61,8 @@ def with_french_flag(df: DataFrame, model: NaiveBayesParams, text: str = "text",
 
 def keep_french(df: DataFrame, model: NaiveBayesParams, text: str = "text") -> DataFrame:
     """Rows whose text the language model classes as French (declared language ignored)."""
-    return with_french_flag(df, model, text, "_is_french").where(F.col("_is_french")).drop("_is_french")
+    flagged = with_french_flag(df, model, text, "_is_french")
+    return keep_where(flagged, F.col("_is_french")).drop("_is_french")
 
 
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from humeur.functions.keywords import text_tokens
 from humeur.functions.times import parse_created_at, utc_hour
 from humeur.functions.unicode import to_nfc_array
 from humeur.operators.scoring import with_scores
+from humeur.operators.parallelism import explode_rows
 from humeur.operators.subjects import matched_keywords, tag_subjects
 from humeur.plans import common
 
@@ -54,7 +55,8 @@ def normalised_hashtags(hashtags) -> F.Column:
 
 
 def _hashtag_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*keys, F.explode(normalised_hashtags(F.col("hashtagEntities"))).alias("hashtag"))
+    tags = df.select(*keys, explode_rows(normalised_hashtags(F.col("hashtagEntities"))).alias("hashtag"))
+    return tags.where(F.col("hashtag").isNotNull())
 
 
 def top_hashtags_by_subject(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -77,8 +79,9 @@ def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts caught by each single keyword of each subject, zeros included."""
     subjects = common.subjects(spark, tables_dir)
     posts = common.posts(spark, tables_dir, "id", "text")
-    hits = (posts.select("id", F.explode(matched_keywords(text_tokens(F.col("text")), subjects)).alias("m"))
-            .groupBy(F.col("m.subject_id").alias("subject_id"), F.col("m.keyword").alias("keyword"))
+    tokens = posts.select("id", text_tokens(F.col("text")).alias("tokens"))
+    hits = (tokens.select("id", explode_rows(matched_keywords("tokens", subjects)).alias("m"))
+            .where(F.col("m").isNotNull()).groupBy(F.col("m.subject_id").alias("subject_id"), F.col("m.keyword").alias("keyword"))
             .agg(F.count_distinct("id").alias("posts")))
     listed = (spark.read.parquet(f"{tables_dir.rstrip('/')}/tracked_subjects.parquet")
               .select("subject_id", F.explode("keywords").alias("keyword"))
@@ -118,5 +121,6 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     """
     posts = common.tweets(spark, tables_dir).select(
         F.array_distinct(normalised_hashtags(F.col("hashtagEntities"))).alias("tags"))
-    counts = posts.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("rows"))
+    tags = posts.select(explode_rows(F.col("tags")).alias("hashtag")).where(F.col("hashtag").isNotNull())
+    counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.desc("rows"), F.asc("hashtag")).limit(k)

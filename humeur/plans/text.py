@@ -16,6 +16,7 @@ from humeur.functions.lexicon import SMILEYS, find_terms, hit_words, remove_foun
 from humeur.operators import cleaning
 from humeur.operators.features import with_hashed_counts
 from humeur.operators.scoring import emoticon_usage as usage, lexicon_matches as matches, with_scores
+from humeur.operators.parallelism import explode_rows
 from humeur.plans import common
 from humeur.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def remove_elisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_literals(spark: SparkSession, tables_dir: str, kind: str = SMILEYS) -> DataFrame:
     """Every term of one lexicon kind blanked from the raw text, in list order."""
     terms = common.lexicon(spark, tables_dir).terms(kind)
-    df = _texts(spark, tables_dir).withColumn("hits", find_terms(F.col("text"), terms))
+    df = _texts(spark, tables_dir).withColumn("hits", find_terms("text", terms))
     return df.select("id", remove_found(F.col("text"), F.col("hits"), terms).alias("text_out"))
 
 
@@ -141,8 +142,8 @@ def _examples(spark: SparkSession, tables_dir: str, num_features: int) -> DataFr
 def hash_features(spark: SparkSession, tables_dir: str, num_features: int = 250) -> DataFrame:
     """One row per post row and non-empty hash bucket of its cleaned tokens."""
     df = _examples(spark, tables_dir, num_features)
-    return df.select("id", F.explode("features").alias("f")).select(
-        "id", F.col("f.bucket").alias("bucket"), F.col("f.count").alias("count"))
+    pairs = df.select("id", explode_rows(F.col("features")).alias("f")).where(F.col("f").isNotNull())
+    return pairs.select("id", F.col("f.bucket").alias("bucket"), F.col("f.count").alias("count"))
 
 
 def labeled_examples(spark: SparkSession, tables_dir: str, num_features: int = 250) -> DataFrame:
@@ -159,7 +160,7 @@ def top_tokens_by_label(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     lex = common.lexicon(spark, tables_dir)
     texts = common.posts(spark, tables_dir, "id", "text", text_required=True)
     df = with_scores(texts, lex).withColumn("tokens", T.tokenize_clean(F.col("clean")))
-    counts = (df.select("label", F.explode("tokens").alias("token"))
+    counts = (df.select("label", explode_rows(F.col("tokens")).alias("token")).where(F.col("token").isNotNull())
               .groupBy("label", "token").agg(F.count(F.lit(1)).alias("occurrences")))
     w = Window.partitionBy("label").orderBy(F.desc("occurrences"), F.asc("token"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -35,7 +35,8 @@ def opinion_rows(batch: DataFrame, subjects: list[Subject], lexicon: Lexicon,
     valid = with_parsed(spread(batch)).where(F.col("valid")).select(
         "offset", F.col("post.id").alias("id"), F.col("post.text").alias("text"),
         utc_hour(parse_created_at(F.col("post.createdAt"))).alias("hour_start"))
-    tagged = valid.withColumn("subject_ids", matched_subject_ids(text_tokens(F.col("text")), subjects))
+    tagged = (valid.withColumn("_tokens", text_tokens(F.col("text")))
+              .withColumn("subject_ids", matched_subject_ids("_tokens", subjects)).drop("_tokens"))
     flagged = with_french_flag(tagged.withColumn("_text", F.when(has_text(F.col("text")), F.col("text"))),
                                language, "_text")
     flagged = flagged.withColumn("_scored_text", F.when(F.col("is_french"), F.col("_text")))

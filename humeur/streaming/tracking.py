@@ -25,7 +25,7 @@ from humeur.functions.json import add_members
 from humeur.functions.keywords import subject_matches, text_tokens
 from humeur.functions.lexicon import Lexicon
 from humeur.operators.naive_bayes import NaiveBayesParams
-from humeur.operators.parallelism import spread
+from humeur.operators.parallelism import keep_where, spread
 from humeur.operators.subjects import Subject
 from humeur.streaming.common import AVAILABLE_NOW, Trigger, now_utc, one_per_offset, read_output, run_until_done, start, write_batch
 from humeur.streaming.feed_jobs import archive_rows, rejects
@@ -45,8 +45,8 @@ class TrackingSetup:
 
 def matching_lines(parsed: DataFrame, subject: Subject) -> DataFrame:
     """Valid lines whose post text matches the subject's keywords."""
-    valid = parsed.where(F.col("valid"))
-    return valid.where(subject_matches(text_tokens(F.col("post.text")), subject.keywords))
+    valid = parsed.where(F.col("valid")).withColumn("_tokens", text_tokens(F.col("post.text")))
+    return keep_where(valid, subject_matches("_tokens", subject.keywords)).drop("_tokens")
 
 
 def raw_messages(lines: DataFrame, subject: Subject) -> DataFrame:
