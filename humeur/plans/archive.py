@@ -12,6 +12,17 @@ from humeur.plans import common
 from humeur.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect): the latest written version of each post.
+_CELLS = ('"createdAt", source, lang, text, "retweetCount", user_id, user_name, "user_createdAt", hashtags, urls, '
+          'media, "userMention", "boundingBoxType", "boundingBoxCoordinates"')
+_CELL_ORDER = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in _CELLS.split(","))
+RESOLVE_ARCHIVE_SQL = f"""
+SELECT id, {_CELLS} FROM tweet_archive
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, written_at DESC, {_CELL_ORDER}) = 1
+"""
+SCAN_ARCHIVE_TEXT_SQL = f"SELECT id, text FROM ({RESOLVE_ARCHIVE_SQL}) WHERE text IS NOT NULL"
+
+
 def resolve_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post id: its latest written version, cells unchanged."""
     return resolve(read_table(spark, tables_dir, "tweet_archive"))

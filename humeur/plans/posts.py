@@ -12,6 +12,42 @@ from humeur.plans import common
 from humeur.sources.schema import POST_FIELDS
 
 
+# Reference SQL (DuckDB dialect) for queries whose result plain SQL states exactly; the
+# tests compare each query with its statement.
+
+def _entity_sql(column: str, field: str, name: str) -> str:
+    return (f"SELECT id, CASE WHEN {column} IS NULL OR len({column}) = 0 THEN 'NAN' ELSE "
+            f"array_to_string(list_transform({column}, lambda e: coalesce(e.{field}, '')), ';') END AS {name} "
+            "FROM tweets")
+
+
+CONCAT_HASHTAGS_SQL = _entity_sql("hashtagEntities", "text", "hashtags")
+CONCAT_URLS_SQL = _entity_sql("urlEntities", "url", "urls")
+CONCAT_MEDIA_SQL = _entity_sql("mediaEntities", '"mediaURL"', "media")
+CONCAT_MENTIONS_SQL = _entity_sql("userMentionEntities", "name", "userMention")
+
+FILL_MISSING_SQL = """
+SELECT id,
+  CASE WHEN "createdAt" IS NULL OR "createdAt" = '' THEN 'NAN' ELSE "createdAt" END AS "createdAt",
+  CASE WHEN source IS NULL OR source = '' THEN 'NAN' ELSE source END AS source,
+  CASE WHEN lang IS NULL OR lang = '' THEN 'NAN' ELSE lang END AS lang,
+  CASE WHEN text IS NULL OR text = '' THEN 'NAN' ELSE text END AS text,
+  CASE WHEN "user".name IS NULL OR "user".name = '' THEN 'NAN' ELSE "user".name END AS user_name,
+  CASE WHEN "user"."createdAt" IS NULL OR "user"."createdAt" = '' THEN 'NAN' ELSE "user"."createdAt" END AS "user_createdAt",
+  CASE WHEN place."boundingBoxType" IS NULL OR place."boundingBoxType" = '' THEN 'NAN'
+       ELSE place."boundingBoxType" END AS "boundingBoxType"
+FROM tweets
+"""
+
+FILTER_HAS_TEXT_SQL = "SELECT id, text FROM tweets WHERE text >= ' '"
+
+DEDUPE_POSTS_SQL = """
+SELECT id, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at, max("retweetCount") AS max_retweet_count
+FROM tweets GROUP BY id
+"""
+
+
 def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post as its id and the archive's 14 text cells."""
     return common.tweets(spark, tables_dir).select("id", *P.archive_cells())

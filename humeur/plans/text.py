@@ -29,6 +29,12 @@ def _map_text(spark, tables_dir, fn) -> DataFrame:
     return _texts(spark, tables_dir).select("id", fn(F.col("text")).alias("text_out"))
 
 
+# Reference SQL (DuckDB dialect) for the steps plain SQL states exactly.
+MASK_URLS_SQL = "SELECT id, regexp_replace(text, 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g') AS text_out FROM tweets"
+MASK_MENTIONS_SQL = "SELECT id, regexp_replace(text, '@[A-Za-z0-9_]*', 'username', 'g') AS text_out FROM tweets"
+STRIP_SPECIAL_SQL = "SELECT id, regexp_replace(text, '[^A-Za-z #]', ' ', 'g') AS text_out FROM tweets"
+
+
 def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _map_text(spark, tables_dir, T.lowercase)
 
