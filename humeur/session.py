@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,22 @@ def build_session(app_name: str = "humeur", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the SparkContext checkpoint dir; jobs that write
-    state or intermediate tables need one, so a missing setting is an error.
+    Read from ``spark.checkpoint.dir`` or the SparkContext checkpoint dir. Jobs that write
+    state or intermediate tables need one. When none is set, a local-mode session (one
+    machine, so any folder is shared) gets a new scratch folder; on a cluster a missing
+    setting is an error, since a machine-local folder would not survive executor loss.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = None
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            context = spark.sparkContext
+            root = context.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
+    if not root and context is not None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="humeur-checkpoints-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder configured: set spark.checkpoint.dir (or "
