@@ -101,13 +101,13 @@ def find_terms(text: str, terms: Sequence[Term]) -> Column:
     for null text.
 
     Presence, not frequency: a term repeated in the text is listed once; a term listed in
-    two rows is listed twice. Each test is a compiled ``instr`` (a byte search, exact per
+    two rows is listed twice. Each test is a compiled ``contains`` (a byte search, exact per
     code point in UTF-8), so the whole lookup stays inside whole-stage code generation.
     """
     column = quoted_name(text)
     if not terms or not any(t.word for t in terms):
         return F.expr(f"CASE WHEN {column} IS NOT NULL THEN CAST(array() AS {HIT_TYPE}) END")
-    cases = ", ".join(f"CASE WHEN instr({column}, {sql_string(t.word)}) > 0 THEN {_term_sql(t)} END"
+    cases = ", ".join(f"CASE WHEN contains({column}, {sql_string(t.word)}) THEN {_term_sql(t)} END"
                       for t in terms if t.word)
     return F.expr(f"CASE WHEN {column} IS NOT NULL THEN array_compact(array({cases})) END")
 
@@ -135,7 +135,7 @@ def remove_literals(text: Column, words: Sequence[str]) -> Column:
     if not words:
         return text
     spaced = string_array([w for w in words if " " in w])
-    present = F.filter(string_array(words), lambda w: (F.instr(text, w) > 0) | F.array_contains(spaced, w))
+    present = F.filter(string_array(words), lambda w: F.contains(text, w) | F.array_contains(spaced, w))
     return replace_each(text, present)
 
 

@@ -90,21 +90,22 @@ def trie_alternation(words: Sequence[str]) -> str:
     return "(?:" + emit(trie) + ")"
 
 
-def whole_word_patterns(terms: Sequence[str]) -> list[str]:
-    """Regexes that replace each term, in order, only where it has a word boundary on both
-    sides (exactly one neighbour an ASCII word character; text edges are non-word).
+def whole_word_steps(terms: Sequence[str]) -> list[tuple[str | None, str]]:
+    """The passes that replace each term, in order, only where it has a word boundary on
+    both sides (exactly one neighbour an ASCII word character; text edges are non-word),
+    as ``(guard, regex)``: ``guard`` is a substring every match contains, or None.
 
     A term made only of word characters can only match a whole run of word characters,
     and replacing such a run by a space changes no other run, so consecutive plain terms
     are merged into one alternation without changing the result. Other terms keep their
-    own pass, in list order. Empty terms match nothing and are skipped.
+    own pass, in list order, guarded by the term itself. Empty terms match nothing.
     """
-    patterns: list[str] = []
+    steps: list[tuple[str | None, str]] = []
     plain: list[str] = []
 
     def flush():
         if plain:
-            patterns.append(_bounded(trie_alternation(plain), "a", "a"))
+            steps.append((None, _bounded(trie_alternation(plain), "a", "a")))
             plain.clear()
 
     for term in terms:
@@ -114,9 +115,29 @@ def whole_word_patterns(terms: Sequence[str]) -> list[str]:
             plain.append(term)
         else:
             flush()
-            patterns.append(_bounded(_quote(term), term[0], term[-1]))
+            steps.append((term, _bounded(_quote(term), term[0], term[-1])))
     flush()
-    return patterns
+    return steps
+
+
+def whole_word_patterns(terms: Sequence[str]) -> list[str]:
+    return [pattern for _, pattern in whole_word_steps(terms)]
+
+
+def guarded(text: Column, guard, step) -> Column:
+    """``step(text)`` where ``guard(text)`` holds, else ``text``, reading ``text`` once.
+
+    Written as a lambda over a one-element array so that the input expression appears
+    once: chaining such steps keeps the expression tree linear even when the optimizer
+    substitutes one projection into another (a plain CASE WHEN would reference the input
+    three times and grow exponentially along the chain).
+    """
+    return F.element_at(F.transform(F.array(text), lambda t: F.when(guard(t), step(t)).otherwise(t)), 1)
+
+
+def is_ascii(text: Column) -> Column:
+    """True when every character is ASCII (byte length equals character length)."""
+    return F.octet_length(text) == F.length(text)
 
 
 def remove_words(text: Column, terms: Sequence[str]) -> Column:

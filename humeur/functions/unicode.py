@@ -5,8 +5,9 @@ point, the ASCII residue of its canonical decomposition, so it is a generated ``
 table followed by deleting what is left above U+007F: fully JVM-side.
 
 NFC needs real composition. Text that contains none of the code points that NFC can
-change is already in NFC, so only those rows are sent to a vectorised pandas UDF; all
-other rows pass a null to it and keep their text, which keeps the Arrow traffic small.
+change is already in NFC, so only those rows are composed: by ICU inside the JVM (Spark
+ships it for collations), or, where it cannot be loaded, by a vectorised pandas UDF that
+receives a null for every other row.
 """
 
 from __future__ import annotations
@@ -79,7 +80,11 @@ def nfc_sensitive_class() -> str:
             if len(parts) == 2:
                 cps.add(int(parts[1], 16))
     others = {cp for cp in cps if not unicodedata.category(chr(cp)).startswith("M")}
-    return "[\\p{M}" + _as_class(others)[1:]
+    if min(cps) < 0x300:
+        raise ValueError("an NFC-sensitive code point lies below U+0300")
+    # Every such code point is at or above U+0300: a one-range look-ahead lets almost every
+    # character of Latin text fail before the longer class is tried.
+    return "(?=[^\\x00-\\x{2FF}])[\\p{M}" + _as_class(others)[1:]
 
 
 def fold_to_ascii(text: Column) -> Column:
@@ -93,9 +98,39 @@ def _nfc_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: s if s is None else unicodedata.normalize("NFC", s))
 
 
-def to_nfc(text: Column) -> Column:
-    """Unicode NFC of ``text``; rows already in NFC never reach Python."""
+# ICU (shipped with Spark for collations) composes to NFC inside the JVM; it is reached
+# through the SQL ``reflect`` function. When it cannot be loaded, a pandas UDF does it.
+_ICU_COMPOSE = "reflect('com.ibm.icu.text.Normalizer', 'compose', {}, false)"
+_ICU_STATE: dict[str, bool] = {}
+
+
+def jvm_nfc_available() -> bool:
+    """Whether ICU composition can run in the JVM (checked once per process)."""
+    if "ok" not in _ICU_STATE:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        try:
+            got = spark.range(1).select(F.expr(_ICU_COMPOSE.format("'e\u0301'"))).first()[0]
+            _ICU_STATE["ok"] = got == "\u00e9"
+        except Exception:
+            _ICU_STATE["ok"] = False
+    return _ICU_STATE["ok"]
+
+
+def _icu_nfc(text: Column) -> Column:
+    return F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+
+
+def to_nfc(text: Column, jvm: bool | None = None) -> Column:
+    """Unicode NFC of ``text``; rows already in NFC are returned as they are.
+
+    Only rows holding a code point NFC can change are composed: in the JVM with ICU when
+    available (``jvm`` forces a path), otherwise in an Arrow-batched pandas UDF that
+    receives a null for every other row.
+    """
     needs = text.rlike(nfc_sensitive_class())
+    if jvm if jvm is not None else jvm_nfc_available():
+        return F.when(needs, _icu_nfc(text)).otherwise(text)
     return F.coalesce(_nfc_udf(F.when(needs, text)), text)
 
 
@@ -108,8 +143,10 @@ def _nfc_array_udf(arrays: pd.Series) -> pd.Series:
     return arrays.map(norm)
 
 
-def to_nfc_array(values: Column) -> Column:
-    """NFC of every string of an ``array<string>``; arrays already in NFC never reach Python."""
+def to_nfc_array(values: Column, jvm: bool | None = None) -> Column:
+    """NFC of every string of an ``array<string>``; strings already in NFC are kept."""
     cls = nfc_sensitive_class()
+    if jvm if jvm is not None else jvm_nfc_available():
+        return F.transform(values, lambda s: F.when(s.rlike(cls), _icu_nfc(s)).otherwise(s))
     needs = F.exists(values, lambda s: s.rlike(cls))
     return F.coalesce(_nfc_array_udf(F.when(needs, values)), values)

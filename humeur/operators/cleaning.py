@@ -37,7 +37,8 @@ def extract_smileys(df: DataFrame, lexicon: Lexicon, text: str = "after_emojis")
 
 
 def normalise_words(text: Column, lexicon: Lexicon) -> Column:
-    """The steps after emoticon removal: lower-case, mask, fold, remove words, strip."""
+    """The steps after emoticon removal as one expression: lower-case, mask, fold, remove
+    words, strip (see ``normalise_stages`` for the staged form used on DataFrames)."""
     text = T.mask_mentions(T.mask_urls(T.lowercase(text)))
     text = T.fold_accents(text)
     text = T.remove_words(text, lexicon.stopwords)
@@ -45,10 +46,32 @@ def normalise_words(text: Column, lexicon: Lexicon) -> Column:
     return T.strip_special(text)
 
 
+def normalise_stages(df: DataFrame, lexicon: Lexicon, source: str, out: str) -> DataFrame:
+    """Add ``out``: ``source`` after the steps that follow emoticon removal.
+
+    Every regex pass decodes and re-encodes the whole text, so passes are skipped where a
+    cheap byte test shows they cannot match: link masking needs ``https://t``, handle
+    masking ``@``, ASCII folding a non-ASCII character, and each elision pass its prefix.
+    """
+    text = T.lowercase(F.col(source))
+    text = T.guarded(text, lambda t: F.contains(t, F.lit("https://t")), T.mask_urls)
+    text = T.guarded(text, lambda t: F.contains(t, F.lit("@")), T.mask_mentions)
+    text = T.guarded(text, lambda t: ~T.is_ascii(t), T.fold_accents)
+    for words in (lexicon.stopwords, lexicon.prefixes):
+        for guard, pattern in T.whole_word_steps(words):
+            def step(t, p=pattern):
+                return F.regexp_replace(t, p, " ")
+            if guard is None:
+                text = step(text)
+            else:
+                text = T.guarded(text, lambda t, g=guard: F.contains(t, F.lit(g)), step)
+    return df.withColumn(out, T.strip_special(text))
+
+
 def annotate_text(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add the cleaning columns (see module docstring) for column ``text``."""
     df = extract_smileys(extract_emojis(df, lexicon, text), lexicon, "after_emojis")
-    return df.withColumn("clean", normalise_words(F.col("after_smileys"), lexicon))
+    return normalise_stages(df, lexicon, "after_smileys", "clean")
 
 
 def with_tokens(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:

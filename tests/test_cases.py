@@ -78,3 +78,27 @@ def test_text_filter_compares_strings(spark):
                                "id long, text string")
     kept = sorted(r["id"] for r in df.where(has_text(F.col("text"))).collect())
     assert kept == [2, 5, 7]
+
+
+def test_filter_on_derived_column_plans_quickly(spark, lex):
+    import time
+    df = spark.createDataFrame([(1, "Quel retard :( @x https://t.co/a l'ami"), (2, "rien")], "id long, text string")
+    start = time.time()
+    out = with_scores(df, lex).withColumn("tokens", T.tokenize_clean(F.col("clean")))
+    kept = out.where((F.col("label") == 2.0) & (F.size("tokens") > 1)).select("id").collect()
+    assert [r["id"] for r in kept] == [1]
+    assert time.time() - start < 60
+
+
+def test_nfc_paths_agree(spark, odd):
+    import unicodedata
+
+    from humeur.functions.unicode import to_nfc, to_nfc_array
+    texts = spark.read.parquet(f"{odd}/tweets.parquet").select("text")
+    rows = texts.select("text", to_nfc(F.col("text"), jvm=True).alias("a"), to_nfc(F.col("text"), jvm=False).alias("b"),
+                        to_nfc_array(F.array("text"), jvm=True).alias("c"),
+                        to_nfc_array(F.array("text"), jvm=False).alias("d")).collect()
+    for r in rows:
+        want = None if r["text"] is None else unicodedata.normalize("NFC", r["text"])
+        assert r["a"] == r["b"] == want
+        assert r["c"] == r["d"] == [want]
