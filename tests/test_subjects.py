@@ -96,3 +96,14 @@ def test_top_hashtags_and_approximations(spark, small):
 def test_text_tokens_keep_marks(spark):
     df = spark.createDataFrame([("été #Été @x_1 a-b",)], "t string")
     assert df.select(text_tokens(F.col("t"))).first()[0] == ["été", "#été", "@x_1", "a", "b"]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_join_path_equals_compiled_path(spark, request, folder):
+    from humeur.operators.subjects import ManySubjects, load_subjects
+    d = request.getfixturevalue(folder)
+    table = spark.read.parquet(f"{d}/tracked_subjects.parquet")
+    posts = spark.read.parquet(f"{d}/tweets.parquet").select("id", "text")
+    compiled = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, load_subjects(table)).collect())
+    joined = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, ManySubjects(table)).collect())
+    assert joined == compiled
