@@ -50,11 +50,9 @@ def load_subjects(tracked_subjects: DataFrame, only_active: bool = False) -> lis
     df = tracked_subjects.select("subject_id", "subject", "keywords", "active")
     if only_active:
         df = df.where(F.col("active"))
-    sized = df.select(F.coalesce(F.size("keywords"), F.lit(0)).alias("n")).agg(
-        F.count(F.lit(1)).alias("subjects"), F.sum("n").alias("keywords")).first()
-    if (sized["subjects"] or 0) > MAX_KEYWORDS or (sized["keywords"] or 0) > MAX_KEYWORDS:
+    rows = df.limit(MAX_KEYWORDS + 1).collect()
+    if len(rows) > MAX_KEYWORDS or sum(len(r["keywords"] or []) for r in rows) > MAX_KEYWORDS:
         return ManySubjects(df)
-    rows = df.collect()
     return sorted((Subject(r["subject_id"], r["subject"], tuple(k for k in (r["keywords"] or []) if k is not None),
                            bool(r["active"])) for r in rows), key=lambda s: s.subject_id)
 

@@ -19,6 +19,7 @@ from humeur.operators.scoring import with_scores
 from humeur.operators.parallelism import explode_rows
 from humeur.operators.subjects import matched_keywords, tag_subjects
 from humeur.plans import common
+from humeur.sources.tables import read_table
 
 
 def filter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = (tokens.select("id", explode_rows(matched_keywords("tokens", subjects)).alias("m"))
             .where(F.col("m").isNotNull()).groupBy(F.col("m.subject_id").alias("subject_id"), F.col("m.keyword").alias("keyword"))
             .agg(F.count_distinct("id").alias("posts")))
-    listed = (spark.read.parquet(f"{tables_dir.rstrip('/')}/tracked_subjects.parquet")
+    listed = (read_table(spark, tables_dir, "tracked_subjects")
               .select("subject_id", F.explode("keywords").alias("keyword"))
               .where(F.col("keyword").isNotNull()).distinct())
     return (listed.join(hits, ["subject_id", "keyword"], "left")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from humeur.sources.schema import TABLE_SCHEMAS
+
 TABLES = ("tweets", "tweet_feed", "tweet_archive", "lexicon", "model_store", "tracked_subjects")
 
 
@@ -16,5 +18,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read table ``name`` (``<tables_dir>/<name>.parquet``) with its declared schema."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
