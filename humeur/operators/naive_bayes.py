@@ -110,9 +110,14 @@ def fit(examples: DataFrame, features: str, label: str, num_features: int, smoot
 
     Returns the Spark ML model and its parameters with the real class labels.
     """
-    model = NaiveBayes(featuresCol=features, labelCol=label, smoothing=smoothing,
-                       modelType="multinomial").fit(examples)
-    labels = tuple(sorted(r[0] for r in examples.select(label).distinct().collect()))
+    # Fitting and listing the labels both read the examples: compute them once.
+    examples = examples.select(features, label).persist()
+    try:
+        model = NaiveBayes(featuresCol=features, labelCol=label, smoothing=smoothing,
+                           modelType="multinomial").fit(examples)
+        labels = tuple(sorted(r[0] for r in examples.select(label).distinct().collect()))
+    finally:
+        examples.unpersist()
     if len(labels) != model.numClasses:
         raise ValueError("class count of the fitted model disagrees with the labels present")
     theta = model.theta.toArray()

@@ -146,3 +146,18 @@ def tag_subjects_by_join(df: DataFrame, subjects: DataFrame, text: str = "text")
         ids = F.array(*[F.lit(int(i)).cast("bigint") for i in free])
         keyword_hits = keyword_hits.unionByName(rows.withColumn("subject_id", F.explode(ids)))
     return keyword_hits.drop("_row")
+
+
+def keyword_hit_counts_by_join(df: DataFrame, subjects: DataFrame, text: str = "text", key: str = "id") -> DataFrame:
+    """(subject_id, keyword, posts): distinct ``key`` values whose text matches each single
+    keyword, computed with the keyword word-form join (for keyword sets beyond the
+    compiled bound). Keywords that catch nothing are absent."""
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    tokens = rows.select("_row", key, F.explode(F.array_distinct(text_tokens(F.col(text)))).alias("variant"))
+    matched = (tokens.join(keyword_variants(subjects), "variant")
+               .groupBy("_row", key, "subject_id", "keyword_no")
+               .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"))
+               .where(F.col("matched") == F.col("words")))
+    listed = subjects.select("subject_id", F.posexplode("keywords").alias("keyword_no", "keyword"))
+    named = matched.join(listed, ["subject_id", "keyword_no"])
+    return named.groupBy("subject_id", "keyword").agg(F.count_distinct(key).alias("posts"))

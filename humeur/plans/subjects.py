@@ -17,7 +17,7 @@ from humeur.functions.times import parse_created_at, utc_hour
 from humeur.functions.unicode import to_nfc_array
 from humeur.operators.scoring import with_scores
 from humeur.operators.parallelism import explode_rows
-from humeur.operators.subjects import matched_keywords, tag_subjects
+from humeur.operators.subjects import ManySubjects, keyword_hit_counts_by_join, matched_keywords, tag_subjects
 from humeur.plans import common
 from humeur.sources.tables import read_table
 
@@ -80,10 +80,14 @@ def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts caught by each single keyword of each subject, zeros included."""
     subjects = common.subjects(spark, tables_dir)
     posts = common.posts(spark, tables_dir, "id", "text")
-    tokens = posts.select("id", text_tokens(F.col("text")).alias("tokens"))
-    hits = (tokens.select("id", explode_rows(matched_keywords("tokens", subjects)).alias("m"))
-            .where(F.col("m").isNotNull()).groupBy(F.col("m.subject_id").alias("subject_id"), F.col("m.keyword").alias("keyword"))
-            .agg(F.count_distinct("id").alias("posts")))
+    if isinstance(subjects, ManySubjects):
+        hits = keyword_hit_counts_by_join(posts, subjects.table)
+    else:
+        tokens = posts.select("id", text_tokens(F.col("text")).alias("tokens"))
+        hits = (tokens.select("id", explode_rows(matched_keywords("tokens", subjects)).alias("m"))
+                .where(F.col("m").isNotNull()).groupBy(F.col("m.subject_id").alias("subject_id"),
+                                                        F.col("m.keyword").alias("keyword"))
+                .agg(F.count_distinct("id").alias("posts")))
     listed = (read_table(spark, tables_dir, "tracked_subjects")
               .select("subject_id", F.explode("keywords").alias("keyword"))
               .where(F.col("keyword").isNotNull()).distinct())

@@ -107,3 +107,13 @@ def test_join_path_equals_compiled_path(spark, request, folder):
     compiled = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, load_subjects(table)).collect())
     joined = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, ManySubjects(table)).collect())
     assert joined == compiled
+
+
+def test_keyword_hits_join_path(spark, small):
+    from humeur.operators.subjects import ManySubjects, keyword_hit_counts_by_join
+    table = spark.read.parquet(f"{small}/tracked_subjects.parquet")
+    posts = spark.read.parquet(f"{small}/tweets.parquet").select("id", "text")
+    joined = {(r["subject_id"], r["keyword"]): r["posts"] for r in keyword_hit_counts_by_join(posts, table).collect()}
+    compiled = {(r["subject_id"], r["keyword"]): r["posts"] for r in Q.keyword_hits(spark, small).collect() if r["posts"]}
+    assert joined == compiled
+    assert isinstance(ManySubjects(table), list)
