@@ -126,34 +126,42 @@ def tag_subjects_by_join(df: DataFrame, subjects: DataFrame, text: str = "text")
     """``tag_subjects`` for keyword sets too large to compile: each post's distinct tokens
     join the keyword-variant table (a shuffle join keyed by token, which adaptive
     execution splits when a token is hot), a keyword matches when all of its words
-    matched, and every (post row, subject) pair is kept once. Each input row gets an id
-    once, so repeated rows stay distinct; subjects without keywords match every row.
+    matched, and every (post row, subject) pair is kept once.
+
+    Each row carries its own columns through the join and is regrouped by an id given in
+    the same pass, so repeated rows stay distinct and no row is ever joined back on a
+    generated id. Subjects without keywords match every row.
     """
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = rows.select("_row", F.explode(F.array_distinct(text_tokens(F.col(text)))).alias("variant"))
-    variants = keyword_variants(subjects)
-    hits = (tokens.join(variants, "variant")
-            .groupBy("_row", "subject_id", "keyword_no")
-            .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"))
-            .where(F.col("matched") == F.col("words"))
-            .select("_row", "subject_id").distinct())
-    everything = subjects.where(F.coalesce(F.size("keywords"), F.lit(0)) == 0).select("subject_id")
-    keyword_hits = rows.join(hits, "_row")
-    free = [r["subject_id"] for r in everything.limit(MAX_KEYWORDS + 1).collect()]
+    payload = F.struct(*[F.col(c) for c in df.columns]).alias("_payload")
+    # The id is given in its own projection: next to a generator it would be drawn per
+    # generated row instead of per input row.
+    ided = df.select(payload, F.monotonically_increasing_id().alias("_row"),
+                     F.array_distinct(text_tokens(F.col(text))).alias("_tokens"))
+    rows = ided.select("_payload", "_row", F.explode("_tokens").alias("variant"))
+    matched = (rows.join(keyword_variants(subjects), "variant")
+               .groupBy("_row", "subject_id", "keyword_no")
+               .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"),
+                    F.first("_payload").alias("_payload"))
+               .where(F.col("matched") == F.col("words"))
+               .groupBy("_row", "subject_id").agg(F.first("_payload").alias("_payload")))
+    tagged = matched.select("_payload.*", "subject_id")
+    free = [r["subject_id"] for r in subjects.where(F.coalesce(F.size("keywords"), F.lit(0)) == 0)
+            .select("subject_id").limit(MAX_KEYWORDS + 1).collect()]
     if len(free) > MAX_KEYWORDS:
         raise ValueError(f"more than {MAX_KEYWORDS} subjects without keywords")
     if free:
         ids = F.array(*[F.lit(int(i)).cast("bigint") for i in free])
-        keyword_hits = keyword_hits.unionByName(rows.withColumn("subject_id", F.explode(ids)))
-    return keyword_hits.drop("_row")
+        tagged = tagged.unionByName(df.withColumn("subject_id", F.explode(ids)))
+    return tagged
 
 
 def keyword_hit_counts_by_join(df: DataFrame, subjects: DataFrame, text: str = "text", key: str = "id") -> DataFrame:
     """(subject_id, keyword, posts): distinct ``key`` values whose text matches each single
     keyword, computed with the keyword word-form join (for keyword sets beyond the
     compiled bound). Keywords that catch nothing are absent."""
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = rows.select("_row", key, F.explode(F.array_distinct(text_tokens(F.col(text)))).alias("variant"))
+    rows = df.select(F.monotonically_increasing_id().alias("_row"), key,
+                     F.array_distinct(text_tokens(F.col(text))).alias("_tokens"))
+    tokens = rows.select("_row", key, F.explode("_tokens").alias("variant"))
     matched = (tokens.join(keyword_variants(subjects), "variant")
                .groupBy("_row", key, "subject_id", "keyword_no")
                .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"))

@@ -18,7 +18,7 @@ from humeur.functions.times import parse_created_at, utc_hour
 from humeur.operators.archive import latest_by
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import spread
-from humeur.operators.subjects import Subject, matched_subject_ids
+from humeur.operators.subjects import ManySubjects, Subject, matched_subject_ids, tag_subjects_by_join
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import AVAILABLE_NOW, Trigger, read_output, run_until_done, start, write_batch
 
@@ -35,8 +35,15 @@ def opinion_rows(batch: DataFrame, subjects: list[Subject], lexicon: Lexicon,
     valid = with_parsed(spread(batch)).where(F.col("valid")).select(
         "offset", F.col("post.id").alias("id"), F.col("post.text").alias("text"),
         utc_hour(parse_created_at(F.col("post.createdAt"))).alias("hour_start"))
-    tagged = (valid.withColumn("_tokens", text_tokens(F.col("text")))
-              .withColumn("subject_ids", matched_subject_ids("_tokens", subjects)).drop("_tokens"))
+    if isinstance(subjects, ManySubjects):
+        # Feed offsets are unique per line, so the join path's matches regroup by offset.
+        pairs = tag_subjects_by_join(valid.select("offset", "text"), subjects.table)
+        ids = pairs.groupBy("offset").agg(F.array_sort(F.collect_set("subject_id")).alias("subject_ids"))
+        tagged = valid.join(ids, "offset", "left").withColumn(
+            "subject_ids", F.coalesce(F.col("subject_ids"), F.array().cast("array<bigint>")))
+    else:
+        tagged = (valid.withColumn("_tokens", text_tokens(F.col("text")))
+                  .withColumn("subject_ids", matched_subject_ids("_tokens", subjects)).drop("_tokens"))
     flagged = with_french_flag(tagged.withColumn("_text", F.when(has_text(F.col("text")), F.col("text"))),
                                language, "_text")
     flagged = flagged.withColumn("_scored_text", F.when(F.col("is_french"), F.col("_text")))

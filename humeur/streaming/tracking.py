@@ -27,7 +27,8 @@ from humeur.functions.lexicon import Lexicon
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import keep_where, spread
 from humeur.operators.subjects import Subject
-from humeur.streaming.common import AVAILABLE_NOW, Trigger, now_utc, one_per_offset, read_output, run_until_done, start, write_batch
+from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_offset, read_output,
+                                     run_until_done, start, write_batch)
 from humeur.streaming.feed_jobs import archive_rows, rejects
 
 OUTPUTS = ("archive", "raw", "scored", "rejects", "metrics")
@@ -41,6 +42,9 @@ class TrackingSetup:
     language_model: NaiveBayesParams
     sentiment_model: NaiveBayesParams
     outputs: tuple[str, ...] = OUTPUTS
+    # Topic sinks; by default the raw and scored topics are folders under the output.
+    raw_topic: TopicSink | None = None
+    scored_topic: TopicSink | None = None
 
 
 def matching_lines(parsed: DataFrame, subject: Subject) -> DataFrame:
@@ -82,11 +86,12 @@ def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir:
             from humeur.streaming.feed_jobs import valid_posts
             write_batch(archive_rows(valid_posts(matching), batch_id, now_utc()), f"{out_dir}/archive", batch_id)
         if "raw" in setup.outputs:
-            write_batch(raw_messages(matching, setup.subject), f"{out_dir}/raw", batch_id)
+            sink = setup.raw_topic or TopicSink(folder=f"{out_dir}/raw")
+            sink.publish(raw_messages(matching, setup.subject), batch_id)
         if "scored" in setup.outputs:
             observed = Observation(f"scored_{batch_id}")
             scored = scored_messages(matching, setup).observe(observed, F.count(F.lit(1)).alias("scored"))
-            write_batch(scored, f"{out_dir}/scored", batch_id)
+            (setup.scored_topic or TopicSink(folder=f"{out_dir}/scored")).publish(scored, batch_id)
             counts["scored"] = observed.get["scored"]
         if "rejects" in setup.outputs:
             write_batch(rejects(parsed), f"{out_dir}/rejects", batch_id)

@@ -149,3 +149,20 @@ def test_sentiment_by_hour_counts_each_post_once(spark, small):
     upper = sum(1 for _, v in latest.values() for _, k in subjects if oracle.subject_match(json.loads(v).get("text"), k))
     assert 0 < total <= upper
     assert df.groupBy("subject_id", "hour_start", "sentiment").count().where("count > 1").count() == 0
+
+
+def test_opinion_rows_join_path(spark, small):
+    from humeur.operators.naive_bayes import latest_model
+    from humeur.operators.subjects import ManySubjects, load_subjects
+    from humeur.plans import common
+    from humeur.streaming.opinion import opinion_rows
+    table = spark.read.parquet(f"{small}/tracked_subjects.parquet")
+    store = spark.read.parquet(f"{small}/model_store.parquet")
+    batch = spark.read.parquet(f"{small}/tweet_feed.parquet")
+    args = (common.lexicon(spark, small), latest_model(store, "language"), latest_model(store, "sentiment"))
+
+    def collect(subjects):
+        return sorted((r["offset"], tuple(sorted(r["subject_ids"])), r["hour_start"], r["sentiment"])
+                      for r in opinion_rows(batch, subjects, *args).collect())
+
+    assert collect(ManySubjects(table)) == collect(load_subjects(table))
