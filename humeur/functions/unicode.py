@@ -108,7 +108,8 @@ def jvm_nfc_available() -> bool:
     """Whether ICU composition can run in the JVM (checked once per process)."""
     if "ok" not in _ICU_STATE:
         from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
+        # Streaming callbacks may run without an active session in their thread.
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         try:
             got = spark.range(1).select(F.expr(_ICU_COMPOSE.format("'e\u0301'"))).first()[0]
             _ICU_STATE["ok"] = got == "\u00e9"

@@ -51,7 +51,9 @@ def scoreable(text):
     return text is not None and text >= " "
 
 
-def test_score_archive_and_daily_share(spark, small):
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_score_archive_and_daily_share(spark, request, folder):
+    small = request.getfixturevalue(folder)
     lex, lang, sent = lexicon(small), latest(small, "language"), latest(small, "sentiment")
     current = _expected_resolution(small)
     expected = {}
@@ -80,7 +82,9 @@ def test_score_archive_and_daily_share(spark, small):
         assert got_share[k][0] == n and got_share[k][1] == pytest.approx(n / totals[k[:2]])
 
 
-def test_score_all_models(spark, small):
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_score_all_models(spark, request, folder):
+    small = request.getfixturevalue(folder)
     lex = lexicon(small)
     models = [r for r in rows(small, "model_store") if r["task"] == "sentiment"]
     expected = Counter()
@@ -105,7 +109,9 @@ def _feed_latest(folder):
     return best
 
 
-def test_sentiment_by_subject_hour(spark, small):
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_sentiment_by_subject_hour(spark, request, folder):
+    small = request.getfixturevalue(folder)
     lex, lang, sent = lexicon(small), latest(small, "language"), latest(small, "sentiment")
     subjects = [(s["subject_id"], s["keywords"]) for s in rows(small, "tracked_subjects")]
     expected = Counter()
@@ -124,7 +130,9 @@ def test_sentiment_by_subject_hour(spark, small):
     assert got == expected
 
 
-def test_tracking_scored_topic(spark, small):
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_tracking_scored_topic(spark, request, folder):
+    small = request.getfixturevalue(folder)
     lex, lang, sent = lexicon(small), latest(small, "language"), latest(small, "sentiment")
     subject = [s for s in rows(small, "tracked_subjects") if s["subject_id"] == S.DEFAULT_SUBJECT][0]
     expected = Counter()
@@ -141,7 +149,9 @@ def test_tracking_scored_topic(spark, small):
     assert got == expected
 
 
-def test_volume_tokens_and_quantiles(spark, small):
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_volume_tokens_and_quantiles(spark, request, folder):
+    small = request.getfixturevalue(folder)
     lex = lexicon(small)
     subjects = [(s["subject_id"], s["keywords"]) for s in rows(small, "tracked_subjects")]
     posts, users = defaultdict(set), defaultdict(set)
