@@ -199,3 +199,14 @@ def opinion_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("posts"))
     day = Window.partitionBy("subject_id", "day")
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(day))
+
+
+def net_opinion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and UTC day: scored French archive posts, how many are positive (2.0)
+    and negative (0.0), and the net opinion, share positive minus share negative."""
+    shares = opinion_share_daily(spark, tables_dir)
+    daily = shares.groupBy("subject_id", "day").agg(
+        F.sum("posts").alias("posts"),
+        F.sum(F.when(F.col("sentiment") == 2.0, F.col("posts")).otherwise(0)).alias("positive"),
+        F.sum(F.when(F.col("sentiment") == 0.0, F.col("posts")).otherwise(0)).alias("negative"))
+    return daily.withColumn("net", (F.col("positive") - F.col("negative")) / F.col("posts"))

@@ -188,3 +188,15 @@ def test_volume_tokens_and_quantiles(spark, request, folder):
     for lab, counter in token_counts.items():
         ranked = sorted(counter.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
         assert sorted(got_tokens[lab]) == [(i + 1, t, n) for i, (t, n) in enumerate(ranked)]
+
+
+def test_net_opinion_daily_agrees_with_shares(spark, small):
+    shares = {}
+    for r in M.opinion_share_daily(spark, small).collect():
+        shares.setdefault((r["subject_id"], r["day"]), {})[r["sentiment"]] = r["posts"]
+    got = {(r["subject_id"], r["day"]): r for r in M.net_opinion_daily(spark, small).collect()}
+    assert set(got) == set(shares)
+    for k, per in shares.items():
+        total = sum(per.values())
+        assert got[k]["posts"] == total
+        assert got[k]["net"] == pytest.approx((per.get(2.0, 0) - per.get(0.0, 0)) / total)
