@@ -145,7 +145,7 @@ def tag_subjects_by_join(df: DataFrame, subjects: DataFrame, text: str = "text")
                .where(F.col("matched") == F.col("words"))
                .groupBy("_row", "subject_id").agg(F.first("_payload").alias("_payload")))
     tagged = matched.select("_payload.*", "subject_id")
-    free = [r["subject_id"] for r in subjects.where(F.coalesce(F.size("keywords"), F.lit(0)) == 0)
+    free = [r["subject_id"] for r in subjects.where(F.coalesce(F.size("keywords"), F.lit(0)) <= 0)
             .select("subject_id").limit(MAX_KEYWORDS + 1).collect()]
     if len(free) > MAX_KEYWORDS:
         raise ValueError(f"more than {MAX_KEYWORDS} subjects without keywords")
