@@ -1,6 +1,5 @@
 """Feed validation and archive resolution."""
 
-import json
 from collections import Counter
 
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from humeur.operators import evaluation as E

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from humeur.functions.posts import archive_cells
 from humeur.plans import streams as S
 from humeur.sources.feed import read_feed_stream, with_parsed
-from humeur.sources.schema import ARCHIVE_CELLS
 from humeur.streaming import feed_jobs
 from tests import oracle
 from tests.helpers import rows
