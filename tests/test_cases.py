@@ -17,6 +17,7 @@ LEXICON_ROWS = [
 ] + [("stopwords_fr", i, w, None, None) for i, w in enumerate(["le", "la", "de", "un", "est", "pas", "très"])] \
   + [("prefixs", i, w, None, None) for i, w in enumerate(["c'", "d'", "j'", "l'", "m'", "s'", "t'"])]
 
+# Made-up post texts for the test.
 CASES = [
     ("Le café est très bon 😀", "cafe tres bon", 0.875, 2.0),
     ("Quel retard :(", "quel retard", 1.0, 2.0),
@@ -55,6 +56,7 @@ def test_cleaning_examples(spark, lex):
 
 
 def test_removal_is_sequential_and_keeps_spaces(spark, lex):
+    # made-up post texts for the test
     df = spark.createDataFrame([(1, "ange O:-) :-)"), (2, "le pas  la")], "id long, text string")
     out = {r["id"]: r for r in annotate_text(df, lex).collect()}
     assert out[1]["after_smileys"] == "ange O   "
@@ -82,6 +84,7 @@ def test_text_filter_compares_strings(spark):
 
 def test_filter_on_derived_column_plans_quickly(spark, lex):
     import time
+    # made-up post texts for the test
     df = spark.createDataFrame([(1, "Quel retard :( @x https://t.co/a l'ami"), (2, "rien")], "id long, text string")
     start = time.time()
     out = with_scores(df, lex).withColumn("tokens", T.tokenize_clean(F.col("clean")))
