@@ -16,6 +16,7 @@ from tests.helpers import lexicon, rows
 
 
 def test_missing_class_maps_back_to_labels(spark):
+    # made-up examples for the test
     df = spark.createDataFrame([(0.0, ["bad", "sad"]), (2.0, ["good", "joy"]), (2.0, ["good"])],
                                "label double, tokens array<string>")
     from humeur.operators.features import hash_vector

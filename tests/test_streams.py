@@ -103,6 +103,7 @@ def test_tracking_messages(spark, small):
 
 def test_subject_with_quotes_is_escaped(spark):
     from humeur.functions.json import add_members
+    # made-up feed values for the test
     df = spark.createDataFrame([('{"id":1,"x":{"a":[1]}}  \r',), ("{}",), (" { } ",)], "value string")
     out = [json.loads(r[0]) for r in df.select(add_members(F.col("value"), {"subject": F.lit('le "grand" débat'),
                                                                              "sentiment": F.lit(2.0)})).collect()]
