@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     try:
         cores = spark.sparkContext.defaultParallelism

@@ -166,3 +166,32 @@ def test_opinion_rows_join_path(spark, small):
                       for r in opinion_rows(batch, subjects, *args).collect())
 
     assert collect(ManySubjects(table)) == collect(load_subjects(table))
+
+
+def test_opinion_state_handles_late_lines_restarts_and_replays(spark, tmp_path):
+    from datetime import datetime
+
+    from humeur.streaming.opinion import LOG_SCHEMA, opinion_counts_from_deltas, run_opinion_deltas
+    log, deltas, ck = str(tmp_path / "log"), str(tmp_path / "deltas"), str(tmp_path / "ck")
+    hour = datetime(2026, 3, 2, 4, 0)
+
+    def land(batch, rows):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{log}/batch_id={batch}")
+
+    def counts():
+        return {(r["subject_id"], r["sentiment"]): r["posts"] for r in opinion_counts_from_deltas(spark, deltas).collect()}
+
+    land(0, [(1, 5, [101], hour, 2.0), (2, 6, [101, 109], hour, 2.0)])
+    run_opinion_deltas(spark, log, deltas, ck)
+    assert counts() == {(101, 2.0): 2, (109, 2.0): 1}
+    # an older line of post 1 arrives late (ignored); post 2 no longer matches any subject
+    land(1, [(1, 3, [102], hour, 1.0), (2, 8, [], hour, 2.0)])
+    run_opinion_deltas(spark, log, deltas, ck)
+    assert counts() == {(101, 2.0): 1}
+    # post 1 is delivered again with another sentiment
+    land(2, [(1, 9, [101], hour, 0.0)])
+    run_opinion_deltas(spark, log, deltas, ck)
+    assert counts() == {(101, 0.0): 1}
+    # a replayed micro-batch writes its delta rows a second time
+    spark.read.parquet(f"{deltas}/batch_id=0").write.mode("append").parquet(f"{deltas}/batch_id=0")
+    assert counts() == {(101, 0.0): 1}
