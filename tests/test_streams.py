@@ -195,3 +195,14 @@ def test_opinion_state_handles_late_lines_restarts_and_replays(spark, tmp_path):
     # a replayed micro-batch writes its delta rows a second time
     spark.read.parquet(f"{deltas}/batch_id=0").write.mode("append").parquet(f"{deltas}/batch_id=0")
     assert counts() == {(101, 0.0): 1}
+
+
+def test_empty_batches_write_nothing(spark, small, tmp_path):
+    from humeur.plans.streams import tracking_setup
+    from humeur.sources.schema import FEED
+    from humeur.streaming.tracking import OUTPUTS, run_tracking
+    landing = tmp_path / "feed"
+    spark.createDataFrame([], FEED).write.parquet(str(landing))
+    setup = tracking_setup(spark, small, 101, OUTPUTS)
+    run_tracking(read_feed_stream(spark, str(landing)), setup, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert not (tmp_path / "out").exists()
