@@ -13,8 +13,12 @@ Two chained streaming queries:
 
 The counts are the sums of the deltas. A micro-batch replayed after a failure recomputes
 from the checkpointed state and re-emits identical delta rows, which the reader drops,
-so nothing is counted twice. ``opinion_counts`` gives the same result from the line log
-alone (resolving each post's latest line on read).
+so nothing is counted twice.
+
+``opinion_counts`` gives the same result from the line log alone, resolving each post's
+latest line on read with a partially aggregated group-by; it is the default, because the
+state update runs one Python call per post id (about 2 ms per id and core measured
+locally), which the group-by avoids.
 """
 
 from __future__ import annotations
