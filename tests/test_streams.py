@@ -206,3 +206,9 @@ def test_empty_batches_write_nothing(spark, small, tmp_path):
     setup = tracking_setup(spark, small, 101, OUTPUTS)
     run_tracking(read_feed_stream(spark, str(landing)), setup, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert not (tmp_path / "out").exists()
+
+
+def test_incremental_opinion_equals_log_resolution(spark, small):
+    default = Counter(tuple(r) for r in S.sentiment_by_subject_hour(spark, small).collect())
+    incremental = Counter(tuple(r) for r in S.sentiment_by_subject_hour(spark, small, incremental=True).collect())
+    assert incremental == default
