@@ -16,7 +16,7 @@ import unicodedata
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -107,7 +107,6 @@ _ICU_STATE: dict[str, bool] = {}
 def jvm_nfc_available() -> bool:
     """Whether ICU composition can run in the JVM (checked once per process)."""
     if "ok" not in _ICU_STATE:
-        from pyspark.sql import SparkSession
         # Streaming callbacks may run without an active session in their thread.
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         try:

@@ -11,7 +11,7 @@ F1 here is micro-averaged, which for single-label predictions equals accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from humeur.operators.features import with_hashed_counts
@@ -108,7 +108,6 @@ def leaderboard(accuracy_df: DataFrame) -> DataFrame:
 
     The input has one row per model, so the single ordered window is small.
     """
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("f1"), F.desc("model_path"))
     return accuracy_df.select(F.row_number().over(w).cast("int").alias("rank"), "model_path", "f1")
 

@@ -27,9 +27,12 @@ from humeur.functions.lexicon import Lexicon
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import keep_where, spread
 from humeur.operators.subjects import Subject
+from humeur.plans.models import keep_french, with_sentiment
+from humeur.plans.posts import has_text
+from humeur.sources.feed import with_parsed
 from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_offset, read_output,
                                      run_until_done, start, write_batch)
-from humeur.streaming.feed_jobs import archive_rows, rejects
+from humeur.streaming.feed_jobs import archive_rows, rejects, valid_posts
 
 OUTPUTS = ("archive", "raw", "scored", "rejects", "metrics")
 MESSAGE_SCHEMA = "offset bigint, key string, value string"
@@ -62,9 +65,6 @@ def raw_messages(lines: DataFrame, subject: Subject) -> DataFrame:
 def scored_messages(lines: DataFrame, setup: TrackingSetup) -> DataFrame:
     """(offset, key, value) for French lines with scoreable text, with ``subject`` and
     ``sentiment`` members added."""
-    from humeur.plans.models import keep_french, with_sentiment
-    from humeur.plans.posts import has_text
-
     texts = lines.select("offset", "value", F.col("post.text").alias("text")).where(has_text(F.col("text")))
     french = keep_french(texts, setup.language_model)
     scored = with_sentiment(french, setup.lexicon, setup.sentiment_model)
@@ -75,15 +75,12 @@ def scored_messages(lines: DataFrame, setup: TrackingSetup) -> DataFrame:
 def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir: str) -> None:
     if batch.isEmpty():
         return
-    from humeur.sources.feed import with_parsed
-
     spark = batch.sparkSession
     parsed = with_parsed(spread(batch)).persist()
     try:
         matching = matching_lines(parsed, setup.subject).persist()
         counts = {"batch_id": batch_id}
         if "archive" in setup.outputs:
-            from humeur.streaming.feed_jobs import valid_posts
             write_batch(archive_rows(valid_posts(matching), batch_id, now_utc()), f"{out_dir}/archive", batch_id)
         if "raw" in setup.outputs:
             sink = setup.raw_topic or TopicSink(folder=f"{out_dir}/raw")
