@@ -29,6 +29,12 @@ SPECIAL_PATTERN = r"[^A-Za-z #]"
 WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+"
 
 
+def has_text(text: Column) -> Column:
+    """Text worth scoring: not null and not below a single space as a string (so neither
+    empty nor starting with a tab or line break; a lone space is kept)."""
+    return text.isNotNull() & (text >= F.lit(" "))
+
+
 def lowercase(text: Column) -> Column:
     return F.lower(text)
 

@@ -15,13 +15,13 @@ from humeur.functions.lexicon import Lexicon
 from humeur.functions.times import parse_created_at, utc_day
 from humeur.operators import evaluation as E
 from humeur.operators.archive import archive_texts, resolve_archive
-from humeur.operators.features import hash_vector, with_hashed_counts
-from humeur.operators.naive_bayes import NaiveBayesParams, fit, latest_model, load_models, predict
-from humeur.operators.parallelism import keep_where, spread
+from humeur.operators.classify import keep_french, with_sentiment
+from humeur.operators.features import hash_vector
+from humeur.operators.naive_bayes import fit, latest_model, load_models
+from humeur.operators.parallelism import spread
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.plans import common
-from humeur.plans.posts import has_text
 from humeur.session import job_folder
 from humeur.sources.registry import read_registry, save_model
 from humeur.sources.tables import read_table
@@ -45,32 +45,10 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_store")
 
 
-def with_sentiment(df: DataFrame, lexicon: Lexicon, model: NaiveBayesParams, text: str = "text") -> DataFrame:
-    """Add ``sentiment``, the model's label for the cleaned words of ``text``."""
-    df = with_scores(df, lexicon, text).withColumn("tokens", T.tokenize_clean(F.col("clean")))
-    df = with_hashed_counts(df, "tokens", model.num_features, out="sentiment_features")
-    return df.withColumn("sentiment", predict(F.col("sentiment_features"), model))
-
-
-def with_french_flag(df: DataFrame, model: NaiveBayesParams, text: str = "text", out: str = "is_french") -> DataFrame:
-    """Add ``out``: whether the language model classes ``text`` as French, from its raw,
-    case-kept white-space tokens (the declared language plays no part)."""
-    df = df.withColumn("_raw_tokens", T.tokenize_raw(F.col(text)))
-    df = with_hashed_counts(df, "_raw_tokens", model.num_features, out="_language_features")
-    flag = predict(F.col("_language_features"), model) == F.lit(1.0)
-    return df.withColumn(out, flag).drop("_raw_tokens", "_language_features")
-
-
-def keep_french(df: DataFrame, model: NaiveBayesParams, text: str = "text") -> DataFrame:
-    """Rows whose text the language model classes as French (declared language ignored)."""
-    flagged = with_french_flag(df, model, text, "_is_french")
-    return keep_where(flagged, F.col("_is_french")).drop("_is_french")
-
-
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment of every post with scoreable text, by the latest sentiment model."""
     model = latest_model(model_store(spark, tables_dir), SENTIMENT)
-    posts = common.posts(spark, tables_dir, "id", "text").where(has_text(F.col("text")))
+    posts = common.posts(spark, tables_dir, "id", "text").where(T.has_text(F.col("text")))
     return with_sentiment(posts, common.lexicon(spark, tables_dir), model).select("id", "sentiment")
 
 
@@ -86,7 +64,7 @@ def scored_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = model_store(spark, tables_dir)
     language, sentiment = latest_model(store, LANGUAGE), latest_model(store, SENTIMENT)
     current = resolve_archive(read_table(spark, tables_dir, "tweet_archive")).select("id", "text", "createdAt")
-    french = keep_french(spread(current.where(has_text(F.col("text")))), language)
+    french = keep_french(spread(current.where(T.has_text(F.col("text")))), language)
     scored = with_sentiment(french, common.lexicon(spark, tables_dir), sentiment)
     return scored.select("id", "text", "createdAt", "sentiment")
 

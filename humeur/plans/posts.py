@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humeur.functions import posts as P
+from humeur.functions.text import has_text
 from humeur.functions.times import parse_created_at, whole_seconds_between
 from humeur.plans import common
 from humeur.sources.schema import POST_FIELDS
@@ -94,12 +95,6 @@ def serialize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.tweets(spark, tables_dir).select("id", F.to_json(F.struct(*POST_FIELDS)).alias("value"))
 
 
-def has_text(text) -> F.Column:
-    """Text worth scoring: not null and not below a single space (so not empty and not
-    starting with a tab or line break)."""
-    return text.isNotNull() & (text >= F.lit(" "))
-
-
 def filter_has_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.tweets(spark, tables_dir).select("id", "text").where(has_text(F.col("text")))
 

@@ -32,13 +32,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from humeur.functions.keywords import text_tokens
 from humeur.functions.lexicon import Lexicon
+from humeur.functions.text import has_text
 from humeur.functions.times import parse_created_at, utc_hour
 from humeur.operators.archive import latest_by
+from humeur.operators.classify import with_french_flag, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import spread
 from humeur.operators.subjects import ManySubjects, Subject, matched_subject_ids, tag_subjects_by_join
-from humeur.plans.models import with_french_flag, with_sentiment
-from humeur.plans.posts import has_text
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import AVAILABLE_NOW, Trigger, read_output, run_until_done, start, write_batch
 

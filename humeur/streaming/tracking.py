@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from humeur.functions.json import add_members
 from humeur.functions.keywords import subject_matches, text_tokens
 from humeur.functions.lexicon import Lexicon
+from humeur.functions.text import has_text
+from humeur.operators.classify import keep_french, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import keep_where, spread
 from humeur.operators.subjects import Subject
-from humeur.plans.models import keep_french, with_sentiment
-from humeur.plans.posts import has_text
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_offset, read_output,
                                      run_until_done, start, write_batch)

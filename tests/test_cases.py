@@ -75,7 +75,7 @@ def test_prefix_order_matters(spark):
 
 
 def test_text_filter_compares_strings(spark):
-    from humeur.plans.posts import has_text
+    from humeur.functions.text import has_text
     df = spark.createDataFrame([(1, ""), (2, " "), (3, "\tx"), (4, "\nx"), (5, "  a"), (6, None), (7, "a")],
                                "id long, text string")
     kept = sorted(r["id"] for r in df.where(has_text(F.col("text"))).collect())
