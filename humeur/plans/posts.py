@@ -40,6 +40,17 @@ SELECT id,
 FROM tweets
 """
 
+LATE_DELIVERIES_SQL = """
+WITH t AS (
+  SELECT id, received_at,
+         coalesce(try_strptime("createdAt", '%b %-d, %Y %-I:%M:%S %p'),
+                  try_strptime("createdAt", '%Y-%m-%dT%H:%M:%SZ')) AS created_at
+  FROM tweets)
+SELECT id, created_at, received_at,
+       floor((epoch_us(received_at) - epoch_us(created_at)) / 1000000)::BIGINT AS lag_seconds
+FROM t WHERE created_at IS NOT NULL AND epoch_us(received_at) - epoch_us(created_at) > 3600000000
+"""
+
 FILTER_HAS_TEXT_SQL = "SELECT id, text FROM tweets WHERE text >= ' '"
 
 DEDUPE_POSTS_SQL = """

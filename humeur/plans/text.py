@@ -30,6 +30,7 @@ def _map_text(spark, tables_dir, fn) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the steps plain SQL states exactly.
+LOWERCASE_TEXT_SQL = "SELECT id, lower(text) AS text_out FROM tweets"
 MASK_URLS_SQL = "SELECT id, regexp_replace(text, 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g') AS text_out FROM tweets"
 MASK_MENTIONS_SQL = "SELECT id, regexp_replace(text, '@[A-Za-z0-9_]*', 'username', 'g') AS text_out FROM tweets"
 STRIP_SPECIAL_SQL = "SELECT id, regexp_replace(text, '[^A-Za-z #]', ' ', 'g') AS text_out FROM tweets"
