@@ -16,12 +16,49 @@ from humeur.sources.schema import POST_FIELDS
 # Reference SQL (DuckDB dialect) for queries whose result plain SQL states exactly; the
 # tests compare each query with its statement.
 
+def _entity_expr(column: str, field: str) -> str:
+    return (f"CASE WHEN {column} IS NULL OR len({column}) = 0 THEN 'NAN' ELSE "
+            f"array_to_string(list_transform({column}, lambda e: coalesce(e.{field}, '')), ';') END")
+
+
 def _entity_sql(column: str, field: str, name: str) -> str:
-    return (f"SELECT id, CASE WHEN {column} IS NULL OR len({column}) = 0 THEN 'NAN' ELSE "
-            f"array_to_string(list_transform({column}, lambda e: coalesce(e.{field}, '')), ';') END AS {name} "
-            "FROM tweets")
+    return f"SELECT id, {_entity_expr(column, field)} AS {name} FROM tweets"
+
+
+def _fill_expr(value: str) -> str:
+    return f"CASE WHEN {value} IS NULL OR {value} = '' THEN 'NAN' ELSE {value} END"
+
+
+def _point_expr(point: str, index: str) -> str:
+    return (f"'Latitude_' || {index} || ' :' || coalesce(CAST({point}.latitude AS VARCHAR), 'null') || "
+            f"',Longitude_' || {index} || ' :' || coalesce(CAST({point}.longitude AS VARCHAR), 'null')")
 
 
+# Point 0 of the first ring, then points 1.. of every ring (list indices are 1-based).
+_RINGS = 'place."boundingBoxCoordinates"'
+_BOX_EXPR = (
+    "coalesce(nullif(array_to_string(list_concat("
+    f"CASE WHEN len(coalesce({_RINGS}[1], [])) > 0 THEN [{_point_expr(_RINGS + '[1][1]', '0')}] ELSE [] END, "
+    f"flatten(list_transform(coalesce({_RINGS}, []), lambda r: list_transform(coalesce(r, [])[2:], "
+    f"lambda p, i: {_point_expr('p', 'i')})))), ';'), ''), 'NAN')")
+
+FORMAT_BOUNDING_BOX_SQL = f"SELECT id, {_BOX_EXPR} AS box FROM tweets"
+_BOX_TYPE = 'place."boundingBoxType"'
+EXTRACT_PLACES_SQL = (f'SELECT id, {_fill_expr(_BOX_TYPE)} AS "boundingBoxType", '
+                      f'{_BOX_EXPR} AS "boundingBoxCoordinates" FROM tweets')
+FLATTEN_POSTS_SQL = f"""
+SELECT id,
+  {_fill_expr('"createdAt"')} AS "createdAt", {_fill_expr('source')} AS source, {_fill_expr('lang')} AS lang,
+  {_fill_expr('text')} AS text, coalesce(CAST("retweetCount" AS VARCHAR), '0') AS "retweetCount",
+  coalesce(CAST("user".id AS VARCHAR), '0') AS user_id, {_fill_expr('"user".name')} AS user_name,
+  {_fill_expr('"user"."createdAt"')} AS "user_createdAt",
+  {_entity_expr('"hashtagEntities"', 'text')} AS hashtags, {_entity_expr('"urlEntities"', 'url')} AS urls,
+  {_entity_expr('"mediaEntities"', '"mediaURL"')} AS media,
+  {_entity_expr('"userMentionEntities"', 'name')} AS "userMention",
+  {_fill_expr(_BOX_TYPE)} AS "boundingBoxType", {_BOX_EXPR} AS "boundingBoxCoordinates"
+FROM tweets
+"""
+
 CONCAT_HASHTAGS_SQL = _entity_sql("hashtagEntities", "text", "hashtags")
 CONCAT_URLS_SQL = _entity_sql("urlEntities", "url", "urls")
 CONCAT_MEDIA_SQL = _entity_sql("mediaEntities", '"mediaURL"', "media")
