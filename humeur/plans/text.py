@@ -30,6 +30,42 @@ def _map_text(spark, tables_dir, fn) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the steps plain SQL states exactly.
+def _lexicon_words_sql(kind: str) -> str:
+    return f"(SELECT coalesce(list(word ORDER BY ord), []) FROM lexicon WHERE kind = '{kind}' AND word <> '')"
+
+
+def _removed_sql(expr: str, kind: str) -> str:
+    """``expr`` with every term of ``kind`` replaced by a space, term after term."""
+    return f"list_reduce(list_prepend({expr}, {_lexicon_words_sql(kind)}), lambda acc, w: replace(acc, w, ' '))"
+
+
+def _found_sql(expr: str, kind: str) -> str:
+    return f"CASE WHEN {expr} IS NOT NULL THEN list_filter({_lexicon_words_sql(kind)}, lambda w: contains({expr}, w)) END"
+
+
+_FOLD_SQL = "regexp_replace(strip_accents(text), '[^\\x00-\\x7F]', '', 'g')"
+FOLD_ACCENTS_SQL = f"SELECT id, {_FOLD_SQL} AS text_out FROM tweets"
+FOLD_AND_STRIP_SQL = f"SELECT id, regexp_replace({_FOLD_SQL}, '[^A-Za-z #]', ' ', 'g') AS text_out FROM tweets"
+REMOVE_LITERALS_SQL = f"SELECT id, {_removed_sql('text', 'smileys')} AS text_out FROM tweets"
+EXTRACT_EMOJIS_SQL = (f"SELECT id, {_found_sql('text', 'emojis')} AS emojis, "
+                      f"{_removed_sql('text', 'emojis')} AS text_out FROM tweets")
+EXTRACT_SMILEYS_SQL = (f"SELECT id, {_found_sql('t1', 'smileys')} AS smileys, {_removed_sql('t1', 'smileys')} AS text_out "
+                       f"FROM (SELECT id, {_removed_sql('text', 'emojis')} AS t1 FROM tweets)")
+_AFTER_EMOJIS_SQL = f"SELECT id, text, {_removed_sql('text', 'emojis')} AS t1 FROM tweets WHERE text IS NOT NULL"
+_FOUND_IN_POST_SQL = ("l.word <> '' AND ((l.kind = 'emojis' AND contains(t.text, l.word)) "
+                      "OR (l.kind = 'smileys' AND contains(t.t1, l.word)))")
+EMOTICON_USAGE_SQL = f"""
+WITH t AS ({_AFTER_EMOJIS_SQL})
+SELECT l.kind, l.ord, l.word, count(t.text) AS posts
+FROM lexicon l LEFT JOIN t ON {_FOUND_IN_POST_SQL}
+WHERE l.kind IN ('emojis', 'smileys') GROUP BY l.kind, l.ord, l.word
+"""
+LEXICON_MATCHES_SQL = f"""
+WITH t AS ({_AFTER_EMOJIS_SQL})
+SELECT t.id, l.kind, l.ord, l.word,
+       CAST(coalesce(l.pos, CAST(0 AS FLOAT)) + coalesce(l.neg, CAST(0 AS FLOAT)) AS FLOAT) AS weight
+FROM t JOIN lexicon l ON {_FOUND_IN_POST_SQL}
+"""
 LOWERCASE_TEXT_SQL = "SELECT id, lower(text) AS text_out FROM tweets"
 MASK_URLS_SQL = "SELECT id, regexp_replace(text, 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g') AS text_out FROM tweets"
 MASK_MENTIONS_SQL = "SELECT id, regexp_replace(text, '@[A-Za-z0-9_]*', 'username', 'g') AS text_out FROM tweets"
