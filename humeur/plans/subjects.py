@@ -22,6 +22,50 @@ from humeur.plans import common
 from humeur.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect) for the exact subject queries. A subject matches a post
+# when it has no keywords, or when every word of one keyword is among the post's tokens
+# (or, for a word not starting with '#', its '#' or '@' form).
+_TOKENS_SQL = "regexp_extract_all(lower(nfc_normalize(text)), '[\\p{L}\\p{Nd}\\p{M}_#@]+')"
+_WORD_SQL = ("CASE WHEN starts_with(w, '#') THEN list_contains(tokens, w) "
+             "ELSE list_has_any(tokens, [w, '#' || w, '@' || w]) END")
+
+
+def _keyword_sql(keyword: str) -> str:
+    words = f"list_filter(string_split(lower(nfc_normalize({keyword})), ' '), lambda w: w <> '')"
+    return f"(tokens IS NOT NULL AND coalesce(list_bool_and(list_transform({words}, lambda w: {_WORD_SQL})), true))"
+
+
+_SUBJECT_SQL = ("(CASE WHEN len(coalesce(s.keywords, [])) = 0 THEN true ELSE coalesce(list_bool_or(list_transform("
+                f"list_filter(s.keywords, lambda k: k IS NOT NULL), lambda k: {_keyword_sql('k')})), false) END)")
+_MATCHED_SQL = (f"SELECT s.subject_id, t.* FROM (SELECT *, {_TOKENS_SQL} AS tokens FROM tweets) t, "
+                f"tracked_subjects s WHERE {_SUBJECT_SQL}")
+_CREATED_SQL = ("coalesce(try_strptime(\"createdAt\", '%b %-d, %Y %-I:%M:%S %p'), "
+                "try_strptime(\"createdAt\", '%Y-%m-%dT%H:%M:%SZ'))")
+
+FILTER_KEYWORDS_SQL = f"SELECT subject_id, id FROM ({_MATCHED_SQL})"
+SUBJECT_VOLUME_BY_HOUR_SQL = f"""
+SELECT subject_id, date_trunc('hour', created) AS hour_start, count(DISTINCT id) AS posts,
+       count(DISTINCT "user".id) AS users
+FROM (SELECT *, {_CREATED_SQL} AS created FROM ({_MATCHED_SQL})) WHERE created IS NOT NULL GROUP BY 1, 2
+"""
+TOP_HASHTAGS_BY_SUBJECT_SQL = f"""
+WITH tags AS (SELECT subject_id, id, lower(nfc_normalize(h.text)) AS hashtag
+              FROM ({_MATCHED_SQL}), unnest("hashtagEntities") AS u(h)),
+counts AS (SELECT subject_id, hashtag, count(DISTINCT id) AS posts FROM tags
+           WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY 1, 2)
+SELECT subject_id, CAST(rank AS INT) AS rank, hashtag, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY posts DESC, hashtag) AS rank FROM counts)
+WHERE rank <= 5
+"""
+KEYWORD_HITS_SQL = f"""
+WITH kw AS (SELECT DISTINCT subject_id, k AS keyword FROM tracked_subjects, unnest(keywords) AS u(k)
+            WHERE k IS NOT NULL),
+t AS (SELECT id, {_TOKENS_SQL} AS tokens FROM tweets)
+SELECT kw.subject_id, kw.keyword, count(DISTINCT t.id) AS posts
+FROM kw LEFT JOIN t ON {_keyword_sql('kw.keyword')} GROUP BY 1, 2
+"""
+
+
 def filter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(subject_id, id) for every subject and post row it matches, repeats kept."""
     posts = common.posts(spark, tables_dir, "id", "text")
