@@ -11,14 +11,14 @@ from humeur.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect). A line is valid when it parses to an object whose id is
 # an integer that fits a 64-bit signed integer.
-_VALID_LINE_SQL = """(coalesce(json_type(try(value::JSON)) = 'OBJECT', false)
+VALID_LINE_SQL = """(coalesce(json_type(try(value::JSON)) = 'OBJECT', false)
   AND coalesce(json_type(try(value::JSON) -> 'id') IN ('BIGINT', 'UBIGINT'), false)
   AND try(CAST(try(value::JSON) ->> 'id' AS BIGINT)) IS NOT NULL)"""
 
 BATCH_COUNTS_SQL = f"""
 SELECT to_timestamp(floor(epoch_us(received_at) / 10000000) * 10) AS window_start, count(*) AS lines,
-       count(*) FILTER (WHERE {_VALID_LINE_SQL}) AS valid,
-       count(*) - count(*) FILTER (WHERE {_VALID_LINE_SQL}) AS invalid
+       count(*) FILTER (WHERE {VALID_LINE_SQL}) AS valid,
+       count(*) - count(*) FILTER (WHERE {VALID_LINE_SQL}) AS invalid
 FROM tweet_feed GROUP BY 1
 """
 
@@ -28,7 +28,7 @@ SELECT reason, count(*) AS lines FROM (
               WHEN NOT coalesce(try(json_valid(value)), false) THEN 'malformed'
               WHEN json_type(try(value::JSON)) <> 'OBJECT' THEN 'not_object'
               ELSE 'missing_id' END AS reason
-  FROM tweet_feed WHERE NOT coalesce({_VALID_LINE_SQL}, false))
+  FROM tweet_feed WHERE NOT coalesce({VALID_LINE_SQL}, false))
 GROUP BY reason
 """
 

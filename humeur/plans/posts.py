@@ -44,9 +44,17 @@ _BOX_EXPR = (
 
 FORMAT_BOUNDING_BOX_SQL = f"SELECT id, {_BOX_EXPR} AS box FROM tweets"
 _BOX_TYPE = 'place."boundingBoxType"'
-EXTRACT_PLACES_SQL = (f'SELECT id, {_fill_expr(_BOX_TYPE)} AS "boundingBoxType", '
-                      f'{_BOX_EXPR} AS "boundingBoxCoordinates" FROM tweets')
-FLATTEN_POSTS_SQL = f"""
+
+
+def places_sql(source: str) -> str:
+    """Reference SQL of the place row of each post of ``source`` (a table or subquery)."""
+    return (f'SELECT id, {_fill_expr(_BOX_TYPE)} AS "boundingBoxType", '
+            f'{_BOX_EXPR} AS "boundingBoxCoordinates" FROM {source}')
+
+
+def flatten_sql(source: str) -> str:
+    """Reference SQL of the archive cells of each post of ``source``."""
+    return f"""
 SELECT id,
   {_fill_expr('"createdAt"')} AS "createdAt", {_fill_expr('source')} AS source, {_fill_expr('lang')} AS lang,
   {_fill_expr('text')} AS text, coalesce(CAST("retweetCount" AS VARCHAR), '0') AS "retweetCount",
@@ -56,9 +64,13 @@ SELECT id,
   {_entity_expr('"mediaEntities"', '"mediaURL"')} AS media,
   {_entity_expr('"userMentionEntities"', 'name')} AS "userMention",
   {_fill_expr(_BOX_TYPE)} AS "boundingBoxType", {_BOX_EXPR} AS "boundingBoxCoordinates"
-FROM tweets
+FROM {source}
 """
 
+
+EXTRACT_PLACES_SQL = places_sql("tweets")
+FLATTEN_POSTS_SQL = flatten_sql("tweets")
+
 CONCAT_HASHTAGS_SQL = _entity_sql("hashtagEntities", "text", "hashtags")
 CONCAT_URLS_SQL = _entity_sql("urlEntities", "url", "urls")
 CONCAT_MEDIA_SQL = _entity_sql("mediaEntities", '"mediaURL"', "media")
