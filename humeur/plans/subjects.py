@@ -19,13 +19,18 @@ from humeur.operators.scoring import with_scores
 from humeur.operators.parallelism import explode_rows
 from humeur.operators.subjects import ManySubjects, keyword_hit_counts_by_join, matched_keywords, tag_subjects
 from humeur.plans import common
+from humeur.plans.text import LABELLED_POSTS_SQL
 from humeur.sources.tables import read_table
 
 
 # Reference SQL (DuckDB dialect) for the exact subject queries. A subject matches a post
 # when it has no keywords, or when every word of one keyword is among the post's tokens
 # (or, for a word not starting with '#', its '#' or '@' form).
-_TOKENS_SQL = "regexp_extract_all(lower(nfc_normalize(text)), '[\\p{L}\\p{Nd}\\p{M}_#@]+')"
+def subject_tokens_sql(text: str) -> str:
+    return f"regexp_extract_all(lower(nfc_normalize({text})), '[\\p{{L}}\\p{{Nd}}\\p{{M}}_#@]+')"
+
+
+_TOKENS_SQL = subject_tokens_sql("text")
 _WORD_SQL = ("CASE WHEN starts_with(w, '#') THEN list_contains(tokens, w) "
              "ELSE list_has_any(tokens, [w, '#' || w, '@' || w]) END")
 
@@ -35,10 +40,10 @@ def _keyword_sql(keyword: str) -> str:
     return f"(tokens IS NOT NULL AND coalesce(list_bool_and(list_transform({words}, lambda w: {_WORD_SQL})), true))"
 
 
-_SUBJECT_SQL = ("(CASE WHEN len(coalesce(s.keywords, [])) = 0 THEN true ELSE coalesce(list_bool_or(list_transform("
+SUBJECT_MATCH_SQL = ("(CASE WHEN len(coalesce(s.keywords, [])) = 0 THEN true ELSE coalesce(list_bool_or(list_transform("
                 f"list_filter(s.keywords, lambda k: k IS NOT NULL), lambda k: {_keyword_sql('k')})), false) END)")
 _MATCHED_SQL = (f"SELECT s.subject_id, t.* FROM (SELECT *, {_TOKENS_SQL} AS tokens FROM tweets) t, "
-                f"tracked_subjects s WHERE {_SUBJECT_SQL}")
+                f"tracked_subjects s WHERE {SUBJECT_MATCH_SQL}")
 _CREATED_SQL = ("coalesce(try_strptime(\"createdAt\", '%b %-d, %Y %-I:%M:%S %p'), "
                 "try_strptime(\"createdAt\", '%Y-%m-%dT%H:%M:%SZ'))")
 
@@ -57,6 +62,13 @@ SELECT subject_id, CAST(rank AS INT) AS rank, hashtag, posts FROM (
   SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY posts DESC, hashtag) AS rank FROM counts)
 WHERE rank <= 5
 """
+SUBJECT_LABEL_COUNTS_SQL = f"""
+SELECT s.subject_id, p.label, count(DISTINCT p.id) AS posts
+FROM (SELECT l.*, {_TOKENS_SQL} AS tokens FROM ({LABELLED_POSTS_SQL}) l
+      WHERE l.label IS NOT NULL) p, tracked_subjects s
+WHERE {SUBJECT_MATCH_SQL.replace("tokens", "p.tokens")}
+GROUP BY 1, 2
+"""
 KEYWORD_HITS_SQL = f"""
 WITH kw AS (SELECT DISTINCT subject_id, k AS keyword FROM tracked_subjects, unnest(keywords) AS u(k)
             WHERE k IS NOT NULL),

@@ -66,6 +66,28 @@ SELECT t.id, l.kind, l.ord, l.word,
        CAST(coalesce(l.pos, CAST(0 AS FLOAT)) + coalesce(l.neg, CAST(0 AS FLOAT)) AS FLOAT) AS weight
 FROM t JOIN lexicon l ON {_FOUND_IN_POST_SQL}
 """
+def _weights_sql(kind: str, op: str) -> str:
+    weight = f"CAST(coalesce(pos, CAST(0 AS FLOAT)) {op} coalesce(neg, CAST(0 AS FLOAT)) AS FLOAT)"
+    return (f"(SELECT list(struct_pack(w := word, wt := CAST({weight} AS DOUBLE)) ORDER BY ord) "
+            f"FROM lexicon WHERE kind = '{kind}' AND word <> '')")
+
+
+def _score_sql(op: str) -> str:
+    """Sum of the matched emoji rows (in the text) and smiley rows (in ``t1``, the text
+    without emojis), each weighing pos op neg in 32-bit, summed in 64-bit in list order."""
+    return ("CASE WHEN text IS NULL THEN NULL ELSE coalesce(list_sum(list_concat("
+            f"list_transform(list_filter({_weights_sql('emojis', op)}, lambda x: contains(text, x.w)), lambda x: x.wt), "
+            f"list_transform(list_filter({_weights_sql('smileys', op)}, lambda x: contains(t1, x.w)), lambda x: x.wt))), "
+            "0.0) END")
+
+
+SCORED_POSTS_SQL = (f"SELECT id, text, {_score_sql('+')} AS score, {_score_sql('-')} AS signed_score "
+                    f"FROM (SELECT id, text, {_removed_sql('text', 'emojis')} AS t1 FROM tweets)")
+LEXICON_SCORE_SQL = f"SELECT id, score FROM ({SCORED_POSTS_SQL})"
+SIGNED_LEXICON_SCORE_SQL = f"SELECT id, signed_score FROM ({SCORED_POSTS_SQL})"
+LABELLED_POSTS_SQL = (f"SELECT id, text, score, CASE WHEN score IS NULL THEN NULL WHEN score < 0.25 THEN 0.0 "
+                      f"WHEN score > 0.3 THEN 2.0 ELSE 1.0 END AS label FROM ({SCORED_POSTS_SQL})")
+WEAK_LABEL_SQL = f"SELECT id, score, label FROM ({LABELLED_POSTS_SQL})"
 LOWERCASE_TEXT_SQL = "SELECT id, lower(text) AS text_out FROM tweets"
 MASK_URLS_SQL = "SELECT id, regexp_replace(text, 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g') AS text_out FROM tweets"
 MASK_MENTIONS_SQL = "SELECT id, regexp_replace(text, '@[A-Za-z0-9_]*', 'username', 'g') AS text_out FROM tweets"
