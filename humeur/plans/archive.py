@@ -9,6 +9,7 @@ from humeur.functions import text as T
 from humeur.operators.archive import archive_texts, resolve_archive as resolve
 from humeur.operators.scoring import with_scores
 from humeur.plans import common
+from humeur.plans.text import cleaned_posts_sql
 from humeur.sources.tables import read_table
 
 
@@ -21,6 +22,8 @@ SELECT id, {_CELLS} FROM tweet_archive
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, written_at DESC, {_CELL_ORDER}) = 1
 """
 SCAN_ARCHIVE_TEXT_SQL = f"SELECT id, text FROM ({RESOLVE_ARCHIVE_SQL}) WHERE text IS NOT NULL"
+PREVIEW_EXAMPLES_SQL = (f"SELECT id, label, list_filter(string_split_regex(clean, '\\s'), lambda x: x <> '') AS tokens "
+                        f"FROM ({cleaned_posts_sql(f'({SCAN_ARCHIVE_TEXT_SQL} ORDER BY id LIMIT 4)')})")
 
 
 def resolve_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,12 +81,70 @@ def _score_sql(op: str) -> str:
             "0.0) END")
 
 
-SCORED_POSTS_SQL = (f"SELECT id, text, {_score_sql('+')} AS score, {_score_sql('-')} AS signed_score "
-                    f"FROM (SELECT id, text, {_removed_sql('text', 'emojis')} AS t1 FROM tweets)")
+def scored_posts_sql(source: str) -> str:
+    """Reference SQL: id, text, score and signed score of the posts of ``source``."""
+    return (f"SELECT id, text, {_score_sql('+')} AS score, {_score_sql('-')} AS signed_score "
+            f"FROM (SELECT id, text, {_removed_sql('text', 'emojis')} AS t1 FROM {source})")
+
+
+def labelled_posts_sql(source: str) -> str:
+    return (f"SELECT id, text, score, CASE WHEN score IS NULL THEN NULL WHEN score < 0.25 THEN 0.0 "
+            f"WHEN score > 0.3 THEN 2.0 ELSE 1.0 END AS label FROM ({scored_posts_sql(source)})")
+
+
+# Whole-word removal: RE2 has no look-around, so the boundary characters are captured and
+# put back; a second pass catches occurrences whose boundary the previous match consumed.
+_W, _NW = "[A-Za-z0-9_]", "[^A-Za-z0-9_]"
+_WORD_PATTERN_SQL = (f"(CASE WHEN regexp_matches(left(w, 1), '{_W}') THEN '(^|{_NW})' ELSE '({_W})' END || "
+                     f"regexp_escape(w) || CASE WHEN regexp_matches(right(w, 1), '{_W}') THEN '({_NW}|$)' "
+                     f"ELSE '({_W})' END)")
+
+
+def _removed_words_sql(expr: str, kind: str) -> str:
+    once = f"regexp_replace(acc, {_WORD_PATTERN_SQL}, '\\1 \\2', 'g')"
+    twice = f"regexp_replace({once}, {_WORD_PATTERN_SQL}, '\\1 \\2', 'g')"
+    return f"list_reduce(list_prepend({expr}, {_lexicon_words_sql(kind)}), lambda acc, w: {twice})"
+
+
+def _masked_ascii_sql(expr: str) -> str:
+    masked = (f"regexp_replace(regexp_replace(lower({expr}), 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g'), "
+              "'@[A-Za-z0-9_]*', 'username', 'g')")
+    return f"regexp_replace(strip_accents({masked}), '[^\\x00-\\x7F]', '', 'g')"
+
+
+def cleaned_posts_sql(source: str) -> str:
+    """Reference SQL: id, text, clean, emojis, smileys, score and label of the posts of
+    ``source``."""
+    words = _removed_words_sql(_removed_words_sql(_masked_ascii_sql("t2"), "stopwords_fr"), "prefixs")
+    label = "CASE WHEN score IS NULL THEN NULL WHEN score < 0.25 THEN 0.0 WHEN score > 0.3 THEN 2.0 ELSE 1.0 END"
+    return (f"SELECT id, text, regexp_replace({words}, '[^A-Za-z #]', ' ', 'g') AS clean, emojis, smileys, score, "
+            f"{label} AS label FROM ("
+            f"SELECT *, {_removed_sql('t1', 'smileys')} AS t2, {_found_sql('t1', 'smileys')} AS smileys, "
+            f"{_score_sql('+')} AS score FROM ("
+            f"SELECT id, text, {_removed_sql('text', 'emojis')} AS t1, {_found_sql('text', 'emojis')} AS emojis "
+            f"FROM {source}))")
+
+
+def _tokens_sql(clean: str) -> str:
+    return f"list_filter(string_split_regex({clean}, '\\s'), lambda x: x <> '')"
+
+
+SCORED_POSTS_SQL = scored_posts_sql("tweets")
 LEXICON_SCORE_SQL = f"SELECT id, score FROM ({SCORED_POSTS_SQL})"
 SIGNED_LEXICON_SCORE_SQL = f"SELECT id, signed_score FROM ({SCORED_POSTS_SQL})"
-LABELLED_POSTS_SQL = (f"SELECT id, text, score, CASE WHEN score IS NULL THEN NULL WHEN score < 0.25 THEN 0.0 "
-                      f"WHEN score > 0.3 THEN 2.0 ELSE 1.0 END AS label FROM ({SCORED_POSTS_SQL})")
+LABELLED_POSTS_SQL = labelled_posts_sql("tweets")
+_STOP_INPUT_SQL = f"(SELECT id, {_masked_ascii_sql('text')} AS t FROM tweets)"
+REMOVE_STOPWORDS_SQL = f"SELECT id, {_removed_words_sql('t', 'stopwords_fr')} AS text_out FROM {_STOP_INPUT_SQL}"
+REMOVE_ELISIONS_SQL = f"SELECT id, {_removed_words_sql('t', 'prefixs')} AS text_out FROM {_STOP_INPUT_SQL}"
+CLEAN_TEXT_SQL = f"SELECT id, clean, emojis, smileys FROM ({cleaned_posts_sql('tweets')})"
+TOKENIZE_TEXT_SQL = f"SELECT id, {_tokens_sql('clean')} AS tokens FROM ({cleaned_posts_sql('tweets')})"
+TOP_TOKENS_BY_LABEL_SQL = f"""
+WITH p AS (SELECT label, {_tokens_sql('clean')} AS tokens FROM ({cleaned_posts_sql('tweets')})
+           WHERE text IS NOT NULL),
+n AS (SELECT label, token, count(*) AS occurrences FROM p, unnest(tokens) AS u(token) GROUP BY 1, 2)
+SELECT label, CAST(rank AS INT) AS rank, token, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, token) AS rank FROM n) WHERE rank <= 20
+"""
 WEAK_LABEL_SQL = f"SELECT id, score, label FROM ({LABELLED_POSTS_SQL})"
 LOWERCASE_TEXT_SQL = "SELECT id, lower(text) AS text_out FROM tweets"
 MASK_URLS_SQL = "SELECT id, regexp_replace(text, 'https://t[^\\n\\r]co/[A-Za-z0-9_]*', 'url', 'g') AS text_out FROM tweets"
