@@ -22,6 +22,7 @@ from humeur.operators.parallelism import spread
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.plans import common
+from humeur.plans.text import bucket_counts_sql, example_rows_sql
 from humeur.session import job_folder
 from humeur.sources.registry import read_registry, save_model
 from humeur.sources.tables import read_table
@@ -30,6 +31,35 @@ SENTIMENT, LANGUAGE = "sentiment", "language"
 SENTIMENT_BUCKETS, LANGUAGE_BUCKETS = 250, 100
 
 
+# Reference SQL (DuckDB dialect). A model predicts labels[c] for the class c maximising
+# pi[c] plus the count-weighted sum of theta[c] over the row's buckets (lowest c on ties).
+def _model_sql(task: str) -> str:
+    return (f"(SELECT * FROM model_store WHERE task = '{task}' "
+            "ORDER BY saved_at DESC, model_path DESC LIMIT 1)")
+
+
+def prediction_sql(features: str, model: str) -> str:
+    scores = (f"list_transform(range(1, len({model}.labels) + 1), lambda c: coalesce(list_sum(list_transform("
+              f"{features}, lambda x: x.n * {model}.theta[c][x.b + 1])), 0.0) + {model}.pi[c])")
+    return f"list_transform([{scores}], lambda s: {model}.labels[list_position(s, list_max(s))])[1]"
+
+
+PREDICT_SENTIMENT_SQL = f"""
+WITH m AS {_model_sql('sentiment')},
+c AS (SELECT x.*, m.num_features AS nf FROM {example_rows_sql('tweets')} x, m WHERE text >= ' '),
+f AS {bucket_counts_sql('c')}
+SELECT c.id, {prediction_sql('f.fs', 'm')} AS sentiment FROM c JOIN f ON c.r = f.r, m
+"""
+FILTER_LANGUAGE_SQL = f"""
+WITH m AS {_model_sql('language')},
+c AS (SELECT row_number() OVER () AS r, id, text, (SELECT num_features FROM m) AS nf,
+             list_filter(string_split_regex(text, '[ \\t\\n\\x0B\\f\\r]'), lambda x: x <> '') AS tokens
+      FROM tweets WHERE text IS NOT NULL),
+f AS {bucket_counts_sql('c')}
+SELECT c.id, c.text FROM c JOIN f ON c.r = f.r, m WHERE {prediction_sql('f.fs', 'm')} = 1.0
+"""
+
+
 def sentiment_examples(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, label, tokens): weak label and cleaned words of each (id, text) row."""
     df = with_scores(spread(texts), lexicon)

@@ -129,6 +129,66 @@ def _tokens_sql(clean: str) -> str:
     return f"list_filter(string_split_regex({clean}, '\\s'), lambda x: x <> '')"
 
 
+# Hash buckets in SQL: signed 32-bit MurmurHash3 (x86, seed 42) of the UTF-8 bytes, taken
+# modulo the bucket count as a non-negative remainder. Intermediate values are bound with
+# one-element list lambdas so that no sub-expression is repeated in the text.
+_M32 = 4294967296
+
+
+def _mul32(a: str, c: int) -> str:
+    return f"(({a})::HUGEINT * {c} % {_M32})::BIGINT"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & 4294967295)"
+
+
+def _let(value: str, name: str, body: str) -> str:
+    return f"list_transform([{value}], lambda {name}: {body})[1]"
+
+
+def murmur3_bucket_sql(token: str, buckets: str, seed: int = 42) -> str:
+    """SQL expression: the hash bucket of ``token`` among ``buckets`` (a number or column)."""
+    hexed = f"hex(encode({token}))"
+    size = f"(length({hexed}) // 2)"
+
+    def byte(i: str) -> str:
+        return f"('0x' || substr({hexed}, 2 * ({i}) + 1, 2))::BIGINT"
+
+    block = (f"({byte('4 * b')} | ({byte('4 * b + 1')} << 8) | ({byte('4 * b + 2')} << 16) | "
+             f"({byte('4 * b + 3')} << 24))")
+    step = _let(_mul32(_rotl32(_mul32("k", 3432918353), 15), 461845907), "k1",
+                _let("xor(h, k1)", "h1", _let(_rotl32("h1", 13), "h2", "((h2 * 5 + 3864292196) & 4294967295)")))
+    body = (f"list_reduce(list_prepend({seed}::BIGINT, list_transform(range(0, {size} // 4), lambda b: {block})), "
+            f"lambda h, k: {step})")
+    rest, start = f"({size} % 4)", f"({size} // 4 * 4)"
+    tail_k = (f"((CASE WHEN {rest} >= 3 THEN {byte(start + ' + 2')} << 16 ELSE 0 END) | "
+              f"(CASE WHEN {rest} >= 2 THEN {byte(start + ' + 1')} << 8 ELSE 0 END) | "
+              f"(CASE WHEN {rest} >= 1 THEN {byte(start)} ELSE 0 END))")
+    tail = (f"CASE WHEN {rest} >= 1 THEN xor(hb, {_mul32(_rotl32(_mul32(tail_k, 3432918353), 15), 461845907)}) "
+            "ELSE hb END")
+    final = _let(f"xor(hc, {size})", "f0", _let("xor(f0, f0 >> 16)", "f1", _let(_mul32("f1", 2246822507), "f2",
+            _let("xor(f2, f2 >> 13)", "f3", _let(_mul32("f3", 3266489909), "f4", _let("xor(f4, f4 >> 16)", "f5",
+            f"((CASE WHEN f5 >= 2147483648 THEN f5 - {_M32} ELSE f5 END % {buckets} + {buckets}) % {buckets})"))))))
+    return _let(body, "hb", _let(tail, "hc", final))
+
+
+def bucket_counts_sql(rows: str) -> str:
+    """For a relation with a row key ``r``, a bucket count ``nf`` and ``tokens``: per row,
+    ``fs``, the (b, n) bucket counts in ascending bucket order (empty without tokens)."""
+    return f"""(SELECT r, coalesce(list(struct_pack(b := b, n := n) ORDER BY b) FILTER (WHERE b IS NOT NULL), []) AS fs
+  FROM (SELECT x.r, f.b, f.n FROM {rows} x LEFT JOIN (
+          SELECT r, {murmur3_bucket_sql('tok', 'nf')} AS b, count(*)::DOUBLE AS n
+          FROM (SELECT r, nf, unnest(tokens) AS tok FROM {rows}) GROUP BY ALL) f ON x.r = f.r)
+  GROUP BY r)"""
+
+
+def example_rows_sql(source: str) -> str:
+    """Row-keyed cleaned posts of ``source`` with text: r, id, text, label, tokens."""
+    return (f"(SELECT row_number() OVER () AS r, id, text, label, {_tokens_sql('clean')} AS tokens "
+            f"FROM ({cleaned_posts_sql(source)}) WHERE text IS NOT NULL)")
+
+
 SCORED_POSTS_SQL = scored_posts_sql("tweets")
 LEXICON_SCORE_SQL = f"SELECT id, score FROM ({SCORED_POSTS_SQL})"
 SIGNED_LEXICON_SCORE_SQL = f"SELECT id, signed_score FROM ({SCORED_POSTS_SQL})"
@@ -138,6 +198,16 @@ REMOVE_STOPWORDS_SQL = f"SELECT id, {_removed_words_sql('t', 'stopwords_fr')} AS
 REMOVE_ELISIONS_SQL = f"SELECT id, {_removed_words_sql('t', 'prefixs')} AS text_out FROM {_STOP_INPUT_SQL}"
 CLEAN_TEXT_SQL = f"SELECT id, clean, emojis, smileys FROM ({cleaned_posts_sql('tweets')})"
 TOKENIZE_TEXT_SQL = f"SELECT id, {_tokens_sql('clean')} AS tokens FROM ({cleaned_posts_sql('tweets')})"
+HASH_FEATURES_SQL = f"""
+WITH c AS {example_rows_sql('tweets')}
+SELECT id, CAST({murmur3_bucket_sql('tok', '250')} AS INT) AS bucket, count(*)::DOUBLE AS count
+FROM (SELECT r, id, unnest(tokens) AS tok FROM c) GROUP BY r, id, bucket
+"""
+LABELED_EXAMPLES_SQL = f"""
+WITH c AS (SELECT *, 250 AS nf FROM {example_rows_sql('tweets')}), f AS {bucket_counts_sql('c')}
+SELECT c.id, c.label, list_transform(f.fs, lambda x: struct_pack(bucket := x.b::INT, count := x.n)) AS features
+FROM c JOIN f ON c.r = f.r
+"""
 TOP_TOKENS_BY_LABEL_SQL = f"""
 WITH p AS (SELECT label, {_tokens_sql('clean')} AS tokens FROM ({cleaned_posts_sql('tweets')})
            WHERE text IS NOT NULL),
