@@ -22,6 +22,7 @@ from humeur.operators.parallelism import spread
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.plans import common
+from humeur.plans.archive import SCAN_ARCHIVE_TEXT_SQL
 from humeur.plans.text import bucket_counts_sql, example_rows_sql
 from humeur.session import job_folder
 from humeur.sources.registry import read_registry, save_model
@@ -60,6 +61,56 @@ SELECT c.id, c.text FROM c JOIN f ON c.r = f.r, m WHERE {prediction_sql('f.fs',
 """
 
 
+SCORE_ALL_MODELS_SQL = f"""
+WITH x AS {example_rows_sql(f'({SCAN_ARCHIVE_TEXT_SQL})')},
+e AS (SELECT row_number() OVER () AS r, x.id, x.label, x.tokens, m.model_path, m.num_features AS nf,
+             m.labels, m.pi, m.theta
+      FROM x, (SELECT * FROM model_store WHERE task = 'sentiment') m),
+f AS {bucket_counts_sql('e')}
+SELECT e.model_path, e.id, e.label, {prediction_sql('f.fs', 'e')} AS prediction FROM e JOIN f ON e.r = f.r
+"""
+MODEL_ACCURACY_SQL = f"""
+WITH s AS ({SCORE_ALL_MODELS_SQL})
+SELECT m.model_path, count(s.id) AS examples, count(s.id) FILTER (WHERE s.prediction = s.label) AS correct,
+       CASE WHEN count(s.id) = 0 THEN 0.0
+            ELSE count(s.id) FILTER (WHERE s.prediction = s.label) / count(s.id) END AS f1
+FROM (SELECT model_path FROM model_store WHERE task = 'sentiment') m LEFT JOIN s ON s.model_path = m.model_path
+GROUP BY m.model_path
+"""
+CONFUSION_MATRIX_SQL = f"""
+SELECT model_path, label, prediction, count(*) AS examples FROM ({SCORE_ALL_MODELS_SQL}) GROUP BY ALL
+"""
+CLASS_METRICS_SQL = f"""
+WITH s AS ({SCORE_ALL_MODELS_SQL}),
+classes AS (SELECT model_path, label AS c FROM s UNION SELECT model_path, prediction FROM s),
+counts AS (SELECT k.model_path, k.c,
+                  count(*) FILTER (WHERE s.label = k.c AND s.prediction = k.c) AS hits,
+                  count(*) FILTER (WHERE s.prediction = k.c) AS predicted,
+                  count(*) FILTER (WHERE s.label = k.c) AS labelled
+           FROM classes k JOIN s ON s.model_path = k.model_path GROUP BY ALL),
+ratios AS (SELECT model_path, c, CASE WHEN predicted = 0 THEN 0.0 ELSE hits / predicted END AS p,
+                  CASE WHEN labelled = 0 THEN 0.0 ELSE hits / labelled END AS rc FROM counts)
+SELECT model_path, c AS label, p AS precision, rc AS recall,
+       CASE WHEN p + rc = 0 THEN 0.0 ELSE 2.0 * p * rc / (p + rc) END AS f1
+FROM ratios
+"""
+MODEL_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY f1 DESC, model_path DESC) AS INT) AS rank, model_path, f1
+FROM ({MODEL_ACCURACY_SQL})
+"""
+SELECT_BEST_MODEL_SQL = f"""
+SELECT model_path AS best_model, f1 AS f1_score FROM ({MODEL_ACCURACY_SQL})
+ORDER BY f1 DESC, model_path DESC LIMIT 1
+"""
+MODEL_AGREEMENT_SQL = f"""
+WITH s AS ({SCORE_ALL_MODELS_SQL})
+SELECT a.model_path AS model_a, b.model_path AS model_b, count(*) AS examples,
+       count(*) FILTER (WHERE a.prediction = b.prediction) / count(*) AS agreement
+FROM s a JOIN s b ON a.id = b.id AND a.model_path < b.model_path
+GROUP BY ALL
+"""
+
+
 def sentiment_examples(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, label, tokens): weak label and cleaned words of each (id, text) row."""
     df = with_scores(spread(texts), lexicon)
