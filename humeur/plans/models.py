@@ -22,7 +22,8 @@ from humeur.operators.parallelism import spread
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.plans import common
-from humeur.plans.archive import SCAN_ARCHIVE_TEXT_SQL
+from humeur.plans.archive import RESOLVE_ARCHIVE_SQL, SCAN_ARCHIVE_TEXT_SQL
+from humeur.plans.subjects import CREATED_SQL, SUBJECT_MATCH_SQL, subject_tokens_sql
 from humeur.plans.text import bucket_counts_sql, example_rows_sql
 from humeur.session import job_folder
 from humeur.sources.registry import read_registry, save_model
@@ -111,6 +112,42 @@ GROUP BY ALL
 """
 
 
+def french_scored_sql(source: str) -> str:
+    """Reference SQL: id, text and sentiment of the rows of ``source`` (id, text) whose text
+    is scoreable and classed as French by the latest language model."""
+    return f"""(
+WITH lm AS {_model_sql('language')}, sm AS {_model_sql('sentiment')},
+lr AS (SELECT row_number() OVER () AS r, id, text, (SELECT num_features FROM lm) AS nf,
+              list_filter(string_split_regex(text, '[ \\t\\n\\x0B\\f\\r]'), lambda x: x <> '') AS tokens
+       FROM {source} WHERE text >= ' '),
+lf AS {bucket_counts_sql('lr')},
+fr AS (SELECT lr.id, lr.text FROM lr JOIN lf ON lr.r = lf.r, lm WHERE {prediction_sql('lf.fs', 'lm')} = 1.0),
+c AS (SELECT x.*, sm.num_features AS nf FROM {example_rows_sql('fr')} x, sm),
+f AS {bucket_counts_sql('c')}
+SELECT c.id, c.text, {prediction_sql('f.fs', 'sm')} AS sentiment FROM c JOIN f ON c.r = f.r, sm)"""
+
+
+SCORE_ARCHIVE_SQL = f"SELECT id, sentiment FROM {french_scored_sql(f'({SCAN_ARCHIVE_TEXT_SQL})')}"
+OPINION_SHARE_DAILY_SQL = f"""
+WITH scored AS {french_scored_sql(f'({SCAN_ARCHIVE_TEXT_SQL})')},
+dated AS (SELECT scored.id, scored.sentiment, CAST(created AS DATE) AS day, {subject_tokens_sql('scored.text')} AS tokens
+          FROM scored JOIN (SELECT id, {CREATED_SQL} AS created FROM ({RESOLVE_ARCHIVE_SQL})) a ON a.id = scored.id
+          WHERE created IS NOT NULL),
+matched AS (SELECT s.subject_id, dated.day, dated.sentiment FROM dated, tracked_subjects s WHERE {SUBJECT_MATCH_SQL})
+SELECT subject_id, day, sentiment, count(*) AS posts,
+       count(*) / sum(count(*)) OVER (PARTITION BY subject_id, day) AS share
+FROM matched GROUP BY subject_id, day, sentiment
+"""
+NET_OPINION_DAILY_SQL = f"""
+SELECT subject_id, day, sum(posts) AS posts,
+       sum(CASE WHEN sentiment = 2.0 THEN posts ELSE 0 END) AS positive,
+       sum(CASE WHEN sentiment = 0.0 THEN posts ELSE 0 END) AS negative,
+       (sum(CASE WHEN sentiment = 2.0 THEN posts ELSE 0 END) - sum(CASE WHEN sentiment = 0.0 THEN posts ELSE 0 END))
+         / sum(posts) AS net
+FROM ({OPINION_SHARE_DAILY_SQL}) GROUP BY subject_id, day
+"""
+
+
 def sentiment_examples(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, label, tokens): weak label and cleaned words of each (id, text) row."""
     df = with_scores(spread(texts), lexicon)

@@ -44,14 +44,21 @@ SUBJECT_MATCH_SQL = ("(CASE WHEN len(coalesce(s.keywords, [])) = 0 THEN true ELS
                 f"list_filter(s.keywords, lambda k: k IS NOT NULL), lambda k: {_keyword_sql('k')})), false) END)")
 _MATCHED_SQL = (f"SELECT s.subject_id, t.* FROM (SELECT *, {_TOKENS_SQL} AS tokens FROM tweets) t, "
                 f"tracked_subjects s WHERE {SUBJECT_MATCH_SQL}")
-_CREATED_SQL = ("coalesce(try_strptime(\"createdAt\", '%b %-d, %Y %-I:%M:%S %p'), "
+CREATED_SQL = ("coalesce(try_strptime(\"createdAt\", '%b %-d, %Y %-I:%M:%S %p'), "
                 "try_strptime(\"createdAt\", '%Y-%m-%dT%H:%M:%SZ'))")
 
 FILTER_KEYWORDS_SQL = f"SELECT subject_id, id FROM ({_MATCHED_SQL})"
+APPROX_TOP_HASHTAGS_SQL = """
+SELECT hashtag, count(*) AS rows FROM (
+  SELECT DISTINCT r, lower(nfc_normalize(h.text)) AS hashtag
+  FROM (SELECT row_number() OVER () AS r, "hashtagEntities" FROM tweets), unnest("hashtagEntities") AS u(h))
+WHERE hashtag IS NOT NULL AND hashtag <> ''
+GROUP BY hashtag ORDER BY rows DESC, hashtag LIMIT 20
+"""
 SUBJECT_VOLUME_BY_HOUR_SQL = f"""
 SELECT subject_id, date_trunc('hour', created) AS hour_start, count(DISTINCT id) AS posts,
        count(DISTINCT "user".id) AS users
-FROM (SELECT *, {_CREATED_SQL} AS created FROM ({_MATCHED_SQL})) WHERE created IS NOT NULL GROUP BY 1, 2
+FROM (SELECT *, {CREATED_SQL} AS created FROM ({_MATCHED_SQL})) WHERE created IS NOT NULL GROUP BY 1, 2
 """
 TOP_HASHTAGS_BY_SUBJECT_SQL = f"""
 WITH tags AS (SELECT subject_id, id, lower(nfc_normalize(h.text)) AS hashtag
