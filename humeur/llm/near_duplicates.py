@@ -7,8 +7,10 @@ under every chunk with each of its places left out in turn, and such a pair alwa
 Pairs that meet and are near enough are confirmed on their full shingle sets.
 
 Equal sets are one class from the start. Links serve to find groups, so pairs already known
-to be in one group are not confirmed again, and of a large bucket only small random blocks
-are paired at first: what they leave apart is then compared with the rest of the bucket.
+to be in one group are not confirmed. Each document's nearest partner comes first, then
+the pairs still apart. Of a large bucket only small random blocks are paired so far; the
+few documents that this leaves outside the bucket's main group are then compared with the
+whole bucket.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ are 8 places apart on average, and farther than this about once in 10,000 pairs.
 BLOCK = 16
 """Documents of a bucket that are paired with one another at once."""
 
+TOGETHER = 128
+"""Documents from either side that a task compares at once in a large bucket, on average."""
+
 SIGNATURE = [f"s{k}" for k in range(CHUNKS)]
 
 
@@ -115,14 +120,18 @@ def _distance(a: str, b: str) -> Column:
     return reduce(Column.__add__, (_differing(F.col(f"{a}.{s}"), F.col(f"{b}.{s}")) for s in SIGNATURE))
 
 
+def _signed(bits: int) -> Column:
+    """64 bits as a signed integer."""
+    return F.lit(bits - (1 << 64) if bits >= 1 << 63 else bits)
+
+
 def _buckets(classes: DataFrame) -> DataFrame:
     """``bucket``, ``doc`` and the bucket's size, for buckets of several documents."""
     entries = []
     for chunk, packed in enumerate(SIGNATURE):
         for place in range(PLACES):
             rest = ~(0xFFFF << (16 * place)) & 0xFFFFFFFFFFFFFFFF
-            rest = F.lit(rest - (1 << 64) if rest >= 1 << 63 else rest)
-            entries.append(F.xxhash64(F.lit(chunk * PLACES + place), F.col(packed).bitwiseAND(rest)))
+            entries.append(F.xxhash64(F.lit(chunk * PLACES + place), F.col(packed).bitwiseAND(_signed(rest))))
     filed = classes.select(F.explode(F.array(*entries)).alias("bucket"), "doc")
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return filed.join(shared, "bucket")
@@ -153,12 +162,61 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _links_across(large: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups that share a bucket (``bucket``, ``doc``, ``group``, ``size``).
+
+    The documents outside a bucket's main group are compared with all of the bucket on
+    their full shingle sets, in tasks of at most about ``TOGETHER`` from either side. One
+    link for each document and group is enough.
+    """
+    main = (large.groupBy("bucket", "group").count().groupBy("bucket")
+            .agg(F.max_by("group", F.struct("count", "group")).alias("main"), (F.sum("count") - F.max("count")).alias("rest"))
+            .where("rest > 0"))
+    split = large.join(main, "bucket").select(
+        "bucket", "doc", "group", (F.col("group") != F.col("main")).alias("outside"),
+        F.ceil(F.col("rest") / TOGETHER).alias("lefts"), F.ceil(F.col("size") / TOGETHER).alias("rights"))
+
+    def dealt(rows: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
+        return rows.select("bucket", "doc", "group", F.pmod(F.xxhash64("doc"), count).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(other), F.lit(own == "i").alias("left"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        doc, group, left = (table[name].to_numpy() for name in ("doc", "group", "left"))
+        found = [shingle_sets(*chunk) for chunk in chunks(table["text"].combine_chunks())]
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in found])
+        owner = np.repeat(np.arange(len(doc)), sizes)
+        _, shingle, seen = np.unique(np.concatenate([sets for sets, _ in found]), return_inverse=True, return_counts=True)
+        often = seen[shingle] > 1
+        owner, shingle = owner[often], np.cumsum(seen > 1)[shingle[often]] - 1
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        x, y = np.flatnonzero(left), np.flatnonzero(~left)
+        common = np.zeros((len(x), len(y)), np.float32)
+        for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
+            low, high = np.searchsorted(shingle, (start, start + 4096))
+            held = np.zeros((len(doc), 4096), np.float32)
+            held[owner[low:high], shingle[low:high] - start] = 1
+            common += held[x] @ held[y].T
+        linked = (100 * common >= percent * (sizes[x][:, None] + sizes[y] - common)) & (group[x][:, None] != group[y])
+        a, b = np.nonzero(linked)
+        _, one = np.unique(np.stack((x[a], group[y[b]])), axis=1, return_index=True)
+        return pa.table({"a": doc[x[a[one]]], "b": doc[y[b[one]]]})
+
+    rows = dealt(split.where("outside"), "i", "lefts", "j", "rights").unionByName(dealt(split, "j", "rights", "i", "lefts"))
+    return rows.join(texts, "doc").groupBy("bucket", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _labelled(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
     """``rows`` with the group of the document in column ``node`` (itself if it has none)."""
     found = groups.select(F.col("node").alias(node), F.col("component").alias(name))
     return rows.join(found, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that more links make of ``groups``."""
+    return keep(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents (``doc_id``, ``text``) linked by a shingle similarity of ``percent``.
 
@@ -175,8 +233,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = keep(first.select("doc", *content, *SIGNATURE), "classes")
     buckets = keep(_buckets(classes), "buckets")
 
-    # Pairs within random blocks of each bucket. A pair that meets in several buckets is
-    # taken in the first chunk that agrees, with the first place left out that can be.
+    # Pairs within random blocks of each bucket.
     signature = F.struct(*SIGNATURE).alias("signature")
     blocks = buckets.withColumn("block", F.pmod(F.xxhash64("doc", "bucket"), F.ceil(F.col("size") / BLOCK)))
     filed = blocks.join(classes.select("doc", signature), "doc").select("bucket", "block", "doc", "signature")
@@ -195,23 +252,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     nearest = (pairs.union(pairs.select("b", "a", "distance")).groupBy("a")
                .agg(F.min_by("b", F.struct("distance", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")))).alias("b"))
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = keep(_confirm(nearest, texts, percent), "links")
-    groups = keep(connected_components(links), "groups")
+    groups = keep(connected_components(_confirm(nearest, texts, percent)), "groups")
 
-    # Then every pair that is still apart; in large buckets, whatever lies outside a
-    # bucket's main group is compared with the whole bucket.
+    # Then every pair that is still apart.
     apart = _labelled(_labelled(pairs.select("a", "b"), groups, "a", "group_a"), groups, "b", "group_b")
-    apart = apart.where("group_a <> group_b").select("a", "b")
-    large = _labelled(buckets.where(F.col("size") > BLOCK).select("bucket", "doc"), groups, "doc", "group")
-    main = (large.groupBy("bucket", "group").count().groupBy("bucket")
-            .agg(F.max_by("group", F.struct("count", "group")).alias("main")))
-    large = large.join(classes.select("doc", signature), "doc")
-    outside = large.join(main, "bucket").where("group <> main")
-    across = (outside.alias("x").join(large.alias("y"), "bucket").where("x.group <> y.group")
-              .where(_distance("x.signature", "y.signature") <= FARTHEST)
-              .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")))
-    more = apart.union(across).distinct().join(nearest, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_confirm(more, texts, percent)))
+    groups = _joined(groups, _confirm(apart.where("group_a <> group_b").select("a", "b"), texts, percent))
+
+    # At last, in large buckets, what lies outside the main group against the whole bucket.
+    large = _labelled(buckets.where(F.col("size") > BLOCK).select("bucket", "doc", "size"), groups, "doc", "group")
+    groups = _joined(groups, _links_across(keep(large, "large"), texts, percent))
 
     members = _labelled(classes.select("doc", *content), groups, "doc", "component_id").drop("doc")
     return (signed.select("doc_id", *content).join(members, content, "left")
