@@ -29,6 +29,9 @@ GAP = 64 << 10
 LONGEST_READ = 8 << 20
 """Ranges at most ``GAP`` bytes apart are read together, up to this many bytes."""
 
+TASK_BYTES = 32 << 20
+"""Archive bytes that one task reads back, on average."""
+
 INDEX = "page_id bigint, url string, digest string, record_type string, file string, offset bigint, length bigint"
 
 
@@ -119,7 +122,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                 yield _records([gzip.decompress(data[offset - low:offset - low + size]) for _, offset, size in rows[start:stop]])
                 start = stop
 
-    return (selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small beside the archives, so its own size says nothing about the work.
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return (selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(fetch, "page_id bigint, url string, record_type string, refers_to bigint, "
                                "payload_bytes bigint, payload_digest string, payload binary"))
 
