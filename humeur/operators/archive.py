@@ -32,5 +32,10 @@ def resolve_archive(archive: DataFrame) -> DataFrame:
 
 
 def archive_texts(archive: DataFrame) -> DataFrame:
-    """(id, text) of the current archive rows whose text cell was written."""
-    return resolve_archive(archive).select("id", "text").where(F.col("text").isNotNull())
+    """(id, text) of the current archive rows whose text cell was written.
+
+    Ties are broken in column order, so no cell after ``text`` can change it or is read.
+    """
+    cells = ARCHIVE_CELLS[:ARCHIVE_CELLS.index("text") + 1]
+    latest = latest_by(archive, "id", ["batch_id", "written_at"], cells)
+    return latest.select("id", "text").where(F.col("text").isNotNull())

@@ -1,11 +1,4 @@
-"""Keep CPU-heavy per-row work spread over the cluster.
-
-Text cleaning, lexicon lookup and keyword matching cost far more per byte than reading
-Parquet. When a scan yields fewer partitions than the cluster has cores (a small input,
-or a file written as one row group), those narrow stages would run on a handful of cores;
-a round-robin repartition up to the default parallelism fixes that. On large inputs the
-scan already has more partitions than cores and nothing is added.
-"""
+"""Keep costly expressions where they are written, so that Spark evaluates them once."""
 
 from __future__ import annotations
 
@@ -13,25 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a SparkContext
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def explode_rows(array: Column) -> Column:
     """``explode`` for arrays computed by costly expressions.
 
     For a plain ``explode`` Catalyst infers a ``size(array) > 0`` filter and pushes it
-    below the projections (and below ``spread``), so the costly array would be computed
+    below the projections, so the costly array would be computed
     twice, the first time in the scan tasks. ``explode_outer`` carries no inferred
     filter; callers drop its null row with ``where(col.isNotNull())`` on the generated
     column, which cannot move below the generator.
@@ -42,9 +21,8 @@ def explode_rows(array: Column) -> Column:
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """``df.where(condition)`` for a costly condition (model scoring, keyword matching).
 
-    A deterministic filter is pushed through projections and repartitions down to the
-    scan, which would evaluate the condition before the rows are spread and, when the
-    condition reuses a projected expression, evaluate it twice. Evaluating it inside a
+    A deterministic filter is pushed through projections down to the scan, which would
+    evaluate the condition twice when it reuses a projected expression. Evaluating it inside a
     generator keeps it where it is written.
     """
     marker = "_keep_row"

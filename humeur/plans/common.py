@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from humeur.functions.lexicon import Lexicon
-from humeur.operators.parallelism import spread
 from humeur.operators.subjects import Subject, load_subjects
 from humeur.sources.tables import read_table
 
@@ -17,12 +16,11 @@ def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posts(spark: SparkSession, tables_dir: str, *columns, text_required: bool = False) -> DataFrame:
     """Columns of ``tweets`` ready for per-row text work: projected (so only those columns
-    are read), optionally restricted to non-null text (pushed to the scan), and spread
-    over the cluster's cores."""
+    are read), and optionally restricted to non-null text (pushed to the scan)."""
     df = tweets(spark, tables_dir).select(*columns)
     if text_required:
         df = df.where(F.col("text").isNotNull())
-    return spread(df)
+    return df
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:

@@ -36,7 +36,7 @@ GROUP BY reason
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that cannot be ingested, counted by their first failing reason."""
     feed = with_parsed(read_table(spark, tables_dir, "tweet_feed").select("value"))
-    reasons = feed.where(~F.col("valid")).select(reject_reason(F.col("value"), F.col("post")).alias("reason"))
+    reasons = feed.where(~F.col("valid")).select(reject_reason(F.col("value")).alias("reason"))
     return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -18,7 +18,6 @@ from humeur.operators.archive import archive_texts, resolve_archive
 from humeur.operators.classify import keep_french, with_sentiment
 from humeur.operators.features import hash_vector
 from humeur.operators.naive_bayes import fit, latest_model, load_models
-from humeur.operators.parallelism import spread
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.plans import common
@@ -150,7 +149,7 @@ FROM ({OPINION_SHARE_DAILY_SQL}) GROUP BY subject_id, day
 
 def sentiment_examples(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(id, label, tokens): weak label and cleaned words of each (id, text) row."""
-    df = with_scores(spread(texts), lexicon)
+    df = with_scores(texts, lexicon)
     return df.select("id", "label", T.tokenize_clean(F.col("clean")).alias("tokens"))
 
 
@@ -182,7 +181,7 @@ def scored_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = model_store(spark, tables_dir)
     language, sentiment = latest_model(store, LANGUAGE), latest_model(store, SENTIMENT)
     current = resolve_archive(read_table(spark, tables_dir, "tweet_archive")).select("id", "text", "createdAt")
-    french = keep_french(spread(current.where(T.has_text(F.col("text")))), language)
+    french = keep_french(current.where(T.has_text(F.col("text"))), language)
     scored = with_sentiment(french, common.lexicon(spark, tables_dir), sentiment)
     return scored.select("id", "text", "createdAt", "sentiment")
 

@@ -37,7 +37,6 @@ from humeur.functions.times import parse_created_at, utc_hour
 from humeur.operators.archive import latest_by
 from humeur.operators.classify import with_french_flag, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
-from humeur.operators.parallelism import spread
 from humeur.operators.subjects import ManySubjects, Subject, matched_subject_ids, tag_subjects_by_join
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import AVAILABLE_NOW, Trigger, read_output, run_until_done, start, write_batch
@@ -49,7 +48,7 @@ def opinion_rows(batch: DataFrame, subjects: list[Subject], lexicon: Lexicon,
 
     One narrow pass: lines that are not scoreable French text carry a null text into the
     sentiment step, so they cost nothing there and get a null sentiment."""
-    valid = with_parsed(spread(batch)).where(F.col("valid")).select(
+    valid = with_parsed(batch).where(F.col("valid")).select(
         "offset", F.col("post.id").alias("id"), F.col("post.text").alias("text"),
         utc_hour(parse_created_at(F.col("post.createdAt"))).alias("hour_start"))
     if isinstance(subjects, ManySubjects):

@@ -27,7 +27,7 @@ from humeur.functions.lexicon import Lexicon
 from humeur.functions.text import has_text
 from humeur.operators.classify import keep_french, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
-from humeur.operators.parallelism import keep_where, spread
+from humeur.operators.parallelism import keep_where
 from humeur.operators.subjects import Subject
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_offset, read_output,
@@ -76,7 +76,7 @@ def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir:
     if batch.isEmpty():
         return
     spark = batch.sparkSession
-    parsed = with_parsed(spread(batch)).persist()
+    parsed = with_parsed(batch).persist()
     try:
         matching = matching_lines(parsed, setup.subject).persist()
         counts = {"batch_id": batch_id}

@@ -24,7 +24,7 @@ def test_reject_reasons_on_made_up_lines(spark):
              '  {"id": 9007199254740993, "text": "x"} \r', '{"id": 3, "user": {"id": "bad"}}', '"text"']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "offset long, value string")
     got = {r["offset"]: r["reason"] for r in with_parsed(df).select(
-        "offset", reject_reason(F.col("value"), F.col("post")).alias("reason")).collect()}
+        "offset", reject_reason(F.col("value")).alias("reason")).collect()}
     assert got == {i: oracle.feed_reason(v) for i, v in enumerate(lines)}
     ids = {r["offset"]: r["id"] for r in with_parsed(df).where("valid").select("offset", "post.id").collect()}
     assert ids == {8: 9007199254740993, 9: 3}
@@ -66,3 +66,16 @@ def test_preview_examples(spark, small):
     got = A.preview_examples(spark, small).collect()
     ids = sorted(i for i, c in _expected_resolution(small).items() if c[3] is not None)[:4]
     assert [r["id"] for r in got] == ids
+
+
+def test_only_complete_objects_are_valid(spark, small):
+    """Every beginning of a real line, and invented lines with text that is not one object."""
+    line = max((r["value"].rstrip() for r in rows(small, "tweet_feed") if '"id"' in r["value"]
+                and r["value"].rstrip().endswith("}")), key=len)
+    cut = [line[:k] for k in range(len(line))]
+    other = ['{"id":1} x', '{"id":1}{"id":2}', "{'id':1}", '{"id":1,"z":NaN}', '{"id":1},{"id":2}', '{"id":"a"}', "[1]"]
+    feed = spark.createDataFrame([(k, v) for k, v in enumerate([*cut, *other, line, '{"id":1} \r'])], "offset bigint, value string")
+    for parsed in (with_parsed(feed), with_parsed(feed).persist()):
+        valid = parsed.where("valid").select("offset", "post.id").collect()
+        assert [r.offset for r in sorted(valid)] == [len(cut) + len(other), len(cut) + len(other) + 1]
+        assert all(r.id is not None for r in valid)

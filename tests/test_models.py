@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,11 +130,12 @@ def test_model_comparison_is_consistent(spark, small):
 
 
 def test_select_best_model_needs_models(spark, small, tmp_path):
-    import shutil
     folder = tmp_path / "tables"
-    shutil.copytree(small, folder)
+    folder.mkdir()
+    for table in Path(small).iterdir():
+        if table.name != "model_store.parquet":
+            (folder / table.name).symlink_to(table)
     empty = spark.read.parquet(f"{small}/model_store.parquet").where("task = 'language'")
-    (folder / "model_store.parquet").unlink()
     empty.write.parquet(str(folder / "model_store.parquet"))
     with pytest.raises(LookupError):
         Q.select_best_model(spark, str(folder))
