@@ -4,7 +4,8 @@ Text and keywords are put in Unicode NFC and lower-cased. A text's tokens are ma
 runs of letters, digits, combining marks, ``_``, ``#`` and ``@``. A keyword is split at
 spaces into words and matches when every word ``w`` equals some token ``t``, or ``t`` is
 ``#w`` or ``@w``; a word that itself starts with ``#`` needs that exact token. A subject
-matches when any of its keywords does; a subject without keywords matches every row.
+matches when any of its keywords does; a subject without keywords matches every row, and
+a null keyword matches nothing.
 """
 
 from __future__ import annotations
@@ -49,17 +50,17 @@ def keyword_sql(tokens: str, keyword: str) -> str:
     return "(" + " AND ".join(conds) + ")"
 
 
-def subject_sql(tokens: str, keywords: Sequence[str]) -> str:
+def subject_sql(tokens: str, keywords: Sequence[str | None]) -> str:
     """SQL condition: any keyword matches; a subject without keywords matches every row."""
     if not keywords:
         return "true"
-    return "(" + " OR ".join(keyword_sql(tokens, k) for k in keywords) + ")"
+    return "(" + " OR ".join("false" if k is None else keyword_sql(tokens, k) for k in keywords) + ")"
 
 
 def keyword_matches(tokens: str, keyword: str) -> Column:
     return F.expr(keyword_sql(tokens, keyword))
 
 
-def subject_matches(tokens: str, keywords: Sequence[str]) -> Column:
+def subject_matches(tokens: str, keywords: Sequence[str | None]) -> Column:
     """Whether any keyword matches the token column ``tokens``."""
     return F.expr(subject_sql(tokens, keywords))

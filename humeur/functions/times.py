@@ -35,6 +35,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date((_floor_micros(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def week_start(day: Column) -> Column:
+    """The Monday of a date's ISO week."""
+    return F.trunc(day, "week")
+
+
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     diff = F.unix_micros(end) - F.unix_micros(start)

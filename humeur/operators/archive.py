@@ -31,11 +31,12 @@ def resolve_archive(archive: DataFrame) -> DataFrame:
     return latest_by(archive, "id", ["batch_id", "written_at"], ARCHIVE_CELLS)
 
 
-def archive_texts(archive: DataFrame) -> DataFrame:
-    """(id, text) of the current archive rows whose text cell was written.
+def archive_texts(archive: DataFrame, *others: str) -> DataFrame:
+    """(id, text) of the current archive rows whose text cell was written, with ``others`` of
+    the cells before ``text``.
 
     Ties are broken in column order, so no cell after ``text`` can change it or is read.
     """
     cells = ARCHIVE_CELLS[:ARCHIVE_CELLS.index("text") + 1]
     latest = latest_by(archive, "id", ["batch_id", "written_at"], cells)
-    return latest.select("id", "text").where(F.col("text").isNotNull())
+    return latest.select("id", "text", *others).where(F.col("text").isNotNull())

@@ -11,6 +11,8 @@ F1 here is micro-averaged, which for single-label predictions equals accuracy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ def _pred(i: int) -> str:
     return f"prediction_{i}"
 
 
-def wide_predictions(examples: DataFrame, models: list[NaiveBayesParams], tokens: str = "tokens") -> DataFrame:
-    """``examples`` (id, label, tokens) plus one prediction column per model."""
+def wide_predictions(examples: DataFrame, models: list[NaiveBayesParams], tokens: str = "tokens",
+                     others: Sequence[str] = ()) -> DataFrame:
+    """``examples`` (id, label, tokens and ``others``) plus one prediction column per model."""
     df = examples
     for n in sorted({m.num_features for m in models}):
         df = with_hashed_counts(df, tokens, n, out=f"features_{n}")
     preds = [predict(F.col(f"features_{m.num_features}"), m).alias(_pred(i)) for i, m in enumerate(models)]
-    return df.select("id", "label", *preds)
+    return df.select("id", "label", *others, *preds)
 
 
 def long_predictions(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
@@ -59,6 +62,18 @@ def accuracy(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
                       F.coalesce(F.try_divide(F.col("m.correct"), F.col("examples")), F.lit(0.0)).cast("double").alias("f1"))
 
 
+def accuracy_by(wide: DataFrame, models: list[NaiveBayesParams], key: str) -> DataFrame:
+    """model_path, ``key``, examples, correct and accuracy, for each value of ``key``."""
+    if not models:
+        return wide.select(F.lit("").alias("model_path"), key, F.lit(0).cast("bigint").alias("examples"),
+                           F.lit(0).cast("bigint").alias("correct"), F.lit(0.0).alias("accuracy")).where(F.lit(False))
+    sums = wide.groupBy(key).agg(F.count(F.lit(1)).alias("examples"), F.array(
+        *[F.struct(F.lit(m.model_path).alias("model_path"), F.count_if(F.col(_pred(i)) == F.col("label")).alias("correct"))
+          for i, m in enumerate(models)]).alias("models"))
+    return sums.select(key, "examples", F.explode("models").alias("m")).select(
+        "m.model_path", key, "examples", "m.correct", (F.col("m.correct") / F.col("examples")).alias("accuracy"))
+
+
 def agreement(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
     """For each pair of models (a < b by path): examples and the share predicted alike."""
     spark = wide.sparkSession

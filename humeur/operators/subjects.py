@@ -5,9 +5,6 @@ bound, and compiled into one boolean expression per subject. Matching is then a
 projection over each post's token array followed by an ``explode`` of the matched subject
 ids: no join and no shuffle, so a subject that matches every post (or a third of them)
 costs no more than any other, and the same code serves batch and streaming input.
-
-Beyond the bound (``MAX_KEYWORDS``), ``load_subjects`` returns a ``ManySubjects`` handle
-and ``tag_subjects`` joins post tokens with a table of keyword word forms instead.
 """
 
 from __future__ import annotations
@@ -19,56 +16,33 @@ from pyspark.sql import functions as F
 
 from humeur.functions.keywords import keyword_sql, subject_sql, text_tokens
 from humeur.functions.sql_literals import sql_string
-from humeur.functions.unicode import to_nfc
 from humeur.operators.parallelism import explode_rows
 
-# Largest number of keywords compiled into one plan.
-MAX_KEYWORDS = 5_000
+# Largest number of keywords bound into a plan. More is an error, never a partial match.
+MAX_KEYWORDS = 100_000
 
 
 @dataclass(frozen=True)
 class Subject:
     subject_id: int
     subject: str
-    keywords: tuple[str, ...]
+    keywords: tuple[str | None, ...]
     active: bool
 
 
-class ManySubjects(list):
-    """Tracked subjects too many to compile into a plan: matched with a join instead.
-
-    The list is empty; ``table`` holds the subjects (subject_id, subject, keywords)."""
-
-    def __init__(self, table: DataFrame):
-        super().__init__()
-        self.table = table
-
-
 def load_subjects(tracked_subjects: DataFrame, only_active: bool = False) -> list[Subject]:
-    """Collect the tracked subjects, in ``subject_id`` order, when their keywords fit the
-    compiled form (``MAX_KEYWORDS``); otherwise return a ``ManySubjects`` handle."""
+    """Collect the tracked subjects, in ``subject_id`` order."""
     df = tracked_subjects.select("subject_id", "subject", "keywords", "active")
     if only_active:
         df = df.where(F.col("active"))
     rows = df.limit(MAX_KEYWORDS + 1).collect()
     if len(rows) > MAX_KEYWORDS or sum(len(r["keywords"] or []) for r in rows) > MAX_KEYWORDS:
-        return ManySubjects(df)
-    return sorted((Subject(r["subject_id"], r["subject"], tuple(k for k in (r["keywords"] or []) if k is not None),
-                           bool(r["active"])) for r in rows), key=lambda s: s.subject_id)
-
-
-def _compiled_only(subjects) -> None:
-    if isinstance(subjects, ManySubjects):
-        raise ValueError(f"more than {MAX_KEYWORDS} tracked keywords: use tag_subjects, which joins")
+        raise ValueError(f"more than {MAX_KEYWORDS} tracked subjects or keywords")
+    return sorted((Subject(r["subject_id"], r["subject"], tuple(r["keywords"] or ()), bool(r["active"])) for r in rows),
+                  key=lambda s: s.subject_id)
 
 
 def subject_by_id(subjects: list[Subject], subject_id: int) -> Subject:
-    if isinstance(subjects, ManySubjects):
-        rows = subjects.table.where(F.col("subject_id") == subject_id).limit(1).collect()
-        if rows:
-            r = rows[0]
-            return Subject(r["subject_id"], r["subject"], tuple(k for k in (r["keywords"] or []) if k is not None),
-                           bool(r["active"]))
     for s in subjects:
         if s.subject_id == subject_id:
             return s
@@ -77,7 +51,6 @@ def subject_by_id(subjects: list[Subject], subject_id: int) -> Subject:
 
 def matched_subject_ids(tokens: str, subjects: list[Subject]) -> Column:
     """``array<bigint>`` of the subjects whose keywords match the token column ``tokens``."""
-    _compiled_only(subjects)
     if not subjects:
         return F.array().cast("array<bigint>")
     flags = ", ".join(f"named_struct('id', CAST({int(s.subject_id)} AS BIGINT), 'hit', {subject_sql(tokens, s.keywords)})"
@@ -87,8 +60,6 @@ def matched_subject_ids(tokens: str, subjects: list[Subject]) -> Column:
 
 def tag_subjects(df: DataFrame, subjects: list[Subject], text: str = "text") -> DataFrame:
     """One row per input row and subject it matches, with a ``subject_id`` column."""
-    if isinstance(subjects, ManySubjects):
-        return tag_subjects_by_join(df, subjects.table, text)
     tokens = df.withColumn("_match_tokens", text_tokens(F.col(text)))
     tagged = tokens.withColumn("subject_id", explode_rows(matched_subject_ids("_match_tokens", subjects)))
     return tagged.where(F.col("subject_id").isNotNull()).drop("_match_tokens")
@@ -96,76 +67,10 @@ def tag_subjects(df: DataFrame, subjects: list[Subject], text: str = "text") ->
 
 def matched_keywords(tokens: str, subjects: list[Subject]) -> Column:
     """``array<struct<subject_id, keyword>>`` of every single keyword that matches."""
-    _compiled_only(subjects)
     pairs = [f"named_struct('subject_id', CAST({int(s.subject_id)} AS BIGINT), 'keyword', {sql_string(k)}, "
              f"'hit', {keyword_sql(tokens, k)})"
-             for s in subjects for k in dict.fromkeys(s.keywords)]
+             for s in subjects for k in dict.fromkeys(s.keywords) if k is not None]
     if not pairs:
         return F.array().cast("array<struct<subject_id:bigint,keyword:string>>")
     return F.expr(f"transform(filter(array({', '.join(pairs)}), p -> p.hit), "
                   f"p -> named_struct('subject_id', p.subject_id, 'keyword', p.keyword))")
-
-
-def keyword_variants(subjects: DataFrame) -> DataFrame:
-    """(variant, subject_id, keyword_no, word_no, words): one row per form a word of a
-    keyword may take among a post's tokens (``w``, ``#w``, ``@w``; only ``w`` when ``w``
-    starts with ``#``). Keywords are put in NFC and lower-cased like the text."""
-    keywords = subjects.select("subject_id", F.posexplode("keywords").alias("keyword_no", "keyword")).where(
-        F.col("keyword").isNotNull())
-    words = keywords.select(
-        "subject_id", "keyword_no",
-        F.filter(F.split(F.lower(to_nfc(F.col("keyword"))), " "), lambda w: F.length(w) > 0).alias("ws"))
-    exploded = words.select("subject_id", "keyword_no", F.size("ws").alias("words"),
-                            F.posexplode("ws").alias("word_no", "word"))
-    forms = F.when(F.col("word").startswith("#"), F.array("word")).otherwise(
-        F.array(F.col("word"), F.concat(F.lit("#"), "word"), F.concat(F.lit("@"), "word")))
-    return exploded.select(F.explode(forms).alias("variant"), "subject_id", "keyword_no", "word_no", "words")
-
-
-def tag_subjects_by_join(df: DataFrame, subjects: DataFrame, text: str = "text") -> DataFrame:
-    """``tag_subjects`` for keyword sets too large to compile: each post's distinct tokens
-    join the keyword-variant table (a shuffle join keyed by token, which adaptive
-    execution splits when a token is hot), a keyword matches when all of its words
-    matched, and every (post row, subject) pair is kept once.
-
-    Each row carries its own columns through the join and is regrouped by an id given in
-    the same pass, so repeated rows stay distinct and no row is ever joined back on a
-    generated id. Subjects without keywords match every row.
-    """
-    payload = F.struct(*[F.col(c) for c in df.columns]).alias("_payload")
-    # The id is given in its own projection: next to a generator it would be drawn per
-    # generated row instead of per input row.
-    ided = df.select(payload, F.monotonically_increasing_id().alias("_row"),
-                     F.array_distinct(text_tokens(F.col(text))).alias("_tokens"))
-    rows = ided.select("_payload", "_row", F.explode("_tokens").alias("variant"))
-    matched = (rows.join(keyword_variants(subjects), "variant")
-               .groupBy("_row", "subject_id", "keyword_no")
-               .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"),
-                    F.first("_payload").alias("_payload"))
-               .where(F.col("matched") == F.col("words"))
-               .groupBy("_row", "subject_id").agg(F.first("_payload").alias("_payload")))
-    tagged = matched.select("_payload.*", "subject_id")
-    free = [r["subject_id"] for r in subjects.where(F.coalesce(F.size("keywords"), F.lit(0)) <= 0)
-            .select("subject_id").limit(MAX_KEYWORDS + 1).collect()]
-    if len(free) > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS} subjects without keywords")
-    if free:
-        ids = F.array(*[F.lit(int(i)).cast("bigint") for i in free])
-        tagged = tagged.unionByName(df.withColumn("subject_id", F.explode(ids)))
-    return tagged
-
-
-def keyword_hit_counts_by_join(df: DataFrame, subjects: DataFrame, text: str = "text", key: str = "id") -> DataFrame:
-    """(subject_id, keyword, posts): distinct ``key`` values whose text matches each single
-    keyword, computed with the keyword word-form join (for keyword sets beyond the
-    compiled bound). Keywords that catch nothing are absent."""
-    rows = df.select(F.monotonically_increasing_id().alias("_row"), key,
-                     F.array_distinct(text_tokens(F.col(text))).alias("_tokens"))
-    tokens = rows.select("_row", key, F.explode("_tokens").alias("variant"))
-    matched = (tokens.join(keyword_variants(subjects), "variant")
-               .groupBy("_row", key, "subject_id", "keyword_no")
-               .agg(F.count_distinct("word_no").alias("matched"), F.first("words").alias("words"))
-               .where(F.col("matched") == F.col("words")))
-    listed = subjects.select("subject_id", F.posexplode("keywords").alias("keyword_no", "keyword"))
-    named = matched.join(listed, ["subject_id", "keyword_no"])
-    return named.groupBy("subject_id", "keyword").agg(F.count_distinct(key).alias("posts"))

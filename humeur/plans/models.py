@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from humeur.functions import text as T
 from humeur.functions.lexicon import Lexicon
-from humeur.functions.times import parse_created_at, utc_day
+from humeur.functions.times import parse_created_at, utc_day, week_start
 from humeur.operators import evaluation as E
 from humeur.operators.archive import archive_texts, resolve_archive
 from humeur.operators.classify import keep_french, with_sentiment
@@ -147,10 +147,28 @@ FROM ({OPINION_SHARE_DAILY_SQL}) GROUP BY subject_id, day
 """
 
 
-def sentiment_examples(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(id, label, tokens): weak label and cleaned words of each (id, text) row."""
+NET_OPINION_WEEKLY_SQL = f"""
+WITH w AS (SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week_start, CAST(sum(posts) AS BIGINT) AS posts,
+                  CAST(coalesce(sum(posts) FILTER (WHERE sentiment = 2.0), 0) AS BIGINT) AS positive,
+                  CAST(coalesce(sum(posts) FILTER (WHERE sentiment = 0.0), 0) AS BIGINT) AS negative
+           FROM ({OPINION_SHARE_DAILY_SQL}) GROUP BY 1, 2)
+SELECT w.*, (w.positive - w.negative) / w.posts AS net_opinion,
+       (w.positive - w.negative) / w.posts - (p.positive - p.negative) / p.posts AS change
+FROM w LEFT JOIN w p ON p.subject_id = w.subject_id AND p.week_start = w.week_start - 7
+"""
+MODEL_DRIFT_SQL = f"""
+SELECT s.model_path, CAST(date_trunc('week', a.created) AS DATE) AS week_start, count(*) AS examples,
+       count(*) FILTER (WHERE s.prediction = s.label) AS correct,
+       count(*) FILTER (WHERE s.prediction = s.label) / count(*) AS accuracy
+FROM ({SCORE_ALL_MODELS_SQL}) s JOIN (SELECT id, {CREATED_SQL} AS created FROM ({RESOLVE_ARCHIVE_SQL})) a ON a.id = s.id
+WHERE a.created IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sentiment_examples(texts: DataFrame, lexicon: Lexicon, *others: str) -> DataFrame:
+    """(id, label, tokens and ``others``): weak label and cleaned words of each (id, text) row."""
     df = with_scores(texts, lexicon)
-    return df.select("id", "label", T.tokenize_clean(F.col("clean")).alias("tokens"))
+    return df.select("id", "label", T.tokenize_clean(F.col("clean")).alias("tokens"), *others)
 
 
 def archive_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +320,28 @@ def net_opinion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("sentiment") == 2.0, F.col("posts")).otherwise(0)).alias("positive"),
         F.sum(F.when(F.col("sentiment") == 0.0, F.col("posts")).otherwise(0)).alias("negative"))
     return daily.withColumn("net", (F.col("positive") - F.col("negative")) / F.col("posts"))
+
+
+def net_opinion_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and ISO week: scored French archive posts, how many are positive and
+    negative, the net opinion, and its change from the week before (null when the subject has
+    no posts in that week), to show turning points."""
+    weeks = opinion_share_daily(spark, tables_dir).groupBy("subject_id", week_start(F.col("day")).alias("week_start")).agg(
+        F.sum("posts").alias("posts"),
+        F.sum(F.when(F.col("sentiment") == 2.0, F.col("posts")).otherwise(0)).alias("positive"),
+        F.sum(F.when(F.col("sentiment") == 0.0, F.col("posts")).otherwise(0)).alias("negative"))
+    net = weeks.withColumn("net_opinion", (F.col("positive") - F.col("negative")) / F.col("posts"))
+    by_week = Window.partitionBy("subject_id").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    return net.withColumn("change", F.when(follows, F.col("net_opinion") - F.lag("net_opinion").over(by_week)))
+
+
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each saved sentiment model's accuracy against the weak labels per ISO week in which the
+    posts were created, to show when a model goes stale. Posts without a time are left out."""
+    texts = archive_texts(read_table(spark, tables_dir, "tweet_archive"), "createdAt")
+    week = week_start(utc_day(parse_created_at(F.col("createdAt"))))
+    dated = texts.select("id", "text", week.alias("week_start")).where(F.col("week_start").isNotNull())
+    models = load_models(model_store(spark, tables_dir), SENTIMENT)
+    examples = sentiment_examples(dated, common.lexicon(spark, tables_dir), "week_start")
+    return E.accuracy_by(E.wide_predictions(examples, models, others=["week_start"]), models, "week_start")

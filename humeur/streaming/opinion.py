@@ -1,34 +1,16 @@
 """Opinion over time from the live feed: French posts per subject, hour and sentiment.
 
-Two chained streaming queries:
-
-1. ``run_opinion`` appends, for every valid feed line, the post id, the line's offset, the
-   subjects its text matches, its UTC hour of creation and its sentiment (null when the
-   text is not scoreable or not French) to a line log.
-2. ``run_opinion_deltas`` streams that log through a stateful operator keyed by post id
-   (``applyInPandasWithState``). The state holds the post's current contribution (from
-   its line with the greatest offset); a later line that changes it emits -1 for the old
-   (subject, hour, sentiment) cells and +1 for the new ones. Lines arriving late, or out
-   of offset order, are handled the same way, so nothing is dropped.
-
-The counts are the sums of the deltas. A micro-batch replayed after a failure recomputes
-from the checkpointed state and re-emits identical delta rows, which the reader drops,
-so nothing is counted twice.
-
-``opinion_counts`` gives the same result from the line log alone, resolving each post's
-latest line on read with a partially aggregated group-by; it is the default, because the
-state update runs one Python call per post id (about 2 ms per id and core measured
-locally), which the group-by avoids.
+``run_opinion`` appends, for every valid feed line, the post id, the line's place in the
+feed, the subjects its text matches, its UTC hour of creation and its sentiment (null when
+the text is not scoreable or not French) to a line log. ``opinion_counts`` resolves each
+post's latest line on read with a partially aggregated group-by, so lines that arrive late
+or twice change nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from humeur.functions.keywords import text_tokens
 from humeur.functions.lexicon import Lexicon
@@ -37,34 +19,27 @@ from humeur.functions.times import parse_created_at, utc_hour
 from humeur.operators.archive import latest_by
 from humeur.operators.classify import with_french_flag, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
-from humeur.operators.subjects import ManySubjects, Subject, matched_subject_ids, tag_subjects_by_join
+from humeur.operators.subjects import Subject, matched_subject_ids
 from humeur.sources.feed import with_parsed
-from humeur.streaming.common import AVAILABLE_NOW, Trigger, read_output, run_until_done, start, write_batch
+from humeur.streaming.common import AVAILABLE_NOW, LINE_ORDER, Trigger, read_output, run_until_done, start, write_batch
 
 
 def opinion_rows(batch: DataFrame, subjects: list[Subject], lexicon: Lexicon,
                  language: NaiveBayesParams, sentiment: NaiveBayesParams) -> DataFrame:
-    """(id, offset, subject_ids, hour_start, sentiment) for every valid line of a batch.
+    """(id, partition, offset, subject_ids, hour_start, sentiment) for every valid line of a batch.
 
     One narrow pass: lines that are not scoreable French text carry a null text into the
     sentiment step, so they cost nothing there and get a null sentiment."""
     valid = with_parsed(batch).where(F.col("valid")).select(
-        "offset", F.col("post.id").alias("id"), F.col("post.text").alias("text"),
+        "partition", "offset", F.col("post.id").alias("id"), F.col("post.text").alias("text"),
         utc_hour(parse_created_at(F.col("post.createdAt"))).alias("hour_start"))
-    if isinstance(subjects, ManySubjects):
-        # Feed offsets are unique per line, so the join path's matches regroup by offset.
-        pairs = tag_subjects_by_join(valid.select("offset", "text"), subjects.table)
-        ids = pairs.groupBy("offset").agg(F.array_sort(F.collect_set("subject_id")).alias("subject_ids"))
-        tagged = valid.join(ids, "offset", "left").withColumn(
-            "subject_ids", F.coalesce(F.col("subject_ids"), F.array().cast("array<bigint>")))
-    else:
-        tagged = (valid.withColumn("_tokens", text_tokens(F.col("text")))
-                  .withColumn("subject_ids", matched_subject_ids("_tokens", subjects)).drop("_tokens"))
+    tagged = (valid.withColumn("_tokens", text_tokens(F.col("text")))
+              .withColumn("subject_ids", matched_subject_ids("_tokens", subjects)).drop("_tokens"))
     flagged = with_french_flag(tagged.withColumn("_text", F.when(has_text(F.col("text")), F.col("text"))),
                                language, "_text")
     flagged = flagged.withColumn("_scored_text", F.when(F.col("is_french"), F.col("_text")))
     scored = with_sentiment(flagged, lexicon, sentiment, "_scored_text")
-    return scored.select("id", "offset", "subject_ids", "hour_start",
+    return scored.select("id", "partition", "offset", "subject_ids", "hour_start",
                          F.when(F.col("_scored_text").isNotNull(), F.col("sentiment")).alias("sentiment"))
 
 
@@ -80,62 +55,7 @@ def run_opinion(stream: DataFrame, subjects: list[Subject], lexicon: Lexicon, la
 def opinion_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Posts per subject, UTC hour and sentiment, each post counted from its latest line."""
     log = read_output(spark, log_dir)
-    latest = latest_by(log, "id", ["offset"], ["subject_ids", "hour_start", "sentiment"])
+    latest = latest_by(log, "id", LINE_ORDER, ["subject_ids", "hour_start", "sentiment"])
     kept = latest.where(F.col("hour_start").isNotNull() & F.col("sentiment").isNotNull())
     return (kept.select(F.explode("subject_ids").alias("subject_id"), "hour_start", "sentiment")
             .groupBy("subject_id", "hour_start", "sentiment").agg(F.count(F.lit(1)).alias("posts")))
-
-
-LOG_SCHEMA = "id bigint, offset bigint, subject_ids array<bigint>, hour_start timestamp, sentiment double"
-DELTA_SCHEMA = "subject_id bigint, hour_start timestamp, sentiment double, delta int, id bigint, offset bigint"
-STATE_SCHEMA = "offset bigint, subject_ids array<bigint>, hour_start timestamp, sentiment double"
-
-
-def _cells(subject_ids, hour_start, sentiment) -> list[tuple]:
-    if subject_ids is None or hour_start is None or pd.isna(hour_start) or sentiment is None or pd.isna(sentiment):
-        return []
-    return [(int(s), hour_start, float(sentiment)) for s in subject_ids]
-
-
-def update_contribution(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one post id: keep the contribution of its greatest-offset line and emit the
-    change (-1 for cells it leaves, +1 for cells it enters) when a later line arrives."""
-    latest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["offset"].idxmax()]
-        if latest is None or row["offset"] > latest["offset"]:
-            latest = row
-    old = state.get if state.exists else None
-    if latest is None or (old is not None and old[0] >= latest["offset"]):
-        return
-    post_id, new_offset = int(key[0]), int(latest["offset"])
-    before = _cells(*old[1:]) if old is not None else []
-    after = _cells(latest["subject_ids"], latest["hour_start"], latest["sentiment"])
-    rows = [(*c, -1, post_id, new_offset) for c in before] + [(*c, 1, post_id, new_offset) for c in after]
-    subjects = None if latest["subject_ids"] is None else [int(s) for s in latest["subject_ids"]]
-    hour = None if pd.isna(latest["hour_start"]) else latest["hour_start"]
-    sentiment = None if pd.isna(latest["sentiment"]) else float(latest["sentiment"])
-    state.update((new_offset, subjects, hour, sentiment))
-    if rows:
-        yield pd.DataFrame(rows, columns=["subject_id", "hour_start", "sentiment", "delta", "id", "offset"])
-
-
-def run_opinion_deltas(spark: SparkSession, log_dir: str, deltas_dir: str, checkpoint: str,
-                       trigger: Trigger = AVAILABLE_NOW) -> None:
-    """Stream the line log into per-cell deltas (see module docstring)."""
-    lines = spark.readStream.schema(LOG_SCHEMA).parquet(log_dir)
-    deltas = lines.groupBy("id").applyInPandasWithState(
-        update_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_batch(batch, deltas_dir, batch_id)
-    run_until_done(start(deltas, handle, checkpoint, trigger))
-
-
-def opinion_counts_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Posts per subject, UTC hour and sentiment: the sums of the (de-duplicated) deltas."""
-    deltas = read_output(spark, deltas_dir).dropDuplicates()
-    counts = deltas.groupBy("subject_id", "hour_start", "sentiment").agg(F.sum("delta").cast("bigint").alias("posts"))
-    return counts.where(F.col("posts") > 0)

@@ -30,12 +30,12 @@ from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.parallelism import keep_where
 from humeur.operators.subjects import Subject
 from humeur.sources.feed import with_parsed
-from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_offset, read_output,
+from humeur.streaming.common import (AVAILABLE_NOW, TopicSink, Trigger, now_utc, one_per_line, read_output,
                                      run_until_done, start, write_batch)
 from humeur.streaming.feed_jobs import archive_rows, rejects, valid_posts
 
 OUTPUTS = ("archive", "raw", "scored", "rejects", "metrics")
-MESSAGE_SCHEMA = "offset bigint, key string, value string"
+MESSAGE_SCHEMA = "partition int, offset bigint, key string, value string"
 
 
 @dataclass(frozen=True)
@@ -57,19 +57,19 @@ def matching_lines(parsed: DataFrame, subject: Subject) -> DataFrame:
 
 
 def raw_messages(lines: DataFrame, subject: Subject) -> DataFrame:
-    """(offset, key, value): each line's JSON with a ``subject`` member added."""
+    """(partition, offset, key, value): each line's JSON with a ``subject`` member added."""
     value = add_members(F.col("value"), {"subject": F.lit(subject.subject)})
-    return lines.select("offset", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return lines.select("partition", "offset", F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
 def scored_messages(lines: DataFrame, setup: TrackingSetup) -> DataFrame:
-    """(offset, key, value) for French lines with scoreable text, with ``subject`` and
+    """(partition, offset, key, value) for French lines with scoreable text, with ``subject`` and
     ``sentiment`` members added."""
-    texts = lines.select("offset", "value", F.col("post.text").alias("text")).where(has_text(F.col("text")))
+    texts = lines.select("partition", "offset", "value", F.col("post.text").alias("text")).where(has_text(F.col("text")))
     french = keep_french(texts, setup.language_model)
     scored = with_sentiment(french, setup.lexicon, setup.sentiment_model)
     value = add_members(F.col("value"), {"subject": F.lit(setup.subject.subject), "sentiment": F.col("sentiment")})
-    return scored.select("offset", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return scored.select("partition", "offset", F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
 def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir: str) -> None:
@@ -114,5 +114,5 @@ def run_tracking(stream: DataFrame, setup: TrackingSetup, out_dir: str, checkpoi
 
 
 def read_messages(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """The messages of a topic folder, one per feed offset."""
-    return one_per_offset(read_output(spark, topic_dir)).select("offset", "key", "value")
+    """The messages of a topic folder, one per feed line."""
+    return one_per_line(read_output(spark, topic_dir)).select("partition", "offset", "key", "value")

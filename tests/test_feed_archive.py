@@ -79,3 +79,14 @@ def test_only_complete_objects_are_valid(spark, small):
         valid = parsed.where("valid").select("offset", "post.id").collect()
         assert [r.offset for r in sorted(valid)] == [len(cut) + len(other), len(cut) + len(other) + 1]
         assert all(r.id is not None for r in valid)
+
+
+def test_members_of_the_wrong_type_count_as_absent(spark):
+    # made-up feed lines for the test
+    lines = ['{"id":1,"text":5,"lang":"fr","user":{"id":"7","name":{"a":1},"lang":"x"},"hashtagEntities":[{"text":true},{"text":"b"}]}',
+             '{"id":2,"text":"5","lang":null,"retweetCount":"3","user":[],"place":{"id":8,"name":"\\u00e9"}}']
+    a, b = (r["post"] for r in with_parsed(spark.createDataFrame([(v,) for v in lines], "value string")).collect())
+    assert (a["text"], a["lang"], a["user"]["id"], a["user"]["name"], a["user"]["lang"]) == (None, "fr", None, None, "x")
+    assert [h["text"] for h in a["hashtagEntities"]] == [None, "b"]
+    assert (b["id"], b["text"], b["lang"], b["retweetCount"], b["user"]) == (2, "5", None, None, None)
+    assert (b["place"]["id"], b["place"]["name"]) == (None, "é")

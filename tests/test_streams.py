@@ -3,6 +3,7 @@
 import json
 import tempfile
 from collections import Counter
+from datetime import datetime, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from humeur.functions.posts import archive_cells
 from humeur.plans import streams as S
 from humeur.sources.feed import read_feed_stream, with_parsed
-from humeur.streaming import feed_jobs
+from humeur.streaming import feed_jobs, tracking
+from humeur.streaming.common import one_per_line
+from humeur.streaming.places import run_bounded_places
 from tests import oracle
 from tests.helpers import rows
 
@@ -115,7 +118,6 @@ def test_bounded_collection_stops_after_crossing_window(spark, small):
     limit = 40
     got = {r["id"] for r in S.bounded_place_collection(spark, small, limit=limit).collect()}
     feed = sorted(rows(small, "tweet_feed"), key=lambda r: r["received_at"])
-    from datetime import timezone
     windows = {}
     for r in feed:
         if oracle.feed_reason(r["value"]) is None:
@@ -151,64 +153,39 @@ def test_sentiment_by_hour_counts_each_post_once(spark, small):
     assert df.groupBy("subject_id", "hour_start", "sentiment").count().where("count > 1").count() == 0
 
 
-def test_opinion_rows_join_path(spark, small):
-    from humeur.operators.naive_bayes import latest_model
-    from humeur.operators.subjects import ManySubjects, load_subjects
-    from humeur.plans import common
-    from humeur.streaming.opinion import opinion_rows
-    table = spark.read.parquet(f"{small}/tracked_subjects.parquet")
-    store = spark.read.parquet(f"{small}/model_store.parquet")
-    batch = spark.read.parquet(f"{small}/tweet_feed.parquet")
-    args = (common.lexicon(spark, small), latest_model(store, "language"), latest_model(store, "sentiment"))
-
-    def collect(subjects):
-        return sorted((r["offset"], tuple(sorted(r["subject_ids"])), r["hour_start"], r["sentiment"])
-                      for r in opinion_rows(batch, subjects, *args).collect())
-
-    assert collect(ManySubjects(table)) == collect(load_subjects(table))
-
-
-def test_opinion_state_handles_late_lines_restarts_and_replays(spark, tmp_path):
-    from datetime import datetime
-
-    from humeur.streaming.opinion import LOG_SCHEMA, opinion_counts_from_deltas, run_opinion_deltas
-    log, deltas, ck = str(tmp_path / "log"), str(tmp_path / "deltas"), str(tmp_path / "ck")
-    hour = datetime(2026, 3, 2, 4, 0)
-
-    def land(batch, rows):
-        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{log}/batch_id={batch}")
-
-    def counts():
-        return {(r["subject_id"], r["sentiment"]): r["posts"] for r in opinion_counts_from_deltas(spark, deltas).collect()}
-
-    land(0, [(1, 5, [101], hour, 2.0), (2, 6, [101, 109], hour, 2.0)])
-    run_opinion_deltas(spark, log, deltas, ck)
-    assert counts() == {(101, 2.0): 2, (109, 2.0): 1}
-    # an older line of post 1 arrives late (ignored); post 2 no longer matches any subject
-    land(1, [(1, 3, [102], hour, 1.0), (2, 8, [], hour, 2.0)])
-    run_opinion_deltas(spark, log, deltas, ck)
-    assert counts() == {(101, 2.0): 1}
-    # post 1 is delivered again with another sentiment
-    land(2, [(1, 9, [101], hour, 0.0)])
-    run_opinion_deltas(spark, log, deltas, ck)
-    assert counts() == {(101, 0.0): 1}
-    # a replayed micro-batch writes its delta rows a second time
-    spark.read.parquet(f"{deltas}/batch_id=0").write.mode("append").parquet(f"{deltas}/batch_id=0")
-    assert counts() == {(101, 0.0): 1}
-
-
-def test_empty_batches_write_nothing(spark, small, tmp_path):
-    from humeur.plans.streams import tracking_setup
-    from humeur.sources.schema import FEED
-    from humeur.streaming.tracking import OUTPUTS, run_tracking
-    landing = tmp_path / "feed"
-    spark.createDataFrame([], FEED).write.parquet(str(landing))
-    setup = tracking_setup(spark, small, 101, OUTPUTS)
-    run_tracking(read_feed_stream(spark, str(landing)), setup, str(tmp_path / "out"), str(tmp_path / "ck"))
-    assert not (tmp_path / "out").exists()
-
-
-def test_incremental_opinion_equals_log_resolution(spark, small):
-    default = Counter(tuple(r) for r in S.sentiment_by_subject_hour(spark, small).collect())
-    incremental = Counter(tuple(r) for r in S.sentiment_by_subject_hour(spark, small, incremental=True).collect())
-    assert incremental == default
+def _lines(spark, rows):
+    return spark.createDataFrame([(o, datetime.fromtimestamp(second, timezone.utc), json.dumps({"id": i})) for o, second, i in rows],
+                                 "offset bigint, received_at timestamp, value string").coalesce(1)
+
+
+def test_window_spread_over_batches_is_collected_whole(spark, tmp_path):
+    """The third window crosses the limit and arrives in three files; the fourth ends it."""
+    landed, out = str(tmp_path / "feed"), str(tmp_path)
+
+    def run(generation, checkpoint="ck"):
+        stream = read_feed_stream(spark, f"{landed}/*", max_files_per_trigger=1)
+        run_bounded_places(stream, f"{out}/places", f"{out}/progress", f"{out}/{checkpoint}", generation, limit=3)
+        return {r["id"] for r in feed_jobs.current_places(spark, f"{out}/places").collect()}
+
+    for part, batch in enumerate([[(0, 0, 1), (1, 2, 2)], [(2, 4, 3), (3, 4, 4)], [(4, 5, 5)]]):
+        _lines(spark, batch).write.parquet(f"{landed}/{part}")
+    assert run(1) == {1, 2, 3, 4, 5}
+    _lines(spark, [(5, 5, 6), (6, 6, 7)]).write.parquet(f"{landed}/3")
+    assert run(1) == {1, 2, 3, 4, 5, 6}
+    _lines(spark, [(7, 8, 8)]).write.parquet(f"{landed}/4")
+    assert run(1) == {1, 2, 3, 4, 5, 6}
+    _lines(spark, [(8, 10, 9)]).write.parquet(f"{landed}/5")
+    assert run(2) == {9}, "a new generation counts anew, though the old one had reached its limit"
+
+
+def test_partitions_that_share_offsets_lose_no_message(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/tweet_feed.parquet")
+    split = feed.select((F.col("offset") % 2).cast("int").alias("partition"), F.floor(F.col("offset") / 2).alias("offset"),
+                        "received_at", "value")
+    setup = S.tracking_setup(spark, small, S.DEFAULT_SUBJECT, ("raw", "rejects"))
+    for batch_id in (0, 0):  # written twice, as after a failure
+        tracking.handle_batch(split, batch_id, setup, str(tmp_path))
+    got = Counter(r["value"] for r in tracking.read_messages(spark, f"{tmp_path}/raw").collect())
+    assert got == Counter(r["value"] for r in S.publish_raw_topic(spark, small).collect())
+    reasons = Counter(r["reason"] for r in one_per_line(spark.read.parquet(f"{tmp_path}/rejects")).collect())
+    assert reasons == Counter(filter(None, (oracle.feed_reason(r["value"]) for r in rows(small, "tweet_feed"))))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from humeur.functions.keywords import text_tokens
-from humeur.operators.subjects import Subject, tag_subjects
+from humeur.operators.subjects import Subject, load_subjects, tag_subjects
 from humeur.plans import subjects as Q
 from tests import oracle
 from tests.helpers import lexicon, rows
@@ -99,22 +99,16 @@ def test_text_tokens_keep_marks(spark):
     assert df.select(text_tokens(F.col("t"))).first()[0] == ["été", "#été", "@x_1", "a", "b"]
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_join_path_equals_compiled_path(spark, request, folder):
-    from humeur.operators.subjects import ManySubjects, load_subjects
-    d = request.getfixturevalue(folder)
-    table = spark.read.parquet(f"{d}/tracked_subjects.parquet")
-    posts = spark.read.parquet(f"{d}/tweets.parquet").select("id", "text")
-    compiled = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, load_subjects(table)).collect())
-    joined = Counter((r["subject_id"], r["id"], r["text"]) for r in tag_subjects(posts, ManySubjects(table)).collect())
-    assert joined == compiled
-
-
-def test_keyword_hits_join_path(spark, small):
-    from humeur.operators.subjects import ManySubjects, keyword_hit_counts_by_join
-    table = spark.read.parquet(f"{small}/tracked_subjects.parquet")
-    posts = spark.read.parquet(f"{small}/tweets.parquet").select("id", "text")
-    joined = {(r["subject_id"], r["keyword"]): r["posts"] for r in keyword_hit_counts_by_join(posts, table).collect()}
-    compiled = {(r["subject_id"], r["keyword"]): r["posts"] for r in Q.keyword_hits(spark, small).collect() if r["posts"]}
-    assert joined == compiled
-    assert isinstance(ManySubjects(table), list)
+def test_blank_and_null_keywords(spark):
+    df = spark.createDataFrame([(1, "du pain"), (2, "du vin"), (3, None)], "id bigint, text string")
+    table = spark.createDataFrame([(1, "pain", ["pain", None], True), (2, "blank", [" "], True), (3, "null", [None], True),
+                                   (4, "all", None, True)],
+                                  "subject_id bigint, subject string, keywords array<string>, active boolean")
+    found = tag_subjects(df, load_subjects(table)).select("subject_id", "id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (2, 2), (4, 1), (4, 2), (4, 3)]
+
+
+def test_thousands_of_keywords_match_like_few(spark):
+    df = spark.createDataFrame([(1, "mot7 et mot6001"), (2, "rien")], "id bigint, text string")
+    subjects = [Subject(k, f"s{k}", tuple(f"mot{n}" for n in range(k * 100, k * 100 + 100)), True) for k in range(61)]
+    assert sorted(map(tuple, tag_subjects(df, subjects).select("subject_id", "id").collect())) == [(0, 1), (60, 1)]
