@@ -37,7 +37,11 @@ FARTHEST = 18
 are 8 places apart on average, and farther than this about once in 10,000 pairs."""
 
 BLOCK = 16
-"""Documents of a bucket that are paired with one another at once."""
+"""Buckets of up to this many documents pair them all."""
+
+SMALL_BLOCK = 4
+"""Documents paired with one another in a block of a larger bucket. They meet in many buckets,
+so this joins most of a group, and what it leaves apart is compared with the whole bucket."""
 
 TOGETHER = 128
 """Documents from either side that a task compares at once in a large bucket, on average."""
@@ -233,9 +237,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = keep(first.select("doc", *content, *SIGNATURE), "classes")
     buckets = keep(_buckets(classes), "buckets")
 
-    # Pairs within random blocks of each bucket.
+    # Pairs within small buckets, and within random blocks of the others.
     signature = F.struct(*SIGNATURE).alias("signature")
-    blocks = buckets.withColumn("block", F.pmod(F.xxhash64("doc", "bucket"), F.ceil(F.col("size") / BLOCK)))
+    count = F.when(F.col("size") <= BLOCK, 1).otherwise(F.ceil(F.col("size") / SMALL_BLOCK))
+    blocks = buckets.withColumn("block", F.pmod(F.xxhash64("doc", "bucket"), count))
     filed = blocks.join(classes.select("doc", signature), "doc").select("bucket", "block", "doc", "signature")
     pairs = (filed.alias("x").join(filed.alias("y"), ["bucket", "block"]).where("x.doc < y.doc")
              .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
