@@ -140,15 +140,8 @@ def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.join(plan, F.col("source").eqNullSafe(F.col("own"))).withColumn("part", F.coalesce(part, F.lit(0)))
 
 
-def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
-    """The mix itself: rows of ``docs`` in their own columns, dealt to ``shards``
-    partitions and shuffled within each.
-
-    A document appears once for every pass that takes it. The one at which a source's
-    words are used up is cut to the words due, joined by single spaces. Documents without
-    words don't appear.
-    """
-    plan = plan_mix(keep(placed(docs).select("source", "place", "size"), "sizes"), shards)
+def deal_documents(docs: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
+    """The rows of ``docs`` that ``plan`` takes, each in its shard's partition, shuffled there."""
     wrapped = placed(docs).select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "source", "place", "size")
     times = F.sequence(F.lit(0), F.col("passes") - F.when(F.col("part") > 0, 0).otherwise(1))
     taken = (_planned(wrapped, plan).where("size > 0 AND (passes > 0 OR part > 0)")
@@ -164,18 +157,39 @@ def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
             .sortWithinPartitions("shard", "draw").select("row.*"))
 
 
+def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
+    """The mix itself: rows of ``docs`` in their own columns, dealt to ``shards``
+    partitions and shuffled within each.
+
+    A document appears once for every pass that takes it. The one at which a source's
+    words are used up is cut to the words due, joined by single spaces. Documents without
+    words don't appear.
+    """
+    return deal_documents(docs, plan_mix(keep(placed(docs).select("source", "place", "size"), "sizes"), shards), shards)
+
+
 def mix_report(docs: DataFrame, shards: int = 64) -> DataFrame:
-    """What the mix takes of each document: ``doc_id``, ``size`` in words, ``source_size``,
-    ``target`` (its source's), and ``taken``, the words taken with repeats counted.
+    """What the mix holds of each document: ``doc_id``, ``size`` in words, ``source_size``,
+    ``target`` (its source's), and ``taken``, its words in the mix with repeats counted.
 
-    Null sources are one source, the last. Null texts have size 0. Repeated rows are
-    documents of their own and are taken alike.
+    The words are counted in the shuffled shards of the real mix. Null sources are one source, the
+    last. Null texts have size 0. Repeated rows are documents of their own and are taken
+    alike.
     """
-    sized = keep(placed(docs).select("doc_id", "source", "place", "size"), "sizes")
-    return _planned(sized, plan_mix(sized, shards)).select(
-        "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("part")).alias("taken"))
+    key = ["doc_id", "source", "place"]
+    sized = keep(placed(docs).select(*key, "size"), "sizes")
+    plan = plan_mix(sized, shards)
+    mixed = deal_documents(placed(docs).select(*key, "text"), plan, shards)
+    held = keep(mixed.select(*key, word_count(F.col("text")).alias("words")), "mixed")
+    found = (sized.select(*key, "size", F.lit(1).alias("copies"), F.lit(0).cast("bigint").alias("words"))
+             .union(held.select(*key, F.lit(0).cast("bigint"), F.lit(0), "words"))
+             .groupBy(key).agg(F.max("size").alias("size"), F.sum("copies").cast("int").alias("copies"), F.sum("words").alias("words")))
+    goals = F.broadcast(plan.select(F.col("source").alias("own"), "source_size", "target"))
+    return (found.join(goals, F.col("source").eqNullSafe(F.col("own")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc_id", "size", "source_size", "target", F.expr("words div copies").alias("taken")))
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a mix of all documents takes of each; see ``mix_report``."""
+    """What a mix of all documents holds of each; see ``mix_report``."""
     return mix_report(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))

@@ -113,6 +113,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
+def test_mix_report_counts_the_words_of_the_mix(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "a b c", "s") for k in range(20)] + [(20, "d e", "s")] * 2, "doc_id bigint, text string, source string")
+    assert [r.taken % 2 for r in mixing.mix_report(docs).where("doc_id = 20").collect()] == [0, 0]
+    deal, dealt = mixing.deal_documents, []
+
+    def deal_without_one(*args):
+        dealt.append(deal(*args).where("doc_id <> 3"))
+        return dealt[0]
+
+    monkeypatch.setattr(mixing, "deal_documents", deal_without_one)
+    taken = {r.doc_id: r.taken for r in mixing.mix_report(docs).collect()}
+    assert taken.pop(3) == 0 and all(taken.values()) and len(dealt) == 1
+
+
 def test_blocks_are_dealt_exactly():
     dealt = mixing.deal_blocks(np.array([1000, 7, 0, 350]), 8)
     assert dealt.sum(axis=0).tolist() == [1000, 7, 0, 350]
