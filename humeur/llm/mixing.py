@@ -94,9 +94,10 @@ def placed(docs: DataFrame) -> DataFrame:
 def plan_mix(sized: DataFrame, shards: int) -> DataFrame:
     """One row per source of ``sized`` (``source``, ``place``, ``size``).
 
-    ``source_size`` and ``target`` in words; ``passes``, the number of whole passes; ``cut``
-    and ``cut_words``: the last pass takes documents placed before ``cut`` whole, and so
-    many words of the one there; ``owners``, the shard of each block in each pass.
+    ``source_size`` and ``target`` in words; ``passes``, the number of whole passes; the
+    last pass takes the documents placed before ``cut``, without the one at ``left_out`` and
+    with the one at ``added`` (either may be null); ``last_block``, the last block it takes;
+    ``owners``, the shard of each block in each pass.
     """
     spark = sized.sparkSession
     found = [tuple(row) for row in sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()]
@@ -121,38 +122,42 @@ def plan_mix(sized: DataFrame, shards: int) -> DataFrame:
          for source, k in numbers.items()],
         "source string, source_size bigint, target double, passes int, last_block int, due bigint, owners array<array<int>>"), "mix")
 
-    # The place in each source's last block at which its words are used up.
+    # The place in each source's last block at which its words are used up: the documents
+    # before it are ``short`` words too few, and with the one there ``over`` too many.
     edges = F.broadcast(plan.select(F.col("source").alias("own"), "last_block", "due"))
     order = Window.partitionBy("own").orderBy("place")
-    cuts = (sized.join(edges, F.col("source").eqNullSafe(F.col("own")) & (_block(F.col("place")) == F.col("last_block")))
-            .groupBy("own", "place", "due").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-            .withColumn("before", F.sum("size").over(order) - F.col("size"))
-            .where("before < due AND before + size >= due")
-            .select("own", F.col("place").alias("cut"), F.expr("(due - before) div n").alias("cut_words")))
-    return keep(plan.join(cuts, F.col("source").eqNullSafe(F.col("own")), "left").drop("own", "last_block", "due"), "mix")
+    cuts = keep(sized.join(edges, F.col("source").eqNullSafe(F.col("own")) & (_block(F.col("place")) == F.col("last_block")))
+                .groupBy("own", "place", "due").agg(F.sum("size").alias("size"))
+                .withColumn("before", F.sum("size").over(order) - F.col("size"))
+                .where("before < due AND before + size >= due")
+                .select("own", F.col("place").alias("cut"), F.expr("due - before").alias("short"), F.expr("before + size - due").alias("over")), "mix")
+    # One document more, or the one at the cut in exchange for one before it: whichever
+    # comes nearest to the target, if any is nearer than no change.
+    miss = F.when(F.col("place") >= F.col("cut"), F.abs(F.col("size") - F.col("short"))).otherwise(F.abs(F.col("size") - F.col("over")))
+    nearest = (sized.groupBy("source", "place").agg(F.sum("size").alias("size"))
+               .join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("own"))).withColumn("miss", miss).where("miss < short")
+               .groupBy(F.col("own").alias("mended")).agg(F.min(F.struct("miss", "place")).alias("best")))
+    found = cuts.join(nearest, F.col("own").eqNullSafe(F.col("mended")), "left").select(
+        "own", "cut", F.when(F.col("best").isNotNull(), F.greatest("best.place", "cut")).alias("added"),
+        F.when(F.col("best.place") < F.col("cut"), F.col("best.place")).alias("left_out"))
+    return keep(plan.join(found, F.col("source").eqNullSafe(F.col("own")), "left").drop("own", "due"), "mix")
 
 
 def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with their source's plan, and ``part``, the words that the last pass takes."""
     plan = F.broadcast(plan.withColumnRenamed("source", "own"))
-    part = (F.when(F.col("place") < F.col("cut"), F.col("size"))
-            .when(F.col("place") == F.col("cut"), F.least("size", "cut_words")))
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("own"))).withColumn("part", F.coalesce(part, F.lit(0)))
+    part = F.when(F.expr("(place < cut AND NOT place <=> left_out) OR place <=> added"), F.col("size")).otherwise(0)
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("own"))).withColumn("part", part)
 
 
 def deal_documents(docs: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
     """The rows of ``docs`` that ``plan`` takes, each in its shard's partition, shuffled there."""
     wrapped = placed(docs).select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "source", "place", "size")
     times = F.sequence(F.lit(0), F.col("passes") - F.when(F.col("part") > 0, 0).otherwise(1))
+    # An added document may lie behind the last block, and then goes with that one.
+    block = F.when(F.col("turn") == F.col("passes"), F.least(_block(F.col("place")), "last_block")).otherwise(_block(F.col("place")))
     taken = (_planned(wrapped, plan).where("size > 0 AND (passes > 0 OR part > 0)")
-             .withColumn("turn", F.explode(times))
-             .withColumn("shard", F.get(F.get("owners", F.col("turn")), _block(F.col("place")))))
-    cut = (F.col("turn") == F.col("passes")) & (F.col("part") < F.col("size"))
-    words = F.array_join(F.slice(F.regexp_extract_all(F.col("row.text"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.col("part").cast("int")), " ")
-    taken = taken.withColumn("row", F.when(cut, F.col("row").withField("text", words)).otherwise(F.col("row")))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("row", F.when(cut, F.col("row").withField("n_chars", F.length("row.text").cast(docs.schema["n_chars"].dataType)))
-                                 .otherwise(F.col("row")))
+             .withColumn("turn", F.explode(times)).withColumn("shard", F.get(F.get("owners", F.col("turn")), block)))
     return (taken.select("row", "shard", F.xxhash64("place", "turn").alias("draw")).repartitionById(shards, F.col("shard"))
             .sortWithinPartitions("shard", "draw").select("row.*"))
 
@@ -161,9 +166,8 @@ def mix_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     """The mix itself: rows of ``docs`` in their own columns, dealt to ``shards``
     partitions and shuffled within each.
 
-    A document appears once for every pass that takes it. The one at which a source's
-    words are used up is cut to the words due, joined by single spaces. Documents without
-    words don't appear.
+    A document appears, whole, once for every pass that takes it. A source gets as near to
+    its target as exchanging one document can bring it. Documents without words don't appear.
     """
     return deal_documents(docs, plan_mix(keep(placed(docs).select("source", "place", "size"), "sizes"), shards), shards)
 

@@ -127,6 +127,13 @@ def test_mix_report_counts_the_words_of_the_mix(spark, monkeypatch):
     assert taken.pop(3) == 0 and all(taken.values()) and len(dealt) == 1
 
 
+def test_mix_holds_whole_documents(spark):
+    rows = [(k, f"  first {k}\n\n" + "more\twords " * (k % 37), "abc"[k % 3]) for k in range(300)] + [(300, "one \n long " * 500, "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_documents(docs, shards=5).collect()
+    assert {tuple(row) for row in mixed} <= set(rows) and len(mixed) > 300
+
+
 def test_blocks_are_dealt_exactly():
     dealt = mixing.deal_blocks(np.array([1000, 7, 0, 350]), 8)
     assert dealt.sum(axis=0).tolist() == [1000, 7, 0, 350]
