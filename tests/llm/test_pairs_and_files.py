@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from humeur.llm import components, exact_search, mixing, near_duplicates, url_filter, vector_duplicates, warc
 from humeur.session import job_folder
@@ -134,6 +135,16 @@ def test_mix_holds_whole_documents(spark):
     assert {tuple(row) for row in mixed} <= set(rows) and len(mixed) > 300
 
 
+def test_mix_of_many_sources(spark):
+    rows = [(k, "w " * (1 + k % 50), f"site-{k}") for k in range(2_500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    report = mixing.mix_report(docs).collect()
+    assert len(report) == 2_500 and all(abs(r.taken - r.target) <= r.size / 2 + 1 for r in report)
+    assert sum(r.target for r in report) == pytest.approx(1.5 * sum(r.size for r in report))
+    held = [r["count"] for r in mixing.mix_documents(docs, shards=8).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == 8 and max(held) < 1.1 * min(held)
+
+
 def test_blocks_are_dealt_exactly():
     dealt = mixing.deal_blocks(np.array([1000, 7, 0, 350]), 8)
     assert dealt.sum(axis=0).tolist() == [1000, 7, 0, 350]
