@@ -21,6 +21,9 @@ from humeur.llm.tables import keep, read_corpus_table
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)href\s*=\s*["']?([^"'\s>]+)"""
 
+ROUNDS_A_STEP = 8
+"""Rounds of spreading trust between two looks at how much still changes."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -69,26 +72,23 @@ def host_links(pages: DataFrame) -> DataFrame:
              .where("link LIKE '%://%' OR link LIKE '//%'")
              .select(F.col("host").alias("source"),
                      host_of(F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))).alias("target")))
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    hosts = pages.select("host").distinct()
-    up = hosts.select(F.col("host").alias("source"), parent.alias("target"))
-    # A domain above several levels of subdomains is linked level by level.
-    levels = [up]
-    for _ in range(3):
-        up = up.select(F.col("target").alias("host")).where("host <> ''").select(F.col("host").alias("source"), parent.alias("target"))
-        levels.append(up)
-    above = reduce(DataFrame.union, levels).where("target <> ''").distinct()
+    # Every domain above a host, at any depth, up to one that begins with an empty label.
+    domains = F.expr("""transform(filter(sequence(1, size(labels)), i -> NOT array_contains(slice(labels, 1, i - 1), '')),
+                                  i -> array_join(slice(labels, i, size(labels)), '.'))""")
+    above = (pages.select("host").distinct().withColumn("labels", F.split("host", r"\.")).select(F.explode(domains).alias("source"))
+             .withColumn("target", F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1)).where("target <> ''").distinct())
     both = above.union(above.select("target", "source"))
     return (links.union(both).where("source <> '' AND target <> '' AND source <> target")
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, damping: float = 0.85) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for every host that any of either reaches.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``, in one unit, such as pages. Trust moves from a host
     to those it links to, distrust to those that link to it, in proportion to the links;
-    a share of 1 - ``damping`` starts at the seeds in each round.
+    a share of 1 - ``damping`` starts at the seeds in each round. The rounds end when the
+    scores change by less than ``tolerance`` in sum and no further host is reached.
     """
     def shared(start: str, end: str, kind: str) -> DataFrame:
         total = links.groupBy(start).agg(F.sum("weight").alias("total"))
@@ -101,10 +101,15 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: f
         seeds.where(F.col(kind) > 0).select("host", F.lit(kind).alias("kind"), (F.col(kind) / total).alias("score"))
         for kind in ("trust", "distrust"))), "seeds")
     restart = start.withColumn("score", (1 - damping) * F.col("score"))
-    state = start
-    for _ in range(rounds):
-        moved = moves.join(state, ["host", "kind"]).select(F.col("next").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
-        state = keep(moved.union(restart).groupBy("host", "kind").agg(F.sum("score").alias("score")), "trust")
+    state, change, reached, known = start, 1.0, 0, -1
+    while change >= tolerance or reached > known:
+        before, known = state, reached
+        for _ in range(ROUNDS_A_STEP):
+            moved = moves.join(state, ["host", "kind"]).select(F.col("next").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
+            state = moved.union(restart).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        state = keep(state, "trust")
+        moved = state.union(before.withColumn("score", -F.col("score"))).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        change, reached = moved.agg(F.coalesce(F.sum(F.abs("score")), F.lit(0.0)), F.count(F.lit(1))).first()
     amount = {kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")}
     return state.groupBy("host").agg(*amount.values())
 

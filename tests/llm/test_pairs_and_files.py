@@ -166,6 +166,19 @@ def test_url_rules_and_trust(spark):
     assert found[7][2:] == (None, "block") and found[8][2:] == (None, "block")
 
 
+def test_trust_spreads_until_it_settles(spark):
+    links = spark.createDataFrame([(f"h{k}", f"h{k + 1}", 1) for k in range(20)], "source string, target string, weight bigint")
+    seeds = spark.createDataFrame([("h0", 1, 0)], "host string, trust bigint, distrust bigint")
+    found = {r.host: r.trust for r in url_filter.spread_trust(links, seeds).collect()}
+    assert found == pytest.approx({f"h{k}": 0.15 * 0.85 ** k for k in range(21)})
+
+
+def test_deep_hosts_are_linked_to_their_domain(spark):
+    pages = spark.createDataFrame([("a.b.c.d.e.f.example.org", "")], "host string, html string")
+    found = {(r.source, r.target) for r in url_filter.host_links(pages).collect()}
+    assert len(found) == 12 and {("f.example.org", "example.org"), ("example.org", "f.example.org")} <= found
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 30
     rows = [(3, "http://a/\r\nx", page), (1, "http://b/", page), (2, None, page), (4, "http://c/", "short"), (5, "http://d/", "short"), (6, "http://e/", None), (1, "http://b/", page)]
