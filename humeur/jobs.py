@@ -4,6 +4,7 @@
     train   --tables DIR --registry DIR [--task sentiment|language]
     select  --tables DIR --out DIR
     places  --feed PATH --out DIR --checkpoint DIR [--limit N] [--reset]
+    compact TABLE --out DIR        (TABLE: archive, places or opinion)
     query   NAME --tables DIR --out DIR
 
 ``--tables`` names the folder of the lexicon, tracked-subject, model-store and archive
@@ -70,6 +71,13 @@ def _current_generation(spark, out: str) -> int:
     return int(newest) if newest is not None else feed_jobs.new_generation()
 
 
+def compact(spark, args) -> None:
+    from humeur.streaming import feed_jobs, opinion
+
+    {"archive": feed_jobs.compact_archive, "places": feed_jobs.compact_places,
+     "opinion": opinion.compact_opinion_log}[args.table](spark, args.out)
+
+
 def query(spark, args) -> None:
     for name in PLAN_MODULES:
         module = importlib.import_module(f"humeur.plans.{name}")
@@ -103,13 +111,17 @@ def main(argv=None) -> None:
     p.add_argument("--reset", action="store_true", help="start a new generation of the place table")
     p.add_argument("--interval", default="2 seconds")
     p.add_argument("--once", action="store_true")
+    p = sub.add_parser("compact")
+    p.add_argument("table", choices=("archive", "places", "opinion"))
+    p.add_argument("--out", required=True, help="the folder that the table's job appends to")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"humeur-{args.job}")
-    {"track": track, "train": train, "select": select, "places": places, "query": query}[args.job](spark, args)
+    {"track": track, "train": train, "select": select, "places": places, "compact": compact,
+     "query": query}[args.job](spark, args)
 
 
 if __name__ == "__main__":

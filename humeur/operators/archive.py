@@ -31,6 +31,12 @@ def resolve_archive(archive: DataFrame) -> DataFrame:
     return latest_by(archive, "id", ["batch_id", "written_at"], ARCHIVE_CELLS)
 
 
+def latest_versions(archive: DataFrame) -> DataFrame:
+    """The archive rows that ``resolve_archive`` picks, with their batch and time of writing."""
+    written = ["batch_id", "written_at"]
+    return latest_by(archive, "id", written, [*written, *ARCHIVE_CELLS])
+
+
 def archive_texts(archive: DataFrame, *others: str) -> DataFrame:
     """(id, text) of the current archive rows whose text cell was written, with ``others`` of
     the cells before ``text``.

@@ -21,7 +21,9 @@ from humeur.operators.classify import with_french_flag, with_sentiment
 from humeur.operators.naive_bayes import NaiveBayesParams
 from humeur.operators.subjects import Subject, matched_subject_ids
 from humeur.sources.feed import with_parsed
-from humeur.streaming.common import AVAILABLE_NOW, LINE_ORDER, Trigger, read_output, run_until_done, start, write_batch
+from humeur.sources.growing import GrowingTable
+from humeur.streaming.common import AVAILABLE_NOW, LINE_ORDER, Trigger, run_until_done, start, write_batch
+from humeur.streaming.feed_jobs import latest_lines
 
 
 def opinion_rows(batch: DataFrame, subjects: list[Subject], lexicon: Lexicon,
@@ -52,9 +54,14 @@ def run_opinion(stream: DataFrame, subjects: list[Subject], lexicon: Lexicon, la
     run_until_done(start(stream, handle, checkpoint, trigger))
 
 
+def compact_opinion_log(spark: SparkSession, log_dir: str) -> None:
+    """Store one line per post in the log."""
+    GrowingTable(spark, log_dir).compact(latest_lines)
+
+
 def opinion_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Posts per subject, UTC hour and sentiment, each post counted from its latest line."""
-    log = read_output(spark, log_dir)
+    log = GrowingTable(spark, log_dir).read()
     latest = latest_by(log, "id", LINE_ORDER, ["subject_ids", "hour_start", "sentiment"])
     kept = latest.where(F.col("hour_start").isNotNull() & F.col("sentiment").isNotNull())
     return (kept.select(F.explode("subject_ids").alias("subject_id"), "hour_start", "sentiment")
