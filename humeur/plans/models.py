@@ -7,6 +7,8 @@ by its emoticon score and described by the hashed counts of its cleaned words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from humeur.operators.features import hash_vector
 from humeur.operators.naive_bayes import fit, latest_model, load_models
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
+from humeur.operators.tuning import cross_validate, with_candidate_features
 from humeur.plans import common
 from humeur.plans.archive import RESOLVE_ARCHIVE_SQL, SCAN_ARCHIVE_TEXT_SQL
 from humeur.plans.subjects import CREATED_SQL, SUBJECT_MATCH_SQL, subject_tokens_sql
 from humeur.plans.text import bucket_counts_sql, example_rows_sql
-from humeur.session import job_folder
+from humeur.session import job_folder, stored
 from humeur.sources.registry import read_registry, save_model
 from humeur.sources.tables import read_table
 
@@ -279,6 +282,23 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str, registry_dir: st
     return _parameters_table(spark, registry, saved.model_path)
 
 
+def tune_sentiment_model(spark: SparkSession, tables_dir: str, registry_dir: str | None = None,
+                         buckets: Sequence[int] = (100, 250, 1000), smoothings: Sequence[float] = (0.5, 1.0)) -> DataFrame:
+    """How well each pair of bucket count and smoothing labels examples it was not trained on.
+
+    The best pair is then trained on all examples and saved as a new model version (unless
+    there are no examples). Bucket counts must differ from each other.
+    """
+    examples = stored(with_candidate_features(archive_examples(spark, tables_dir), buckets), "examples")
+    results = cross_validate(spark, examples, buckets, smoothings)
+    best = results.where("best").first()
+    if best["examples"]:
+        vectors = hash_vector(examples, "tokens", best["num_features"], "features")
+        model, params = fit(vectors, "features", "label", best["num_features"], best["smoothing"], task=SENTIMENT)
+        save_model(spark, model, params, registry_dir or job_folder(spark, "registry"))
+    return results
+
+
 def language_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post row with text and declared language: label 1.0 for ``fr``, raw tokens."""
     posts = common.posts(spark, tables_dir, "text", "lang")

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from humeur.functions.keywords import text_tokens
 from humeur.functions.times import parse_created_at, utc_hour
 from humeur.functions.unicode import to_nfc_array
-from humeur.operators.scoring import with_scores
+from humeur.operators.archive import archive_texts
+from humeur.operators.influence import account_influence
 from humeur.operators.parallelism import explode_rows
+from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import matched_keywords, tag_subjects
+from humeur.operators.suggestions import suggest_words
 from humeur.plans import common
 from humeur.plans.text import LABELLED_POSTS_SQL
+from humeur.session import stored
 from humeur.sources.tables import read_table
 
 
@@ -189,3 +193,25 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     tags = posts.select(explode_rows(F.col("tags")).alias("hashtag")).where(F.col("hashtag").isNotNull())
     counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.desc("rows"), F.asc("hashtag")).limit(k)
+
+
+def opinion_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, each account that writes or is mentioned in its posts: how many accounts
+    mention it, and its influence (see ``humeur.operators.influence``).
+
+    Reposts mention the account that they repeat. Repeated posts and mentions count once.
+    """
+    posts = common.posts(spark, tables_dir, "text", F.col("user.id").alias("source"),
+                         F.col("userMentionEntities.id").alias("targets"))
+    pairs = stored(tag_subjects(posts, common.subjects(spark, tables_dir))
+                   .select("subject_id", "source", F.explode_outer("targets").alias("target")).distinct(), "mentions")
+    accounts = (pairs.select("subject_id", F.col("source").alias("user_id"))
+                .union(pairs.select("subject_id", "target")).where("user_id IS NOT NULL").distinct())
+    return account_influence(accounts, pairs.where("source <> target"))
+
+
+def suggest_keywords(spark: SparkSession, tables_dir: str, most: int = 20) -> DataFrame:
+    """The ``most`` words per subject that are typical of its archived posts and that its
+    keywords don't catch yet, with the number of its posts holding them and their score."""
+    texts = archive_texts(read_table(spark, tables_dir, "tweet_archive")).select("text")
+    return suggest_words(texts, common.subjects(spark, tables_dir), most)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -15,13 +15,15 @@ def build_session(app_name: str = "humeur", master: str | None = None,
     """Return a session configured for the jobs in this package.
 
     UTC session time, adaptive query execution with skew-join handling and
-    partition coalescing, and no web UI.
+    partition coalescing, streaming state on disk, and no web UI.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
@@ -60,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/humeur/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a job folder and read it back, so that what follows
+    reads files instead of repeating the work, also after executors are lost."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ be recognised; the archive is resolved by offset on read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -105,12 +106,12 @@ def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir:
 
 
 def run_tracking(stream: DataFrame, setup: TrackingSetup, out_dir: str, checkpoint: str,
-                 trigger: Trigger = AVAILABLE_NOW) -> None:
-    """Run the tracking job on ``stream`` until it ends (or forever with a processing-time
-    trigger)."""
+                 trigger: Trigger = AVAILABLE_NOW, should_stop: Callable[[], bool] = lambda: False) -> None:
+    """Run the tracking job on ``stream`` until it ends, or with a processing-time trigger
+    until ``should_stop()`` turns true."""
     query = start(stream, lambda df, batch_id: handle_batch(df, batch_id, setup, out_dir), checkpoint, trigger,
                   name=None)
-    run_until_done(query)
+    run_until_done(query, should_stop)
 
 
 def read_messages(spark: SparkSession, topic_dir: str) -> DataFrame:

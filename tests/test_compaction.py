@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from humeur.operators.archive import latest_versions, resolve_archive
 from humeur.plans import archive as plans
-from humeur.plans import streams
 from humeur.sources.feed import read_feed_stream
 from humeur.sources.growing import GrowingTable
 from humeur.sources.schema import ARCHIVE_CELLS, TABLE_SCHEMAS
 from humeur.streaming import feed_jobs, opinion
+from humeur.streaming.backlog import exact_glob
 from humeur.streaming.common import write_batch
 from tests.helpers import rows
 
@@ -90,7 +90,7 @@ def test_interrupted_compaction(spark, growing):
 
 def test_stream_tables(spark, odd):
     work = tempfile.mkdtemp(prefix="stream tables-")  # a name with a space
-    feed = lambda: read_feed_stream(spark, streams.exact_glob(f"{odd}/tweet_feed.parquet"))
+    feed = lambda: read_feed_stream(spark, exact_glob(f"{odd}/tweet_feed.parquet"))
     feed_jobs.run_upsert_archive(feed(), f"{work}/archive", f"{work}/ck1")
     for generation in (1, 2):
         feed_jobs.run_collect_places(feed(), f"{work}/places", f"{work}/ck-places{generation}", generation)
