@@ -17,6 +17,8 @@ import json
 import os
 import re
 import unicodedata
+from array import array
+from bisect import bisect_right
 from functools import lru_cache
 from itertools import groupby
 
@@ -32,9 +34,9 @@ from humeur.llm.tables import read_corpus_table
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """Where byte-level tokenizers split a text before merging."""
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARACTERS = 32
-TABLED_STATES = 300_000
+TABLED_STATES = 250_000
 """Pieces and byte states kept in a task's memory; the tables are begun anew beyond that."""
 
 
@@ -50,13 +52,20 @@ def byte_letters() -> dict[str, int]:
 
 
 class MergeAutomaton:
-    """States are numbers; state 0 allows every token that has been made so far."""
+    """States are numbers; state 0 allows every token that has been made so far.
+
+    All states that one token has led to form a family: each is a copy of the one before
+    that lacks one more arc.
+    """
 
     def __init__(self, alphabet: list[int], merges: list[tuple[int, int, int]], size: int):
         """``merges`` are (left, right, merged token) in order, over ``size`` token ids."""
         self.after = [0] * size
         """The state that each token leads to."""
-        self._copied_from, self._lacks, self._born = [0], [-1], [-1]
+        self._born, self._family = [-1], [-1]
+        self._origin: dict[int, int] = {}
+        self._copies: dict[int, list[int]] = {}
+        self._lost: dict[int, int] = {}
         self._made, self._first = [-1] * size, [-1] * size
         self._arcs: dict[int, bool] = {}
         self.tokens = list(alphabet)
@@ -66,41 +75,48 @@ class MergeAutomaton:
             self.tokens.append(merged)
             self._made[merged], self._first[merged] = step, left
             self.after[merged] = self.after[right]
-            self._copied_from.append(self.after[left])
-            self._lacks.append(right)
+            self._origin.setdefault(left, self.after[left])
+            self._copies.setdefault(left, []).append(len(self._born))
+            self._lost[left * size + right] = step
+            self.after[left] = len(self._born)
             self._born.append(step)
-            self.after[left] = len(self._born) - 1
+            self._family.append(left)
         self._arcs.clear()
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow in ``state``.
 
-        A state has what it was copied with, but for one arc; an arc made later is there if
-        the merged token's left part was.
+        A state has the arcs of the one it was copied from but for those that its family
+        has lost; an arc made later is there if the merged token's left part was.
         """
-        key = state * len(self.after) + token
+        size, born, made = len(self.after), self._born, self._made
+        key = state * size + token
         known = self._arcs.get(key)
         if known is None:
             known = True
-            while state or self._made[token] >= 0:
-                if self._born[state] <= self._made[token]:
+            while state or made[token] >= 0:
+                if born[state] <= made[token]:
                     token = self._first[token]
-                elif self._lacks[state] == token:
+                    continue
+                family = self._family[state]
+                if self._lost.get(family * size + token, born[state] + 1) <= born[state]:
                     known = False
                     break
-                else:
-                    state = self._copied_from[state]
-            if len(self._arcs) >= 4 * REMEMBERED_PIECES:
+                copies = self._copies[family]
+                earlier = bisect_right(copies, made[token], key=born.__getitem__)
+                state = copies[earlier - 1] if earlier else self._origin[family]
+            if len(self._arcs) >= REMEMBERED_PIECES:
                 self._arcs.clear()
             self._arcs[key] = known
         return known
 
 
 class _ByteState(dict):
-    """Byte -> next state. ``under_way`` holds (letters so far, state where the token
-    began); ``token`` is the one that the last byte completed, ``length`` its bytes."""
+    """Byte -> next state. ``token`` is the one that the last byte completed, ``length`` its
+    bytes. ``found`` holds it and, for each token under way, its letters so far (a node of
+    the spelling tree) and the state where it began."""
 
-    __slots__ = ("coder", "under_way", "token", "length")
+    __slots__ = ("coder", "found", "token", "length")
 
     def __missing__(self, byte: int) -> _ByteState:
         following = self[byte] = self.coder.follow(self, byte)
@@ -115,7 +131,7 @@ class _Pieces(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece.encode("utf-8")), np.int32).tobytes()
+        ids = array("i", self._encode(piece.encode("utf-8"))).tobytes()
         if len(piece) <= REMEMBERED_CHARACTERS:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
@@ -133,12 +149,11 @@ class AutomatonCoder:
                 or parsed["pre_tokenizer"]["add_prefix_space"] or model.get("ignore_merges") \
                 or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
             raise ValueError("only plain byte-level BPE files are supported")
-        letters, vocabulary = byte_letters(), model["vocab"]
+        vocabulary = model["vocab"]
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
-        self._labels = {token: bytes(map(letters.__getitem__, text)) for text, token in vocabulary.items()}
-        self._labels |= {token["id"]: token["content"].encode("utf-8") for token in added}
+        self._labels = labels_of(parsed)
         self._automaton = MergeAutomaton(
-            [vocabulary[letter] for letter in letters],
+            [vocabulary[letter] for letter in byte_letters()],
             [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
             max(vocabulary.values()) + 1)
         self._spell_out()
@@ -165,29 +180,31 @@ class AutomatonCoder:
         self._begin_tables()
 
     def _begin_tables(self) -> None:
-        self._states: dict[tuple, _ByteState] = {}
-        self._start = self._state(((0, 0),), -1)
+        self._states: dict[tuple[int, ...], _ByteState] = {}
+        self._start = self._state((-1, 0, 0))
 
-    def _state(self, under_way: tuple, token: int) -> _ByteState:
-        state = self._states.get((under_way, token))
+    def _state(self, found: tuple[int, ...]) -> _ByteState:
+        state = self._states.get(found)
         if state is None:
-            state = self._states[under_way, token] = _ByteState()
-            state.coder, state.under_way, state.token = self, under_way, token
-            state.length = len(self._labels[token]) if token >= 0 else 0
+            state = self._states[found] = _ByteState()
+            state.coder, state.found, state.token = self, found, found[0]
+            state.length = len(self._labels[found[0]]) if found[0] >= 0 else 0
         return state
 
     def follow(self, state: _ByteState, byte: int) -> _ByteState:
         """Spell every token under way one byte further."""
+        under_way = iter(state.found)
+        next(under_way)
         going_on, completed = [], -1
-        for node, origin in state.under_way:
+        for node, origin in zip(under_way, under_way, strict=False):
             node = self._next.get(node << 8 | byte, 0)
             if node:
                 token = self._ends[node]
                 if token >= 0 and self._automaton.has_arc(origin, token):
                     completed = token
                 if node in self._inner:
-                    going_on.append((node, origin))
-        return self._state((*going_on, (0, self._automaton.after[completed])), completed)
+                    going_on += (node, origin)
+        return self._state((completed, *going_on, 0, self._automaton.after[completed]))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece: run the table, then read the completed tokens backwards."""
@@ -221,13 +238,20 @@ class AutomatonCoder:
         return np.frombuffer(b"".join(self._whole[part] if k % 2 else b"".join(map(found, self.pieces(part)))
                                       for k, part in enumerate(parts)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The labels of the ids; unknown ids have none, and broken UTF-8 becomes U+FFFD."""
-        labels = self._labels
-        try:
-            return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
-        except KeyError:
-            return b"".join(labels.get(token, b"") for token in ids).decode("utf-8", "replace")
+
+def labels_of(parsed: dict) -> list[bytes]:
+    """The bytes that each token id of a tokenizer file stands for."""
+    letters, added = byte_letters(), parsed["added_tokens"]
+    texts = {token: bytes(map(letters.__getitem__, text)) for text, token in parsed["model"]["vocab"].items()}
+    texts |= {token["id"]: token["content"].encode("utf-8") for token in added}
+    return [texts.get(token, b"") for token in range(max(texts) + 1)]
+
+
+def decode_ids(labels: list[bytes], ids: list[int]) -> str:
+    """The labels of the ids; unknown ids have none, and broken UTF-8 becomes U+FFFD."""
+    if ids and not 0 <= min(ids) <= max(ids) < len(labels):
+        ids = [token for token in ids if 0 <= token < len(labels)]
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -248,6 +272,11 @@ def _coder(definition: str) -> AutomatonCoder:
     return AutomatonCoder(definition)
 
 
+@lru_cache(maxsize=2)
+def _labels(definition: str) -> list[bytes]:
+    return labels_of(json.loads(definition))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The 50k byte-level BPE file in a tokenizer folder (default: ``$TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -275,12 +304,14 @@ def encode(spark: SparkSession, definition: str, text: Column) -> Column:
 
 
 def decode(spark: SparkSession, definition: str, tokens: Column) -> Column:
-    """The text that token ids stand for; null ids count as none."""
+    """The text that token ids stand for; a null array counts as empty."""
     shared = spark.sparkContext.broadcast(definition)
 
     def run(column: pa.Array) -> pa.Array:
-        coder = _coder(shared.value)
-        return pa.array([coder.decode(value.as_py() or []) for value in column], pa.string())
+        labels = _labels(shared.value)
+        ids = column.values.to_numpy(zero_copy_only=False)
+        bounds = zip(column.offsets.to_pylist(), column.offsets.to_pylist()[1:], strict=False)
+        return pa.array([decode_ids(labels, ids[start:end].tolist()) for start, end in bounds], pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(tokens)
 

@@ -1,5 +1,6 @@
 """The merge automaton against the tokenizers library (texts made up for the tests)."""
 
+import json
 import random
 from hashlib import sha256
 
@@ -21,14 +22,15 @@ def definition():
 
 def test_ids_and_texts_equal_the_library(definition):
     library, coder, draw = Tokenizer.from_str(definition), automaton.AutomatonCoder(definition), random.Random(3)
+    labels = automaton.labels_of(json.loads(definition))
     parts = ["ab", " ", "the", "é", "ing", "\n", "12", "ion", "'s", "漢", "😀", "aaaa", "<|endoftext|>", *"etaoinshrdluTHE"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(5_000)] + [t for t in ODD_TEXTS if t]
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
         ids = coder.encode(text).tolist()
         assert ids == expected.ids
-        assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert automaton.decode_ids(labels, ids) == library.decode(ids, skip_special_tokens=False)
     broken = [draw.choices(range(50_300), k=5) for _ in range(2_000)]  # cut characters and unknown ids
-    assert [coder.decode(ids) for ids in broken] == library.decode_batch(broken, skip_special_tokens=False)
+    assert [automaton.decode_ids(labels, ids) for ids in broken] == library.decode_batch(broken, skip_special_tokens=False)
 
 
 def test_merges_keep_their_order():
@@ -65,4 +67,6 @@ def test_columns_of_odd_and_no_texts(spark, definition):
     found = docs.select("text", automaton.encode(spark, definition, F.col("text")).alias("ids"))
     back = found.select("text", automaton.decode(spark, definition, F.col("ids")).alias("back"))
     assert all(row.back == (row.text or "") for row in back.collect())
+    given = spark.createDataFrame([(None,), ([],), ([-1, 60_000],)], "ids array<int>")
+    assert [row[0] for row in given.select(automaton.decode(spark, definition, F.col("ids"))).collect()] == ["", "", ""]
     assert back.limit(0).count() == 0 and found.where("text IS NULL").first().ids == []
