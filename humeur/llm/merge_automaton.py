@@ -151,7 +151,7 @@ class AutomatonCoder:
             raise ValueError("only plain byte-level BPE files are supported")
         vocabulary = model["vocab"]
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
-        self._labels = labels_of(parsed)
+        self._labels = _labels(definition)
         self._automaton = MergeAutomaton(
             [vocabulary[letter] for letter in byte_letters()],
             [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
@@ -231,12 +231,15 @@ class AutomatonCoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; an added token's content counts as that token."""
+        return np.frombuffer(self.encoded(text), np.int32)
+
+    def encoded(self, text: str) -> bytes:
+        """The same ids as 32-bit integers in a row."""
         found = self._pieces.__getitem__
         if self._added is None or not self._added.search(text):
-            return np.frombuffer(b"".join(map(found, self.pieces(text))), np.int32)
-        parts = self._added.split(text)
-        return np.frombuffer(b"".join(self._whole[part] if k % 2 else b"".join(map(found, self.pieces(part)))
-                                      for k, part in enumerate(parts)), np.int32)
+            return b"".join(map(found, self.pieces(text)))
+        return b"".join(self._whole[part] if k % 2 else b"".join(map(found, self.pieces(part)))
+                        for k, part in enumerate(self._added.split(text)))
 
 
 def labels_of(parsed: dict) -> list[bytes]:
@@ -287,6 +290,11 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def _id_lists(data: bytearray, ends: list[int]) -> pa.Array:
+    ids = pa.Array.from_buffers(pa.int32(), len(data) // 4, [None, pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
 def encode(spark: SparkSession, definition: str, text: Column) -> Column:
     """Token ids of a text column, array<int>, by a tokenizer definition (its file's JSON).
 
@@ -295,10 +303,11 @@ def encode(spark: SparkSession, definition: str, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(definition)
 
     def run(column: pa.Array) -> pa.Array:
-        coder = _coder(shared.value)
-        ids = [coder.encode(value.as_py() or "") for value in column]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        coder, data, ends = _coder(shared.value), bytearray(), [0]
+        for value in column:
+            data += coder.encoded(value.as_py() or "")
+            ends.append(len(data) // 4)
+        return _id_lists(data, ends)
 
     return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
@@ -309,13 +318,29 @@ def decode(spark: SparkSession, definition: str, tokens: Column) -> Column:
 
     def run(column: pa.Array) -> pa.Array:
         labels = _labels(shared.value)
-        ids = column.values.to_numpy(zero_copy_only=False)
-        bounds = zip(column.offsets.to_pylist(), column.offsets.to_pylist()[1:], strict=False)
-        return pa.array([decode_ids(labels, ids[start:end].tolist()) for start, end in bounds], pa.string())
+        return pa.array([decode_ids(labels, value.values.to_pylist() if value.is_valid else []) for value in column], pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(tokens)
 
 
+def round_trip(spark: SparkSession, definition: str, text: Column) -> Column:
+    """A struct of ``tokens``, as ``encode`` gives them, and ``decoded``, as ``decode`` reads
+    them back, without the ids leaving the task in between."""
+    shared = spark.sparkContext.broadcast(definition)
+
+    def run(column: pa.Array) -> pa.Array:
+        coder, labels = _coder(shared.value), _labels(shared.value)
+        data, ends, texts = bytearray(), [0], []
+        for value in column:
+            ids = coder.encoded(value.as_py() or "")
+            data += ids
+            ends.append(len(data) // 4)
+            texts.append(decode_ids(labels, np.frombuffer(ids, np.int32).tolist()))
+        return pa.StructArray.from_arrays([_id_lists(data, ends), pa.array(texts, pa.string())], names=["tokens", "decoded"])
+
+    return F.arrow_udf(run, "tokens array<int>, decoded string").asNondeterministic()(text)
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the merge automaton, decode it, and give digests of both.
 
@@ -323,9 +348,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded_sha256, over the decoded text in UTF-8.
     """
     definition = read_definition(tokenizer_file())
-    encoded = read_corpus_table(spark, tables_dir, "documents").select(
-        "doc_id", encode(spark, definition, F.col("text")).alias("tokens"))
-    return encoded.select("doc_id", "tokens", decode(spark, definition, F.col("tokens")).alias("decoded")).select(
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", round_trip(spark, definition, F.col("text")).alias("found")).select("doc_id", "found.*")
+    return found.select(
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
