@@ -61,6 +61,10 @@ def matching_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return found
 
 
+EQUAL = 1e-9
+"""Scores that differ relatively by less are equal: the order of adding them up varies."""
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: ``source``, ``target``, ``weight``.
 
@@ -128,7 +132,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, tolerance: floa
         F.count_if("found.allow").alias("trust"), F.count_if(~F.col("found.allow")).alias("distrust"))
     scores = spread_trust(keep(host_links(read), "host-links"), seeds)
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    allowed = F.coalesce("found.allow", distrust <= tolerance * trust)
+    allowed = F.coalesce("found.allow", distrust <= tolerance * (1 + EQUAL) * trust)
     return (read.drop("html").join(scores, "host", "left")
             .select("page_id", "host", "path", "found.rule", F.when(allowed, "allow").otherwise("block").alias("verdict"),
                     trust.alias("trust"), distrust.alias("distrust")))
