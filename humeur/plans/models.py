@@ -197,14 +197,15 @@ def filter_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_french(posts, model).select("id", "text")
 
 
-def scored_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(id, text, createdAt, sentiment) of current archive posts kept as French."""
+def scored_archive(spark: SparkSession, tables_dir: str, *others: str) -> DataFrame:
+    """(id, text, createdAt, sentiment and ``others`` of the cells) of current archive posts
+    kept as French."""
     store = model_store(spark, tables_dir)
     language, sentiment = latest_model(store, LANGUAGE), latest_model(store, SENTIMENT)
-    current = resolve_archive(read_table(spark, tables_dir, "tweet_archive")).select("id", "text", "createdAt")
+    current = resolve_archive(read_table(spark, tables_dir, "tweet_archive")).select("id", "text", "createdAt", *others)
     french = keep_french(current.where(T.has_text(F.col("text"))), language)
     scored = with_sentiment(french, common.lexicon(spark, tables_dir), sentiment)
-    return scored.select("id", "text", "createdAt", "sentiment")
+    return scored.select("id", "text", "createdAt", "sentiment", *others)
 
 
 def score_archive(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -356,6 +357,26 @@ def net_opinion_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net.withColumn("change", F.when(follows, F.col("net_opinion") - F.lag("net_opinion").over(by_week)))
 
 
+def opinion_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and ISO week, how many authors hold each opinion and which one they held
+    the week before (``none`` if they did not write on the subject then).
+
+    An author's opinion is what more of their scored posts say, ``neutral`` if positive and
+    negative ones are equally many. Posts without an author or a time are left out.
+    """
+    week = week_start(utc_day(parse_created_at(F.col("createdAt"))))
+    scored = scored_archive(spark, tables_dir, "user_id").withColumn("week_start", week)
+    known = scored.where("week_start IS NOT NULL AND user_id NOT IN ('NAN', '0')")
+    balance = F.sum(F.when(F.col("sentiment") == 2.0, 1).when(F.col("sentiment") == 0.0, -1).otherwise(0))
+    opinion = F.when(balance > 0, "positive").when(balance < 0, "negative").otherwise("neutral")
+    held = (tag_subjects(known, common.subjects(spark, tables_dir))
+            .groupBy("subject_id", "week_start", "user_id").agg(opinion.alias("to_opinion")))
+    earlier = held.select("subject_id", F.date_add("week_start", 7).alias("week_start"), "user_id",
+                          F.col("to_opinion").alias("from_opinion"))
+    moves = held.join(earlier, ["subject_id", "week_start", "user_id"], "left").fillna("none", ["from_opinion"])
+    return moves.groupBy("subject_id", "week_start", "from_opinion", "to_opinion").agg(F.count(F.lit(1)).alias("authors"))
+
+
 def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each saved sentiment model's accuracy against the weak labels per ISO week in which the
     posts were created, to show when a model goes stale. Posts without a time are left out."""

@@ -5,7 +5,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -199,3 +199,25 @@ def test_net_opinion_daily_agrees_with_shares(spark, small):
         total = sum(per.values())
         assert got[k]["posts"] == total
         assert got[k]["net"] == pytest.approx((per.get(2.0, 0) - per.get(0.0, 0)) / total)
+
+
+def test_opinion_shift(spark, odd):
+    lex, lang, sent = lexicon(odd), latest(odd, "language"), latest(odd, "sentiment")
+    tracked = [(row["subject_id"], row["keywords"]) for row in rows(odd, "tracked_subjects")]
+    balance = defaultdict(int)
+    for cells in _expected_resolution(odd).values():
+        text, author, created = cells[3], cells[5], event_time(cells[0])
+        if author in (None, "NAN", "0") or created is None or not scoreable(text) or not is_french(text, lang):
+            continue
+        monday = created.date() - timedelta(created.weekday())
+        for subject_id, keywords in tracked:
+            if oracle.subject_match(text, keywords):
+                balance[subject_id, monday, author] += sentiment(text, lex, sent) - 1.0
+
+    def opinion(value):
+        return "none" if value is None else "positive" if value > 0 else "negative" if value < 0 else "neutral"
+
+    expected = Counter((subject_id, monday, opinion(balance.get((subject_id, monday - timedelta(7), author))), opinion(value))
+                       for (subject_id, monday, author), value in list(balance.items()))
+    assert {tuple(row)[:4]: row["authors"] for row in M.opinion_shift(spark, odd).collect()} == expected
+    assert len({moved[2:] for moved in expected}) > 4
