@@ -1,10 +1,9 @@
 """Compare saved sentiment models against the archive's weak labels.
 
 All models are scored in one pass: the examples are cleaned and hashed once (once per
-distinct bucket count), every model adds one prediction column, and the metrics are
-global aggregates over that wide table. Nothing is joined and the examples are never
-rescanned per model. The long form (one row per model and example) is an unpivot of the
-same table.
+distinct bucket count), and every example gets one array with the predictions of all
+models. The models' parameters stay in their table; each group of models enters the pass as
+the result of a subquery, so neither the plan nor the driver's Python grows with them.
 
 F1 here is micro-averaged, which for single-label predictions equals accuracy.
 """
@@ -16,79 +15,87 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from humeur.functions.sql_literals import string_array
 from humeur.operators.features import with_hashed_counts
-from humeur.operators.naive_bayes import NaiveBayesParams, predict
+from humeur.operators.naive_bayes import predictions
 from humeur.operators.parallelism import explode_rows
 
+MODELS_AT_ONCE = 1_000
+"""Models whose parameters form one value of a subquery (6 MB with 250 buckets and 3 classes)."""
 
-def _pred(i: int) -> str:
-    return f"prediction_{i}"
 
+def model_names(models: DataFrame) -> list[tuple[str, int]]:
+    """Path and bucket count of each model, by path, after a check of the parameters' sizes."""
+    fits = ((F.size("labels") == F.size("pi")) & (F.size("labels") == F.size("theta"))
+            & F.forall("theta", lambda t: F.size(t) == F.col("num_features")))
+    rows = models.select("model_path", "num_features", fits.alias("fits")).collect()
+    broken = sorted(r["model_path"] for r in rows if not r["fits"])
+    if broken:
+        raise ValueError(f"{broken[0]}: labels, pi, theta and num_features disagree in size")
+    return sorted((r["model_path"], r["num_features"]) for r in rows)
 
-def wide_predictions(examples: DataFrame, models: list[NaiveBayesParams], tokens: str = "tokens",
-                     others: Sequence[str] = ()) -> DataFrame:
-    """``examples`` (id, label, tokens and ``others``) plus one prediction column per model."""
-    df = examples
-    for n in sorted({m.num_features for m in models}):
+
+def with_predictions(examples: DataFrame, models: DataFrame, tokens: str = "tokens", others: Sequence[str] = (),
+                     at_once: int = MODELS_AT_ONCE) -> DataFrame:
+    """``examples`` (id, label, tokens and ``others``) with ``predictions``, an array of
+    (model_path, prediction) for all ``models``, by path."""
+    names = model_names(models)
+    df, sizes = examples, sorted({n for _, n in names})
+    for n in sizes:
         df = with_hashed_counts(df, tokens, n, out=f"features_{n}")
-    preds = [predict(F.col(f"features_{m.num_features}"), m).alias(_pred(i)) for i, m in enumerate(models)]
-    return df.select("id", "label", *others, *preds)
+    parameters = F.array_sort(F.collect_list(F.struct("model_path", "num_features", "labels", "pi", "theta")))
+    groups = {}
+    for start in range(0, len(names), at_once):
+        first, last = names[start][0], names[min(start + at_once, len(names)) - 1][0]
+        groups[f"models_{start}"] = models.where(F.col("model_path").between(first, last)).agg(parameters).scalar()
+    # Functions of arrays take no subqueries, but take columns that come from one.
+    df = df.select("*", *(group.alias(name) for name, group in groups.items()))
+    features = F.create_map(*[c for n in sizes for c in (F.lit(n), F.col(f"features_{n}"))])
+    none = F.array().cast("array<struct<model_path:string,prediction:double>>")
+    found = F.concat(none, *(predictions(features, F.col(name)) for name in groups))
+    return df.select("id", "label", *others, found.alias("predictions"))
+
+
+def long_predictions(predicted: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """One row per model and example: model_path, id, label, ``others``, prediction."""
+    exploded = predicted.select("id", "label", *others, explode_rows(F.col("predictions")).alias("m"))
+    return exploded.where(F.col("m").isNotNull()).select("m.model_path", "id", "label", *others, "m.prediction")
+
+
+def accuracy(predicted: DataFrame, models: DataFrame) -> DataFrame:
+    """model_path, examples, correct, f1 (= correct / examples, 0.0 without examples)."""
+    counts = long_predictions(predicted).groupBy("model_path").agg(
+        F.count(F.lit(1)).alias("examples"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    return models.select("model_path").join(counts, "model_path", "left").fillna(0, ["examples", "correct"]).withColumn(
+        "f1", F.coalesce(F.try_divide("correct", "examples"), F.lit(0.0)))
 
 
-def long_predictions(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
-    """One row per model and example: model_path, id, label, prediction."""
-    if not models:
-        return wide.select(F.lit(None).cast("string").alias("model_path"), "id", "label",
-                           F.lit(None).cast("double").alias("prediction")).where(F.lit(False))
-    entries = F.array(*[F.struct(F.lit(m.model_path).alias("model_path"), F.col(_pred(i)).alias("prediction"))
-                        for i, m in enumerate(models)])
-    exploded = wide.select("id", "label", explode_rows(entries).alias("m")).where(F.col("m").isNotNull())
-    return exploded.select(
-        F.col("m.model_path").alias("model_path"), "id", "label", F.col("m.prediction").alias("prediction"))
+def accuracy_by(predicted: DataFrame, key: str) -> DataFrame:
+    """model_path, ``key``, examples, correct and accuracy, for each value of ``key``."""
+    return (long_predictions(predicted, [key]).groupBy("model_path", key)
+            .agg(F.count(F.lit(1)).alias("examples"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("examples")))
 
 
-def accuracy(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
-    """model_path, examples, correct, f1 (= correct / examples, 0.0 without examples)."""
-    spark = wide.sparkSession
-    if not models:
-        return spark.createDataFrame([], "model_path string, examples bigint, correct bigint, f1 double")
-    sums = wide.agg(F.count(F.lit(1)).alias("examples"),
-                    *[F.count_if(F.col(_pred(i)) == F.col("label")).alias(f"c{i}") for i in range(len(models))])
-    entries = F.array(*[F.struct(F.lit(m.model_path).alias("model_path"), F.col(f"c{i}").alias("correct"))
-                        for i, m in enumerate(models)])
-    out = sums.select("examples", F.explode(entries).alias("m"))
-    return out.select(F.col("m.model_path").alias("model_path"), "examples",
-                      F.col("m.correct").alias("correct"),
-                      F.coalesce(F.try_divide(F.col("m.correct"), F.col("examples")), F.lit(0.0)).cast("double").alias("f1"))
-
-
-def accuracy_by(wide: DataFrame, models: list[NaiveBayesParams], key: str) -> DataFrame:
-    """model_path, ``key``, examples, correct and accuracy, for each value of ``key``."""
-    if not models:
-        return wide.select(F.lit("").alias("model_path"), key, F.lit(0).cast("bigint").alias("examples"),
-                           F.lit(0).cast("bigint").alias("correct"), F.lit(0.0).alias("accuracy")).where(F.lit(False))
-    sums = wide.groupBy(key).agg(F.count(F.lit(1)).alias("examples"), F.array(
-        *[F.struct(F.lit(m.model_path).alias("model_path"), F.count_if(F.col(_pred(i)) == F.col("label")).alias("correct"))
-          for i, m in enumerate(models)]).alias("models"))
-    return sums.select(key, "examples", F.explode("models").alias("m")).select(
-        "m.model_path", key, "examples", "m.correct", (F.col("m.correct") / F.col("examples")).alias("accuracy"))
-
-
-def agreement(wide: DataFrame, models: list[NaiveBayesParams]) -> DataFrame:
-    """For each pair of models (a < b by path): examples and the share predicted alike."""
-    spark = wide.sparkSession
-    index = {m.model_path: i for i, m in enumerate(models)}
-    pairs = [(a, b) for a in sorted(index) for b in sorted(index) if a < b]
-    if not pairs:
-        return spark.createDataFrame([], "model_a string, model_b string, examples bigint, agreement double")
-    sums = wide.agg(F.count(F.lit(1)).alias("examples"),
-                    *[F.count_if(F.col(_pred(index[a])) == F.col(_pred(index[b]))).alias(f"a{k}")
-                      for k, (a, b) in enumerate(pairs)])
-    entries = F.array(*[F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"a{k}").alias("same"))
-                        for k, (a, b) in enumerate(pairs)])
-    out = sums.select("examples", F.explode(entries).alias("p"))
-    return out.select("p.model_a", "p.model_b", "examples",
-                      F.coalesce(F.try_divide(F.col("p.same"), F.col("examples")), F.lit(0.0)).cast("double").alias("agreement"))
+def agreement(predicted: DataFrame, models: DataFrame) -> DataFrame:
+    """For each pair of models (a < b by path): examples and the share predicted alike.
+
+    Examples that all models predict in the same way are counted first, and pairs are then
+    compared once for each such pattern. Without examples the share is 0.0.
+    """
+    paths = [path for path, _ in model_names(models)]
+    names = string_array(paths)
+    pattern = F.transform("predictions", lambda p: p["prediction"])
+    patterns = predicted.groupBy(pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("n"))
+    # A pattern that no example counts for brings in every pair, also without examples.
+    patterns = patterns.union(predicted.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), len(paths)), F.lit(0)))
+    firsts = patterns.select("pattern", "n", F.posexplode_outer("pattern").alias("a", "prediction"))
+    later = F.slice("pattern", F.col("a") + 2, F.size("pattern"))
+    pairs = firsts.select("a", "prediction", "n", F.posexplode_outer(later).alias("after", "other"))
+    return (pairs.where("after IS NOT NULL").groupBy("a", (F.col("a") + F.col("after") + 1).alias("b"))
+            .agg(F.sum("n").alias("examples"), F.sum(F.when(F.col("prediction") == F.col("other"), F.col("n")).otherwise(0)).alias("same"))
+            .select(F.get(names, F.col("a")).alias("model_a"), F.get(names, F.col("b")).alias("model_b"), "examples",
+                    F.coalesce(F.try_divide("same", "examples"), F.lit(0.0)).alias("agreement")))
 
 
 def confusion(long: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from humeur.functions.sql_literals import double_array
 
 # Largest classes x buckets parameter block bound into a plan.
 MAX_PARAMETERS = 2_000_000
-MAX_MODELS = 1_000
 
 REGISTRY_COLUMNS = ("model_path", "task", "saved_at", "num_features", "smoothing", "labels", "pi", "theta")
 
@@ -66,15 +65,6 @@ class NaiveBayesParams:
                 "labels": list(self.labels), "pi": list(self.pi), "theta": [list(t) for t in self.theta]}
 
 
-def load_models(model_store: DataFrame, task: str) -> list[NaiveBayesParams]:
-    """Every model of ``task``, ordered by path, after a count check."""
-    rows = (model_store.where(F.col("task") == task).select(*REGISTRY_COLUMNS)
-            .limit(MAX_MODELS + 1).collect())
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} {task} models; evaluate them in groups")
-    return sorted((NaiveBayesParams.from_row(r) for r in rows), key=lambda m: m.model_path)
-
-
 def latest_model(model_store: DataFrame, task: str) -> NaiveBayesParams:
     """The ``task`` model with the latest ``saved_at`` (greatest path on a tie)."""
     rows = (model_store.where(F.col("task") == task).select(*REGISTRY_COLUMNS)
@@ -103,6 +93,26 @@ def predict(features: Column, model: NaiveBayesParams) -> Column:
     return F.element_at(labels, best.cast("int"))
 
 
+def predictions(features: Column, models: Column) -> Column:
+    """``array<struct<model_path, prediction>>``: what each of ``models`` predicts.
+
+    ``models`` is an array of structs with the parameters of a model each; ``features`` maps
+    bucket counts to features. Scores and ties are those of ``predict``.
+    """
+    def scored(known: Column, m: Column) -> Column:
+        counts = F.element_at(known, m["num_features"])
+        scores = F.transform(m["theta"], lambda theta, c: F.get(m["pi"], c) + F.aggregate(
+            counts, F.lit(0.0), lambda acc, f: acc + f["count"] * F.element_at(theta, f["bucket"] + 1)))
+        return F.struct(m["model_path"].alias("model_path"), m["labels"].alias("labels"), scores.alias("scores"))
+
+    # As elements of an array, features and models are computed once a row, not once a model.
+    inputs = F.array(F.struct(features.alias("features"), models.alias("models")))
+    found = F.flatten(F.transform(inputs, lambda row: F.transform(row["models"], lambda m: scored(row["features"], m))))
+    return F.transform(found, lambda m: F.struct(
+        m["model_path"].alias("model_path"),
+        F.element_at(m["labels"], F.array_position(m["scores"], F.array_max(m["scores"])).cast("int")).alias("prediction")))
+
+
 def fit(examples: DataFrame, features: str, label: str, num_features: int, smoothing: float = 1.0,
         model_path: str = "", task: str = "sentiment", saved_at: datetime | None = None
         ) -> tuple[NaiveBayesModel, NaiveBayesParams]:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from humeur.functions import text as T
 from humeur.functions.lexicon import Lexicon
+from humeur.functions.posts import box_centre
 from humeur.functions.times import parse_created_at, utc_day, week_start
 from humeur.operators import evaluation as E
 from humeur.operators.archive import archive_texts, resolve_archive
 from humeur.operators.classify import keep_french, with_sentiment
 from humeur.operators.features import hash_vector
-from humeur.operators.naive_bayes import fit, latest_model, load_models
+from humeur.operators.naive_bayes import fit, latest_model
 from humeur.operators.scoring import with_scores
 from humeur.operators.subjects import tag_subjects
 from humeur.operators.tuning import cross_validate, with_candidate_features
@@ -168,6 +169,23 @@ WHERE a.created IS NOT NULL GROUP BY 1, 2
 """
 
 
+_NUMBER_SQL = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_POINT_SQL = rf"^Latitude_(\d+) :({_NUMBER_SQL}),Longitude_(\d+) :({_NUMBER_SQL})$"
+OPINION_MAP_SQL = f"""
+WITH scored AS {french_scored_sql(f'({SCAN_ARCHIVE_TEXT_SQL})')},
+points AS (SELECT id, regexp_extract(piece, '{_POINT_SQL}', ['i', 'lat', 'j', 'lon']) AS p
+           FROM (SELECT id, unnest(string_split(boundingBoxCoordinates, ';')) AS piece FROM ({RESOLVE_ARCHIVE_SQL}))),
+numbers AS (SELECT id, CAST(p.lat AS DOUBLE) AS lat, CAST(p.lon AS DOUBLE) AS lon FROM points WHERE p.i <> '' AND p.i = p.j),
+centres AS (SELECT id, CAST(floor((min(lat) + max(lat)) / 2) AS INT) AS lat, CAST(floor((min(lon) + max(lon)) / 2) AS INT) AS lon
+            FROM numbers GROUP BY id),
+placed AS (SELECT c.lat, c.lon, s.sentiment, {subject_tokens_sql('s.text')} AS tokens FROM scored s JOIN centres c ON c.id = s.id)
+SELECT s.subject_id, p.lat, p.lon, count(*) AS posts, count(*) FILTER (WHERE p.sentiment = 2.0) AS positive,
+       count(*) FILTER (WHERE p.sentiment = 0.0) AS negative,
+       (count(*) FILTER (WHERE p.sentiment = 2.0) - count(*) FILTER (WHERE p.sentiment = 0.0)) / count(*) AS net_opinion
+FROM placed p, tracked_subjects s WHERE {SUBJECT_MATCH_SQL} GROUP BY ALL
+"""
+
+
 def sentiment_examples(texts: DataFrame, lexicon: Lexicon, *others: str) -> DataFrame:
     """(id, label, tokens and ``others``): weak label and cleaned words of each (id, text) row."""
     df = with_scores(texts, lexicon)
@@ -217,26 +235,25 @@ def score_archive(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(out)
 
 
-def _models_and_wide(spark: SparkSession, tables_dir: str):
-    models = load_models(model_store(spark, tables_dir), SENTIMENT)
-    wide = E.wide_predictions(archive_examples(spark, tables_dir), models)
-    return models, wide
+def _sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_store(spark, tables_dir).where(F.col("task") == SENTIMENT)
+
+
+def _predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.with_predictions(archive_examples(spark, tables_dir), _sentiment_models(spark, tables_dir))
 
 
 def score_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archive example predicted by every saved sentiment model."""
-    models, wide = _models_and_wide(spark, tables_dir)
-    return E.long_predictions(wide, models)
+    return E.long_predictions(_predicted(spark, tables_dir))
 
 
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models, wide = _models_and_wide(spark, tables_dir)
-    return E.accuracy(wide, models)
+    return E.accuracy(_predicted(spark, tables_dir), _sentiment_models(spark, tables_dir))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models, wide = _models_and_wide(spark, tables_dir)
-    return E.confusion(E.long_predictions(wide, models))
+    return E.confusion(score_all_models(spark, tables_dir))
 
 
 def class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,18 +265,15 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models, wide = _models_and_wide(spark, tables_dir)
-    return E.agreement(wide, models)
+    return E.agreement(_predicted(spark, tables_dir), _sentiment_models(spark, tables_dir))
 
 
 def select_best_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate every saved sentiment model and record the best one (a one-row table)."""
-    models = load_models(model_store(spark, tables_dir), SENTIMENT)
-    if not models:
+    if _sentiment_models(spark, tables_dir).isEmpty():
         raise LookupError("no sentiment model in the registry: nothing to select")
-    wide = E.wide_predictions(archive_examples(spark, tables_dir), models)
     out = output_dir or job_folder(spark, "best_model")
-    E.best(E.accuracy(wide, models)).write.mode("errorifexists").parquet(out)
+    E.best(model_accuracy(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -377,12 +391,26 @@ def opinion_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves.groupBy("subject_id", "week_start", "from_opinion", "to_opinion").agg(F.count(F.lit(1)).alias("authors"))
 
 
+def opinion_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and cell of one degree, how many scored French archive posts come from
+    there, how many are positive and negative, and the net opinion.
+
+    A post lies at the centre of its place's box; posts without a readable box are left out.
+    """
+    placed = scored_archive(spark, tables_dir, "boundingBoxCoordinates").withColumn("centre", box_centre(F.col("boundingBoxCoordinates")))
+    cells = (placed.withColumns({side: F.floor(F.col(f"centre.{side}")).try_cast("int") for side in ("lat", "lon")})
+             .where("lat IS NOT NULL AND lon IS NOT NULL").select("text", "sentiment", "lat", "lon"))
+    return (tag_subjects(cells, common.subjects(spark, tables_dir)).groupBy("subject_id", "lat", "lon")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("sentiment") == 2.0).alias("positive"),
+                 F.count_if(F.col("sentiment") == 0.0).alias("negative"))
+            .withColumn("net_opinion", (F.col("positive") - F.col("negative")) / F.col("posts")))
+
+
 def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each saved sentiment model's accuracy against the weak labels per ISO week in which the
     posts were created, to show when a model goes stale. Posts without a time are left out."""
     texts = archive_texts(read_table(spark, tables_dir, "tweet_archive"), "createdAt")
     week = week_start(utc_day(parse_created_at(F.col("createdAt"))))
     dated = texts.select("id", "text", week.alias("week_start")).where(F.col("week_start").isNotNull())
-    models = load_models(model_store(spark, tables_dir), SENTIMENT)
     examples = sentiment_examples(dated, common.lexicon(spark, tables_dir), "week_start")
-    return E.accuracy_by(E.wide_predictions(examples, models, others=["week_start"]), models, "week_start")
+    return E.accuracy_by(E.with_predictions(examples, _sentiment_models(spark, tables_dir), others=["week_start"]), "week_start")

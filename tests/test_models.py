@@ -139,3 +139,29 @@ def test_select_best_model_needs_models(spark, small, tmp_path):
     empty.write.parquet(str(folder / "model_store.parquet"))
     with pytest.raises(LookupError):
         Q.select_best_model(spark, str(folder))
+
+
+def test_models_in_groups(spark, small):
+    store = Q.model_store(spark, small).where("task = 'sentiment'")
+    examples = Q.archive_examples(spark, small).limit(200).persist()
+    whole = Counter(map(tuple, E.long_predictions(E.with_predictions(examples, store)).collect()))
+    grouped = E.with_predictions(examples, store, at_once=2)
+    assert Counter(map(tuple, E.long_predictions(grouped).collect())) == whole
+    by_model = {}
+    for path, post, _, prediction in whole:
+        by_model.setdefault(path, {})[post] = prediction
+    expected = {(a, b): sum(by_model[a][k] == by_model[b][k] for k in by_model[a]) / len(by_model[a])
+                for a in by_model for b in by_model if a < b}
+    found = {(row["model_a"], row["model_b"]): row["agreement"] for row in E.agreement(grouped, store).collect()}
+    assert found == pytest.approx(expected)
+    none = E.with_predictions(examples.limit(0), store)
+    assert {tuple(row)[2:] for row in E.agreement(none, store).collect()} == {(0, 0.0)}
+    assert {(row["examples"], row["f1"]) for row in E.accuracy(none, store).collect()} == {(0, 0.0)}
+    assert E.long_predictions(E.with_predictions(examples, store.limit(0))).count() == 0
+    examples.unpersist()
+
+
+def test_models_with_broken_parameters_are_refused(spark, small):
+    store = Q.model_store(spark, small).withColumn("pi", F.slice("pi", 1, 1))
+    with pytest.raises(ValueError, match="disagree in size"):
+        E.model_names(store)

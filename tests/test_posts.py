@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from humeur.functions.posts import format_bounding_box
+from humeur.functions.posts import box_centre, format_bounding_box
 from humeur.plans import posts as Q
 from humeur.sources.schema import POST
 from tests import oracle
@@ -96,3 +96,12 @@ def test_late_deliveries(spark, small):
             expected[(r["id"], int(lag // 1))] += 1
     got = Counter((r["id"], r["lag_seconds"]) for r in Q.late_deliveries(spark, small).collect())
     assert got == expected
+
+
+def test_box_centre(spark):
+    # made-up cells; pieces that are no points are ignored
+    cases = [("Latitude_0 :-1.5,Longitude_0 :2.0;Latitude_1 :3.5,Longitude_1 :-4.0E-1", (1.0, 0.8)),
+             ("Latitude_0 :null,Longitude_0 :2.0;Latitude_1 :7,Longitude_1 :8", (7.0, 8.0)),
+             ("Latitude_0 :1.0,Longitude_1 :2.0", None), ("Latitude_0 :1.0,Longitude_0 :2.0\n", None), ("NAN", None), ("", None), (None, None)]
+    found = spark.createDataFrame([(k, cell) for k, (cell, _) in enumerate(cases)], "k int, cell string").orderBy("k")
+    assert [row[0] and tuple(row[0]) for row in found.select(box_centre(F.col("cell"))).collect()] == [centre for _, centre in cases]
