@@ -28,6 +28,9 @@ WORDLIST_KINDS = (STOPWORDS, PREFIXES)
 # Largest lexicon bound into a plan as a literal.
 MAX_LEXICON_ROWS = 100_000
 
+# Up to this many terms it is faster to search a text for each of them.
+FEW_TERMS = 100
+
 HIT_TYPE = "array<struct<kind:string,ord:int,word:string,weight:float,signed:float>>"
 
 
@@ -96,20 +99,43 @@ def terms_literal(terms: Sequence[Term]) -> Column:
     return F.expr(f"array({', '.join(_term_sql(t) for t in terms)})")
 
 
+def _find_each(column: str, terms: Sequence[Term]) -> str:
+    """Search the text for one term after the other: a compiled ``contains`` for each (a byte
+    search, exact per code point in UTF-8), inside whole-stage code generation."""
+    cases = ", ".join(f"CASE WHEN contains({column}, {sql_string(t.word)}) THEN {_term_sql(t)} END" for t in terms)
+    return f"array_compact(array({cases}))"
+
+
+def _find_by_first_character(column: str, terms: Sequence[Term]) -> str:
+    """Search the text only for terms that start with one of its characters.
+
+    The characters are looked up in a hash set, so a text without any costs the same for
+    every size of the lexicon.
+    """
+    by_first: dict[str, list[Term]] = {}
+    for t in terms:
+        by_first.setdefault(t.word[0], []).append(t)
+    firsts = ", ".join(map(sql_string, by_first))
+    groups = ", ".join(f"named_struct('first', {sql_string(first)}, 'terms', array({', '.join(map(_term_sql, own))}))"
+                       for first, own in by_first.items())
+    found = f"filter(array_distinct(split({column}, '')), c -> c IN ({firsts}))"
+    near = f"flatten(transform({found}, c -> filter(array({groups}), g -> g.first = c)[0].terms))"
+    return f"array_sort(filter({near}, t -> contains({column}, t.word)))"
+
+
 def find_terms(text: str, terms: Sequence[Term]) -> Column:
-    """Lexicon rows whose (non-empty) term occurs in column ``text``, in list order; null
-    for null text.
+    """Lexicon rows of one kind whose (non-empty) term occurs in column ``text``, in list
+    order; null for null text.
 
     Presence, not frequency: a term repeated in the text is listed once; a term listed in
-    two rows is listed twice. Each test is a compiled ``contains`` (a byte search, exact per
-    code point in UTF-8), so the whole lookup stays inside whole-stage code generation.
+    two rows is listed twice.
     """
     column = quoted_name(text)
-    if not terms or not any(t.word for t in terms):
+    terms = [t for t in terms if t.word]
+    if not terms:
         return F.expr(f"CASE WHEN {column} IS NOT NULL THEN CAST(array() AS {HIT_TYPE}) END")
-    cases = ", ".join(f"CASE WHEN contains({column}, {sql_string(t.word)}) THEN {_term_sql(t)} END"
-                      for t in terms if t.word)
-    return F.expr(f"CASE WHEN {column} IS NOT NULL THEN array_compact(array({cases})) END")
+    find = _find_each if len(terms) <= FEW_TERMS else _find_by_first_character
+    return F.expr(f"CASE WHEN {column} IS NOT NULL THEN {find(column, terms)} END")
 
 
 def replace_each(text: Column, words: Column) -> Column:

@@ -1,10 +1,12 @@
 """Documented edge cases on small rows built here."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from humeur.functions import text as T
-from humeur.functions.lexicon import Lexicon
+from humeur.functions.lexicon import FEW_TERMS, Lexicon, Term, find_terms
 from humeur.operators.cleaning import annotate_text
 from humeur.operators.scoring import with_scores
 
@@ -105,3 +107,18 @@ def test_nfc_paths_agree(spark, odd):
         want = None if r["text"] is None else unicodedata.normalize("NFC", r["text"])
         assert r["a"] == r["b"] == want
         assert r["c"] == r["d"] == [want]
+
+
+def test_large_lexicon_finds_what_a_plain_search_finds(spark):
+    # made-up terms and texts: terms of one to three characters that begin alike
+    letters = [chr(0x1F600 + k) for k in range(12)] + [":", ")", "\\", "'", "é"]
+    random = Random(4)
+    words = ["".join(random.choices(letters, k=random.randint(1, 3))) for _ in range(3 * FEW_TERMS)] + [""]
+    terms = [Term("emojis", k, word, 0.5, 0.25) for k, word in enumerate(words)]
+    texts = [None, "", " "] + ["".join(random.choices([*letters, " ", "a"], k=random.randint(1, 40))) for _ in range(80)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("text", find_terms("text", terms).alias("hits"))
+    for text, hits in df.collect():
+        if text is None:
+            assert hits is None
+        else:
+            assert [hit["ord"] for hit in hits] == [k for k, word in enumerate(words) if word and word in text]
