@@ -71,7 +71,9 @@ def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
     after = np.concatenate((found[1:] > 0, [False]))
     after[offsets[1:-1] - 1] = False
     folded = np.where((found == 0) & (other > 0) & after, other, found)
-    starts = (folded > 0) & (np.concatenate(([0], folded[:-1])) == 0)
+    before = np.concatenate(([0], folded))
+    before[offsets[:-1]] = 0  # a text's first letter starts a word, whatever text lies before it
+    starts = (folded > 0) & (before[:-1] == 0)
     folded[folded == 0] = 32
     whole = folded.tobytes().decode("utf-32-le")
     return [f" {whole[a:b]} " for a, b in zip(offsets, offsets[1:], strict=False)], text_sums(starts, offsets)
@@ -162,7 +164,7 @@ def learn_lexicon(sample: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) ->
     seen = F.col("toxic") + F.col("clean")
     gain = (F.col("toxic") * F.log(F.col("toxic") / seen / rate)
             + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / (1 - rate))).otherwise(0.0))
-    counted = counted.where(seen >= LEAST_SEEN)
+    counted = keep(counted.where(seen >= LEAST_SEEN), "toxic-terms")
     terms = counted.count()
     chosen = (counted.where((F.col("toxic") > 0) & (F.col("toxic") / seen > 0.5))
               .select("term", weight.alias("weight"), gain.alias("gain"))
