@@ -177,8 +177,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                         max_documents: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with their own columns."""
     model = fit_quality_model(labelled_sample(docs, labels, "quality", max_documents))
-    sites = docs.select(F.col("source").alias("host"), F.col("lang").alias("path"), "text")
-    rates = site_rates(sites.select("host", "path", evidence_of(spark, model, F.col("text")).alias("evidence")), model.base)
     wrapped = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("source").alias("host"),
                           F.col("lang").alias("path"), evidence_of(spark, model, F.col("text")).alias("evidence"))
+    wrapped = keep(wrapped, "evidence")
+    rates = site_rates(wrapped.select("host", "path", "evidence"), model.base)
     return _with_rates(wrapped, rates).where(F.col("score") >= threshold).select("row.*")
