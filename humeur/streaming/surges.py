@@ -7,12 +7,16 @@ subject and day, which are small, and publishes the alerts that they raise, corr
 withdraw. A replayed micro-batch starts from the same state and the same totals, so it
 writes the same rows again, and readers take one copy.
 
+The totals are dealt out by subject, to one task per thousand subjects. Each task adds them up
+once, so its memory does not depend on how many partitions the posts are spread over.
+
 The state holds every post ever seen, since a correction may come at any time: run the job
 with the RocksDB state store (as ``build_session`` sets it) so that it lives on disk.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +33,7 @@ from humeur.streaming.common import AVAILABLE_NOW, Trigger, run_until_done, writ
 
 FACTOR = 2.0
 WEEK = 7
+SUBJECTS_PER_TASK = 1000
 COUNTED = "offset bigint, partition int, day int, subjects string"
 CHANGE = "subject_id bigint, day int, change int"
 TOTALS = "subject_id bigint, day int, posts bigint, batch_id bigint"
@@ -85,13 +90,15 @@ def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def totals_until(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Posts per subject and day after all micro-batches, or those before ``batch_id``."""
+def totals_until(spark: SparkSession, out_dir: str, batch_id: int | None = None, tasks: int = 1) -> DataFrame:
+    """Posts per subject and day after all micro-batches, or those before ``batch_id``, dealt
+    out to ``tasks`` tasks by subject."""
     written = _written(spark, f"{out_dir}/totals", TOTALS)
     if batch_id is not None:
         written = written.where(F.col("batch_id") < batch_id)
     newest = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == F.lit(newest)).select("subject_id", "day", "posts").distinct()
+    totals = written.where(F.col("batch_id") == F.lit(newest)).select("subject_id", "day", "posts")
+    return totals.repartition(tasks, "subject_id").distinct()
 
 
 def run_surge_alerts(stream: DataFrame, subjects: list[Subject], out_dir: str, checkpoint: str,
@@ -102,19 +109,20 @@ def run_surge_alerts(stream: DataFrame, subjects: list[Subject], out_dir: str, c
     """
     changes = counted_lines(stream, subjects).groupBy("id").applyInPandasWithState(
         correct_counts, CHANGE, COUNTED, "update", GroupStateTimeout.NoTimeout)
+    tasks = math.ceil(max(1, len(subjects)) / SUBJECTS_PER_TASK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = totals_until(spark, out_dir, batch_id)
-        changed = batch.select("subject_id", "day", F.col("change").cast("bigint").alias("posts"))
-        now = before.unionByName(changed).groupBy("subject_id", "day").agg(F.sum("posts").alias("posts"))
-        write_batch(now.coalesce(1), f"{out_dir}/totals", batch_id)  # the only use of the batch
+        before = totals_until(spark, out_dir, batch_id, tasks)
+        changed = batch.groupBy("subject_id", "day").agg(F.sum("change").alias("posts"))  # the only use of the batch
+        now = before.unionByName(changed).repartition(tasks, "subject_id").groupBy("subject_id", "day").agg(F.sum("posts").alias("posts"))
+        write_batch(now, f"{out_dir}/totals", batch_id)
         old = surges(before, factor).select("subject_id", "day", F.struct("posts", "baseline").alias("old"))
-        new = surges(totals_until(spark, out_dir, batch_id + 1), factor).select(
+        new = surges(totals_until(spark, out_dir, batch_id + 1, tasks), factor).select(
             "subject_id", "day", F.struct("posts", "baseline").alias("new"))
         messages = old.join(new, ["subject_id", "day"], "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
             "subject_id", "day", "new.posts", "new.baseline", F.col("new").isNotNull().alias("raised"))
-        write_batch(messages.coalesce(1), f"{out_dir}/alerts", batch_id)
+        write_batch(messages.repartition(tasks, "subject_id"), f"{out_dir}/alerts", batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     run_until_done(trigger.apply(writer).start())
