Surge alerts: keep each post's state as plain rows, not in a pandas frame

Symptom: subject_surge_alerts spent nearly all its CPU time in Python, about 2 ms for every post of the feed.
Evidence: over 118,566 feed lines, the stage that keeps the posts' state took 261 of 291 task seconds; applyInPandasWithState builds several pandas objects for each post, and most posts come once.
Fix: the same state and the same corrections now run in transformWithState, which hands over plain rows; the job itself puts its state in RocksDB, which that needs. Checkpoints of the older form can't be continued.
Effect: at 1 GB of input CPU 3162 -> 1535 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 17624 -> 6952 s, shuffle 0.20 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 3340 -> 1458 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "humeur", master: str | None = None,
@@ -22,8 +26,7 @@ def build_session(app_name: str = "humeur", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config(STATE_STORE_CONF, ROCKSDB)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
@@ -33,6 +36,18 @@ def build_session(app_name: str = "humeur", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their state in RocksDB, whatever the session's
+    state store is; a query takes its settings over when it starts."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

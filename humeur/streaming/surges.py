@@ -10,8 +10,9 @@ writes the same rows again, and readers take one copy.
 The totals are dealt out by subject, to one task per thousand subjects. Each task adds them up
 once, so its memory does not depend on how many partitions the posts are spread over.
 
-The state holds every post ever seen, since a correction may come at any time: run the job
-with the RocksDB state store (as ``build_session`` sets it) so that it lives on disk.
+The state holds every post ever seen, since a correction may come at any time, so the job keeps
+it on disk, in the RocksDB state store. Tasks read and write one post's state at a time, as plain
+rows: most posts come once, and a pandas frame for each would cost far more than the work on it.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.utils import AnalysisException
 
 from humeur.functions.keywords import text_tokens
 from humeur.functions.times import parse_created_at, utc_day
 from humeur.operators.subjects import Subject, matched_subject_ids
+from humeur.session import state_on_disk
 from humeur.sources.feed import with_parsed
 from humeur.streaming.common import AVAILABLE_NOW, Trigger, run_until_done, write_batch
 
@@ -52,24 +53,31 @@ def counted_lines(feed: DataFrame, subjects: list[Subject]) -> DataFrame:
 
 
 def _entries(day: int | None, subjects: str | None) -> set[tuple[int, int]]:
-    return {(int(subject), int(day)) for subject in subjects.split(",")} if subjects and day is not None else set()
+    return {(int(subject), day) for subject in subjects.split(",")} if subjects and day is not None else set()
 
 
-def correct_counts(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class CorrectCounts(StatefulProcessor):
     """What a post's new lines change in the counts; the line of the greatest offset holds."""
-    before = state.get if state.exists else (-1, -1, None, None)
-    latest = before
-    for batch in lines:
-        for offset, partition, day, subjects in zip(batch["offset"], batch["partition"], batch["day"], batch["subjects"], strict=True):
-            if (offset, partition) > tuple(latest[:2]):
-                latest = (int(offset), int(partition), None if pd.isna(day) else int(day), subjects)
-    if latest is before:
-        return
-    state.update(latest)
-    old, new = _entries(*before[2:]), _entries(*latest[2:])
-    changes = [(*entry, -1) for entry in old - new] + [(*entry, 1) for entry in new - old]
-    if changes:
-        yield pd.DataFrame(changes, columns=["subject_id", "day", "change"])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._counted = handle.getValueState("counted", COUNTED)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = self._counted.get() or (-1, -1, None, None)
+        latest = before
+        for row in rows:
+            if row["offset"] is not None and (row["offset"], row["partition"]) > latest[:2]:
+                latest = (row["offset"], row["partition"], row["day"], row["subjects"])
+        if latest is before:
+            return
+        self._counted.update(latest)
+        old, new = _entries(*before[2:]), _entries(*latest[2:])
+        for entries, change in ((old - new, -1), (new - old, 1)):
+            for subject_id, day in entries:
+                yield Row(subject_id=subject_id, day=day, change=change)
+
+    def close(self) -> None:
+        pass
 
 
 def surges(totals: DataFrame, factor: float = FACTOR) -> DataFrame:
@@ -107,8 +115,7 @@ def run_surge_alerts(stream: DataFrame, subjects: list[Subject], out_dir: str, c
 
     Messages in ``alerts`` are raised (new, or with other numbers) or withdrawn.
     """
-    changes = counted_lines(stream, subjects).groupBy("id").applyInPandasWithState(
-        correct_counts, CHANGE, COUNTED, "update", GroupStateTimeout.NoTimeout)
+    changes = counted_lines(stream, subjects).groupBy("id").transformWithState(CorrectCounts(), CHANGE, "update", "none")
     tasks = math.ceil(max(1, len(subjects)) / SUBJECTS_PER_TASK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +132,9 @@ def run_surge_alerts(stream: DataFrame, subjects: list[Subject], out_dir: str, c
         write_batch(messages.repartition(tasks, "subject_id"), f"{out_dir}/alerts", batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    run_until_done(trigger.apply(writer).start())
+    with state_on_disk(stream.sparkSession):
+        query = trigger.apply(writer).start()
+    run_until_done(query)
 
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
