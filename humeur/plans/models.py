Opinion shifts: look up the week before with a window, so that the archive is scored once

Symptom: opinion_shift spent twice the CPU time that scoring the archive takes.
Evidence: its plan joined the authors' opinions with themselves, and two stages of 37 and 38 task seconds read the same 196,527 posts and scored them alike.
Fix: each author's earlier opinion on a subject now comes from the row before in a window over their weeks; rows count only if they are one week apart, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 530 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4987 -> 1960 s, shuffle 2.84 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1106 -> 487 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -385,9 +385,10 @@ def opinion_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     opinion = F.when(balance > 0, "positive").when(balance < 0, "negative").otherwise("neutral")
     held = (tag_subjects(known, common.subjects(spark, tables_dir))
             .groupBy("subject_id", "week_start", "user_id").agg(opinion.alias("to_opinion")))
-    earlier = held.select("subject_id", F.date_add("week_start", 7).alias("week_start"), "user_id",
-                          F.col("to_opinion").alias("from_opinion"))
-    moves = held.join(earlier, ["subject_id", "week_start", "user_id"], "left").fillna("none", ["from_opinion"])
+    by_week = Window.partitionBy("subject_id", "user_id").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    earlier = F.when(follows, F.lag("to_opinion").over(by_week))
+    moves = held.withColumn("from_opinion", F.coalesce(earlier, F.lit("none")))
     return moves.groupBy("subject_id", "week_start", "from_opinion", "to_opinion").agg(F.count(F.lit(1)).alias("authors"))
 
 

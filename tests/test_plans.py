@@ -36,3 +36,8 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(text.weak_label(spark, small).select("id", "label"))
     read = re.findall(r"ReadSchema: [^\n]*", plan)
     assert read and all("hashtagEntities" not in r and "place" not in r for r in read)
+
+
+def test_changes_of_opinion_score_the_archive_once(spark, small):
+    plan = _plan(models.opinion_shift(spark, small))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
