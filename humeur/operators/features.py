Model features: read counts from the sparse vector, not from all buckets

Symptom: opinion_shift, like every query that applies a model, spent more time on the features of a text than on any step of its cleaning.
Evidence: over 100,000 archived texts the features took 13 CPU seconds, the hashing itself 2; each text's vector was spread out to all 250 buckets, and each bucket became a struct, to drop the empty ones.
Fix: buckets and counts now come from the sparse vector's own lists. Features and predictions stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 530 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4987 -> 1960 s, shuffle 2.84 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1106 -> 487 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -10,17 +10,20 @@ which is what the models and the stored examples use.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES_TYPE = "array<struct<bucket:int,count:double>>"
 
 
-def sparse_counts(dense: Column) -> Column:
-    """Non-zero entries of a dense count array as (bucket, count) pairs."""
-    pairs = F.transform(dense, lambda x, i: F.struct(i.cast("int").alias("bucket"), x.alias("count")))
-    return F.filter(pairs, lambda p: p["count"] != 0)
+def sparse_counts(vector: Column) -> Column:
+    """The entries of a sparse Spark ML vector as (bucket, count) pairs.
+
+    Read from the vector's own lists of indices and values, so a text costs as much as it has
+    buckets with words, not as much as the model has buckets.
+    """
+    entries = F.unwrap_udt(vector)
+    return F.arrays_zip(entries["indices"].alias("bucket"), entries["values"].alias("count"))
 
 
 def with_hashed_counts(df: DataFrame, tokens: str = "tokens", num_features: int = 250,
@@ -29,7 +32,7 @@ def with_hashed_counts(df: DataFrame, tokens: str = "tokens", num_features: int
     tmp_in, tmp_vec = f"_{out}_tokens", f"_{out}_vector"
     df = df.withColumn(tmp_in, F.coalesce(F.col(tokens), F.array().cast("array<string>")))
     hashed = HashingTF(inputCol=tmp_in, outputCol=tmp_vec, numFeatures=num_features).transform(df)
-    return hashed.withColumn(out, sparse_counts(vector_to_array(F.col(tmp_vec)))).drop(tmp_in, tmp_vec)
+    return hashed.withColumn(out, sparse_counts(F.col(tmp_vec))).drop(tmp_in, tmp_vec)
 
 
 def hash_vector(df: DataFrame, tokens: str, num_features: int, out: str) -> DataFrame:

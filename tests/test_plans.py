@@ -3,6 +3,7 @@
 import re
 
 from humeur.functions.unicode import jvm_nfc_available
+from humeur.operators.features import with_hashed_counts
 from humeur.plans import models, subjects, text
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython")
@@ -41,3 +42,13 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_changes_of_opinion_score_the_archive_once(spark, small):
     plan = _plan(models.opinion_shift(spark, small))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_features_cost_no_more_with_more_buckets(spark):
+    """Nothing works through all buckets of a model for each text."""
+    texts = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, None), (4, [""])], "id int, tokens array<string>")
+    features = with_hashed_counts(texts, "tokens", 1000)
+    assert "lambda" not in _plan(features)
+    got = {row["id"]: [tuple(pair) for pair in row["features"]] for row in features.collect()}
+    assert got[2] == got[3] == [] and sorted(count for _, count in got[1]) == [1.0, 2.0] and len(got[4]) == 1
+    assert got[1] == sorted(got[1])
