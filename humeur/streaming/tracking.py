@@ -74,11 +74,13 @@ def scored_messages(lines: DataFrame, setup: TrackingSetup) -> DataFrame:
 
 
 def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir: str) -> None:
-    if batch.isEmpty():
-        return
     spark = batch.sparkSession
     parsed = with_parsed(batch).persist()
     try:
+        # The only read of the batch: all that follows takes the lines that this count has kept.
+        totals = parsed.agg(F.count(F.lit(1)).alias("received"), F.count_if(F.col("valid")).alias("valid")).first()
+        if not totals["received"]:
+            return
         matching = matching_lines(parsed, setup.subject).persist()
         counts = {"batch_id": batch_id}
         if "archive" in setup.outputs:
@@ -94,7 +96,6 @@ def handle_batch(batch: DataFrame, batch_id: int, setup: TrackingSetup, out_dir:
         if "rejects" in setup.outputs:
             write_batch(rejects(parsed), f"{out_dir}/rejects", batch_id)
         if "metrics" in setup.outputs:
-            totals = parsed.agg(F.count(F.lit(1)).alias("received"), F.count_if(F.col("valid")).alias("valid")).first()
             counts.update(received=totals["received"], valid=totals["valid"], matching=matching.count())
             metrics = spark.createDataFrame(
                 [(counts["received"], counts["valid"], counts["matching"], counts.get("scored"))],

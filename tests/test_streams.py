@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import uuid
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -189,3 +190,20 @@ def test_partitions_that_share_offsets_lose_no_message(spark, small, tmp_path):
     assert got == Counter(r["value"] for r in S.publish_raw_topic(spark, small).collect())
     reasons = Counter(r["reason"] for r in one_per_line(spark.read.parquet(f"{tmp_path}/rejects")).collect())
     assert reasons == Counter(filter(None, (oracle.feed_reason(r["value"]) for r in rows(small, "tweet_feed"))))
+
+
+def test_tracking_reads_a_batch_once(spark, small, tmp_path):
+    reads = str(tmp_path)
+
+    def read(rows):
+        open(f"{reads}/{uuid.uuid4().hex}.read", "x").close()
+        yield from rows
+
+    feed = spark.read.parquet(f"{small}/tweet_feed.parquet").coalesce(1)
+    setup = S.tracking_setup(spark, small, S.DEFAULT_SUBJECT, tracking.OUTPUTS)
+    tracking.handle_batch(feed.mapInArrow(read, feed.schema), 0, setup, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("*.read"))) == 1
+    counts = spark.read.parquet(f"{tmp_path}/out/metrics").first()
+    assert counts["received"] == feed.count() and counts["valid"] > counts["matching"] > counts["scored"] > 0
+    tracking.handle_batch(feed.where("offset < 0"), 1, setup, f"{tmp_path}/empty")
+    assert not (tmp_path / "empty").exists()
